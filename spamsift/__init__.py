@@ -11,3 +11,16 @@ serves batch jobs and Structured Streaming micro-batches.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value when they run in Python
+    workers, so executors need no installed copy of it."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
