@@ -21,7 +21,7 @@ from spamsift.sources.tables import read_table
 
 # Processing time stamped on attribute rows when the caller gives none:
 # noon UTC the day after the landed data ends.
-DEFAULT_RUN_TS = "2026-03-16 12:00:00"
+DEFAULT_RUN_TS = "2026-03-16T12:00:00Z"
 
 
 def write_attributes(df: DataFrame, path: str) -> None:
