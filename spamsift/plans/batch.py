@@ -133,3 +133,95 @@ def seed_links_roundtrip(spark: SparkSession, data_dir: str, out: str | None = N
     out = out or scratch_path(spark, "seed-links")
     write_seed_links(flagged_link_sets(spark, data_dir), out)
     return read_seed_links(spark, out)
+
+
+def text_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, hashtag, URL and mention counts of labelled posts, counted over
+    tokens and in the original start-anchored form."""
+    from spamsift.functions.text import prefixed_token_count, starts_with_any, token_count
+
+    rows = models.labelled(read_table(spark, data_dir, "honeypot_tweets"))
+    t = F.col("tweet")
+    return rows.select(
+        "tweet_id", "label", token_count(t).alias("num_words"),
+        prefixed_token_count(t, "#").alias("num_hashtags"),
+        prefixed_token_count(t, "http", "www").alias("num_urls"),
+        prefixed_token_count(t, "@").alias("num_mentions"),
+        starts_with_any(t, "#").alias("hashtag_anchored"),
+        starts_with_any(t, "http", "www").alias("url_anchored"),
+        starts_with_any(t, "@").alias("mention_anchored"))
+
+
+def append_scored_history(spark: SparkSession, data_dir: str, out: str | None = None,
+                          run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Append newly scored attribute rows to the history; returns them.
+
+    The stored ``scored_posts`` table is the history so far and ``out`` the
+    folder appended to; rows whose post id is already in either are skipped.
+    """
+    from spamsift.operators.history import append_scored
+
+    out = out or scratch_path(spark, "scored-history")
+    base = read_table(spark, data_dir, "scored_posts")
+    history = base.select("id", "tweet_id")
+    try:
+        history = history.unionByName(spark.read.parquet(out).select("id", "tweet_id"))
+    except Exception:  # nothing appended yet
+        pass
+    scored = scored_attributes(spark, data_dir, run_ts=run_ts)
+    return append_scored(spark, scored, history, out, run_ts)
+
+
+def bigram_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spamsift.operators.clustering import bigram_counts
+
+    return bigram_counts(read_table(spark, data_dir, "tweets"))
+
+
+def _clusters(spark: SparkSession, data_dir: str, out: str | None):
+    from spamsift.operators.clustering import bigram_vectors, fit_clusters
+
+    vectors = bigram_vectors(read_table(spark, data_dir, "tweets")).persist()
+    model = fit_clusters(vectors)
+    model.write().overwrite().save(out or scratch_path(spark, "clusters"))
+    return model, vectors
+
+
+def cluster_posts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """k-means (k=10, 20 iterations, seeded) over hashed bigram counts of
+    distinct posts; the centres are saved under ``out``."""
+    from spamsift.operators.clustering import assign_clusters
+
+    model, vectors = _clusters(spark, data_dir, out)
+    return assign_clusters(model, vectors).select("id_str", "text", "cluster")
+
+
+def cluster_examples(spark: SparkSession, data_dir: str, cluster: int = 9, scan: int = 1000,
+                     out: str | None = None) -> DataFrame:
+    """Of the first ``scan`` distinct posts by numeric id, those in ``cluster``."""
+    from spamsift.operators.clustering import assign_clusters
+
+    model, vectors = _clusters(spark, data_dir, out)
+    first = (vectors.withColumn("_n", F.col("id_str").try_cast("decimal(38,0)"))
+                    .orderBy("_n", "id_str", "text").limit(scan).drop("_n"))
+    return (assign_clusters(model, first).filter(F.col("cluster") == cluster)
+                                         .select("id_str", "text", "cluster"))
+
+
+def export_scored(spark: SparkSession, data_dir: str, url: str, table: str,
+                  properties: dict | None = None) -> DataFrame:
+    """Append the scored history to a database table and return the table's
+    rows as stored (link arrays as JSON text)."""
+    from spamsift.sources.jdbc import write_jdbc
+
+    write_jdbc(read_table(spark, data_dir, "scored_posts"), url, table, properties)
+    return spark.read.jdbc(url, table, properties=properties or {})
+
+
+def read_scored(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                partitions: int = 8) -> DataFrame:
+    """Read scored history rows back from a database table in id ranges."""
+    from spamsift.schemas import SCORED_COLUMNS
+    from spamsift.sources.jdbc import read_jdbc
+
+    return read_jdbc(spark, url, table, properties, partitions).select(*SCORED_COLUMNS)
