@@ -10,19 +10,21 @@ reduced in three steps that all run inside Spark's code generation:
 3. the ``href`` attribute is read from each tag by walking its attributes in
    order, so text inside another attribute's quoted value never counts.
 
-Character entities are decoded by a small Arrow-batched helper around
-:func:`html.unescape`, called only for values that contain ``&``.
+Character references are decoded JVM-side too: a value is cut into pieces
+(references and plain runs), numeric references become characters through
+their UTF-32 bytes, and named references are looked up in the HTML5 named
+character table of Python's standard library, folded into the plan as one
+constant map.  As in browsers, a named reference needs its semicolon, so
+query strings such as ``?a=1&copy=2`` are left alone.
 """
 
 from __future__ import annotations
 
-import html as _html
+from functools import lru_cache
+from html.entities import html5 as _HTML5_NAMED
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 COMMENT_PATTERN = r"(?s)<!--.*?(?:-->|$)"
 RAW_TEXT_PATTERN = r"(?is)<(script|style)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
@@ -64,16 +66,41 @@ def raw_href(tag) -> Column:
     return F.concat(*(F.regexp_extract(t, HREF_PATTERN, g) for g in (1, 2, 3)))
 
 
-@pandas_udf(StringType())
-def _unescape_udf(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if v is None else _html.unescape(v))
+REFERENCE_PIECES = r"&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[A-Za-z][A-Za-z0-9]*;|[^&]+|&"
+
+
+@lru_cache(maxsize=1)
+def _named_references() -> Column:
+    pairs = [x for name, text in sorted(_HTML5_NAMED.items()) if name.endswith(";")
+             for x in (F.lit("&" + name), F.lit(text))]
+    return F.create_map(*pairs)
+
+
+def _code_point_text(cp: Column) -> Column:
+    valid = (cp > 0) & (cp <= 0x10FFFF) & ~((cp >= 0xD800) & (cp <= 0xDFFF))
+    safe = F.when(valid, cp).otherwise(F.lit(0xFFFD))
+    return F.decode(F.unhex(F.lpad(F.hex(safe), 8, "0")), "UTF-32")
+
+
+def _decode_piece(p: Column) -> Column:
+    dec = F.regexp_extract(p, r"^&#([0-9]+);?$", 1)
+    hexd = F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]+);?$", 1)
+    big = F.lit(0x110000)
+    dec_cp = F.when(F.length(dec) > 7, big).otherwise(dec.try_cast("bigint"))
+    hex_cp = F.when(F.length(hexd) > 6, big).otherwise(F.conv(hexd, 16, 10).try_cast("bigint"))
+    return (F.when(dec != "", _code_point_text(dec_cp))
+             .when(hexd != "", _code_point_text(hex_cp))
+             .when(p.startswith("&") & p.endswith(";"),
+                   F.coalesce(F.element_at(_named_references(), p), p))
+             .otherwise(p))
 
 
 def decode_entities(value) -> Column:
-    """Decode HTML character references; values without ``&`` skip Python."""
+    """Decode HTML character references, JVM-side; values without ``&`` pass as they are."""
     v = _col(value)
-    needs = F.when(v.contains("&"), v)
-    return F.when(v.contains("&"), _unescape_udf(needs)).otherwise(v)
+    pieces = F.regexp_extract_all(v, F.lit(REFERENCE_PIECES), 0)
+    decoded = F.array_join(F.transform(pieces, _decode_piece), "")
+    return F.when(v.contains("&"), decoded).otherwise(v)
 
 
 def trim_html_space(value) -> Column:

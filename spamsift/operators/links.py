@@ -106,6 +106,8 @@ def expand(spark, seeds: DataFrame, pages: DataFrame, page_links: DataFrame,
     frontier = seeds.select("url").distinct()
     expanded = spark.createDataFrame([], "key STRING, depth INT")
     spent = 0
+    # Each level's candidates and new links are checkpointed; the running
+    # unions are unions of checkpointed levels, so their lineage stays flat.
     for depth in range(0, max_depth + 1):
         candidates = (frontier.select(without_fragment("url").alias("key")).distinct()
                               .join(page_keys, "key", "left_semi")
@@ -120,13 +122,12 @@ def expand(spark, seeds: DataFrame, pages: DataFrame, page_links: DataFrame,
         if n == 0:
             break
         spent += n
-        expanded = expanded.unionByName(
-            candidates.withColumn("depth", F.lit(depth))).checkpoint()
+        expanded = expanded.unionByName(candidates.withColumn("depth", F.lit(depth)))
         new_links = (edges.join(candidates, "key", "left_semi").select(F.col("dst").alias("url"))
                           .distinct()
                           .join(reached.select("url"), "url", "left_anti"))
         level = new_links.withColumn("depth", F.lit(depth + 1)).checkpoint()
-        reached = reached.unionByName(level).checkpoint()
+        reached = reached.unionByName(level)
         frontier = level.select("url")
     edges.unpersist()
     return reached, expanded

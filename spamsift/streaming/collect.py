@@ -2,7 +2,9 @@
 
 Batches are epoch-aligned intervals of arrival time.  ``start_collecting``
 uses the exactly-once file sink, repartitioned by batch so each batch is
-written by one task as one file per micro-batch.  ``start_collecting_until``
+written by one task as one file per micro-batch.  The number of batch
+folders depends on the time span, not on the data volume, so the per-folder
+cost of the sink is fixed however large the stream grows.  ``start_collecting_until``
 keeps a running total in a small ledger (one row per written batch, keyed by
 micro-batch id, so a replayed micro-batch rewrites its own rows) and stops
 writing after the first batch whose running total exceeds the target.
@@ -56,22 +58,28 @@ class _UntilTarget:
         self.target, self.seconds = target, seconds
         self.reached = threading.Event()
 
-    def _previous(self, batch_id: int):
+    def _earlier(self, batch_id: int):
+        """Ledger rows of micro-batches before this one (a replay of this
+        micro-batch rewrites its own rows)."""
         try:
-            led = self.spark.read.parquet(self.ledger).filter(F.col("micro_batch") < batch_id)
+            return self.spark.read.parquet(self.ledger).filter(F.col("micro_batch") < batch_id)
         except AnalysisException:
-            return 0, False
-        r = led.agg(F.max("running_total").alias("t")).first()
-        total = int(r["t"] or 0)
-        return total, total > self.target
+            return None
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        total, done = self._previous(batch_id)
-        if done:
+        earlier = self._earlier(batch_id)
+        total, seen = 0, set()
+        if earlier is not None:
+            for r in earlier.groupBy("batch").agg(F.sum("lines").alias("lines"),
+                                                  F.max("running_total").alias("t")).collect():
+                seen.add(int(r["batch"]))
+                total = max(total, int(r["t"]))
+        if total > self.target:
             self.reached.set()
             return
         rows = batch_rows(batch_df, self.seconds).persist()
         try:
+            # One row per five-minute batch in this micro-batch: a small table.
             counts = rows.groupBy("batch").agg(F.count(F.lit(1)).alias("lines")).orderBy("batch").collect()
             kept = []
             for r in counts:
@@ -82,11 +90,19 @@ class _UntilTarget:
                     break
             if not kept:
                 return
-            keys = [k[1] for k in kept]
-            (rows.filter(F.col("batch").isin(keys)).repartition("batch")
-                 .select("value", "day_folder", "batch")
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("day_folder", "batch").text(self.root))
+            fresh = [k[1] for k in kept if k[1] not in seen]
+            continued = [k[1] for k in kept if k[1] in seen]
+            out = rows.select("value", "day_folder", "batch")
+            if fresh:
+                # Batches first seen here: a replay of this micro-batch replaces them.
+                (out.filter(F.col("batch").isin(fresh)).repartition("batch")
+                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("day_folder", "batch").text(self.root))
+            if continued:
+                # Lines of a batch that began in an earlier micro-batch join it
+                # as one more file, keeping the earlier file.
+                (out.filter(F.col("batch").isin(continued)).repartition("batch")
+                    .write.mode("append").partitionBy("day_folder", "batch").text(self.root))
             (self.spark.createDataFrame(kept, "micro_batch BIGINT, batch BIGINT, lines BIGINT, "
                                               "running_total BIGINT")
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -115,4 +131,7 @@ def collect_until(spark: SparkSession, lines: DataFrame, root: str, ledger: str,
         led = spark.read.parquet(ledger)
     except AnalysisException:
         return spark.createDataFrame([], "batch_start TIMESTAMP, lines BIGINT, running_total BIGINT")
-    return led.select(F.timestamp_seconds("batch").alias("batch_start"), "lines", "running_total")
+    per_batch = led.groupBy("batch").agg(F.sum("lines").alias("lines"),
+                                         F.max("running_total").alias("running_total"))
+    return per_batch.select(F.timestamp_seconds("batch").alias("batch_start"),
+                            F.col("lines").cast("bigint"), F.col("running_total").cast("bigint"))
