@@ -34,7 +34,7 @@ def test_dense_ids_runs_and_rerun(spark, tmp_path):
     history = spark.createDataFrame([(40, "7")], "id BIGINT, tweet_id STRING")
     out = str(tmp_path / "history")
     got = append_scored(spark, new_rows(spark), history, out, "2026-03-16T12:00:00Z", partitions=3).collect()
-    rows = sorted((r.id, r.index, r.tweet_id) for r in got)
+    rows = sorted((r["id"], r["index"], r["tweet_id"]) for r in got)
     # Day 1 in numeric id order (9 twice), then day 2 without 100 (seen on day 1) and 7 (in history).
     assert [r[0] for r in rows] == list(range(41, 46))
     assert [(r[1], r[2]) for r in rows[:4]] == [(0, "9"), (1, "9"), (2, "30"), (3, "100")]
