@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from spamsift.schemas import PROFILE_DDL, TRAINING_DDL, schema
 
 CORRUPT = "_corrupt_record"
+# Unquoted empty fields read as null and quoted empty fields ("") as ''.  The
+# CSV parser hands back this marker only for unquoted empty fields, so it
+# must be a character that never occurs in the files.
+NULL_MARKER = "\u0000"
 
 
 def read_training(spark: SparkSession, files: dict[str, int]) -> tuple[DataFrame, DataFrame]:
@@ -28,6 +32,8 @@ def read_training(spark: SparkSession, files: dict[str, int]) -> tuple[DataFrame
     for path, label in files.items():
         df = (spark.read.schema(s).option("header", True).option("multiLine", True)
               .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
+              .option("nullValue", NULL_MARKER)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("columnNameOfCorruptRecord", CORRUPT).csv(path)
               .withColumn("label", F.lit(label).cast("int"))
               .withColumn("file", F.input_file_name()))
@@ -53,6 +59,7 @@ def read_profiles(spark: SparkSession, files: dict[str, int]) -> DataFrame:
     out = None
     for path, cohort in files.items():
         df = (spark.read.schema(schema(PROFILE_DDL)).option("sep", "\t").option("header", False)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .csv(path).withColumn("cohort", F.lit(cohort).cast("int")))
         out = df if out is None else out.unionByName(df)
     return out

@@ -81,12 +81,12 @@ class _UntilTarget:
         try:
             # One row per five-minute batch in this micro-batch: a small table.
             counts = rows.groupBy("batch").agg(F.count(F.lit(1)).alias("lines")).orderBy("batch").collect()
-            kept = []
+            kept, crossed = [], False
             for r in counts:
                 total += int(r["lines"])
                 kept.append((batch_id, int(r["batch"]), int(r["lines"]), total))
                 if total > self.target:
-                    self.reached.set()
+                    crossed = True
                     break
             if not kept:
                 return
@@ -107,6 +107,9 @@ class _UntilTarget:
                                               "running_total BIGINT")
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("micro_batch").parquet(self.ledger))
+            if crossed:
+                # Signalled only once this micro-batch's output is complete.
+                self.reached.set()
         finally:
             rows.unpersist()
 
