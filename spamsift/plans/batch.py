@@ -129,9 +129,9 @@ def suspicious_links_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_links_roundtrip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish the flagged link sets as a JSON array document and read them back."""
+    """Publish the flagged link sets as one JSON array document and read them back."""
     out = out or scratch_path(spark, "seed-links")
-    write_seed_links(flagged_link_sets(spark, data_dir), out)
+    write_seed_links(flagged_link_sets(spark, data_dir), out, shards=1)
     return read_seed_links(spark, out)
 
 
