@@ -34,9 +34,16 @@ def batch_rows(lines: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
                  .withColumn("batch", F.unix_seconds("batch_start")))
 
 
+def _writers(spark: SparkSession) -> int:
+    """Tasks that write batch folders in parallel.  An explicit count keeps
+    adaptive execution from merging small batches into one writing task."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def start_collecting(lines: DataFrame, root: str, checkpoint: str,
                      seconds: int = BATCH_SECONDS) -> StreamingQuery:
-    rows = batch_rows(lines, seconds).repartition("batch").select("value", "day_folder", "batch")
+    rows = (batch_rows(lines, seconds).repartition(_writers(lines.sparkSession), "batch")
+            .select("value", "day_folder", "batch"))
     return (rows.writeStream.format("text").option("checkpointLocation", checkpoint)
                 .partitionBy("day_folder", "batch").trigger(availableNow=True).start(root))
 
@@ -95,13 +102,13 @@ class _UntilTarget:
             out = rows.select("value", "day_folder", "batch")
             if fresh:
                 # Batches first seen here: a replay of this micro-batch replaces them.
-                (out.filter(F.col("batch").isin(fresh)).repartition("batch")
+                (out.filter(F.col("batch").isin(fresh)).repartition(_writers(self.spark), "batch")
                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                     .partitionBy("day_folder", "batch").text(self.root))
             if continued:
                 # Lines of a batch that began in an earlier micro-batch join it
                 # as one more file, keeping the earlier file.
-                (out.filter(F.col("batch").isin(continued)).repartition("batch")
+                (out.filter(F.col("batch").isin(continued)).repartition(_writers(self.spark), "batch")
                     .write.mode("append").partitionBy("day_folder", "batch").text(self.root))
             (self.spark.createDataFrame(kept, "micro_batch BIGINT, batch BIGINT, lines BIGINT, "
                                               "running_total BIGINT")
