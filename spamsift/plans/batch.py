@@ -9,6 +9,7 @@ and returns the distinct seed URLs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,8 +167,8 @@ def append_scored_history(spark: SparkSession, data_dir: str, out: str | None =
     history = base.select("id", "tweet_id")
     try:
         history = history.unionByName(spark.read.parquet(out).select("id", "tweet_id"))
-    except Exception:  # nothing appended yet
-        pass
+    except AnalysisException:
+        pass  # nothing appended to ``out`` yet
     scored = scored_attributes(spark, data_dir, run_ts=run_ts)
     return append_scored(spark, scored, history, out, run_ts)
 

@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from spamsift.operators import clustering
 
