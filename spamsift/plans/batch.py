@@ -226,3 +226,27 @@ def read_scored(spark: SparkSession, url: str, table: str, properties: dict | No
     from spamsift.sources.jdbc import read_jdbc
 
     return read_jdbc(spark, url, table, properties, partitions).select(*SCORED_COLUMNS)
+
+
+def polluter_link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host of the URLs in flagged posts: distinct flagged posts, distinct
+    flagged accounts and distinct URLs linking to it, to rank domains for the
+    blocklist.  Hosts are lower-cased; URLs without a host are left out."""
+    flagged = scored_attributes(spark, data_dir).filter(F.col("flagged") == 1)
+    urls = flagged.select("tweet_id", "user_id",
+                          F.explode(F.col("tweeted_urls.expanded_url")).alias("url"))
+    hosts = urls.withColumn("host", F.lower(F.try_parse_url(F.col("url"), F.lit("HOST"))))
+    return (hosts.filter(F.col("host").isNotNull() & (F.col("host") != ""))
+                 .groupBy("host")
+                 .agg(F.countDistinct("tweet_id").alias("posts"),
+                      F.countDistinct("user_id").alias("accounts"),
+                      F.countDistinct("url").alias("links")))
+
+
+def cohort_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day and cohort of the scored attribute rows: rows and
+    distinct accounts, to follow polluter activity over time."""
+    scored = scored_attributes(spark, data_dir).filter(F.col("flagged").isNotNull())
+    return (scored.groupBy("day", F.col("flagged").alias("cohort"))
+                  .agg(F.count(F.lit(1)).alias("rows"),
+                       F.countDistinct("user_id").alias("accounts")))

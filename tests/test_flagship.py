@@ -52,3 +52,35 @@ def test_suspicious_links_match_plain_python(spark, data_root, sf, compat):
         link_sets = {None if r.url is None else (tuple(r.url), tuple(r.expanded_url))
                      for r in batch.distinct_link_sets_job(spark, data_dir).collect()}
         assert link_sets == sets
+
+
+def test_polluter_link_hosts_and_daily_counts(spark, data_root):
+    from urllib.parse import urlsplit
+
+    data_dir = os.path.join(data_root, "odd")
+    cols, rows = duck_rows(data_dir, reference_sql("daily_attributes"))
+    ix = {c: i for i, c in enumerate(cols)}
+    w = _weights(data_root, "odd")
+    hosts, daily = {}, {}
+    for r in rows:
+        x = [r[ix[c]] for c in ("num_following", "num_followers", "num_tweets", "num_words")]
+        if any(v is None for v in x):
+            continue
+        flagged = int(1 / (1 + np.exp(-np.dot(w, np.array(x, dtype=float)))) > 0.85)
+        d = daily.setdefault((r[ix["day"]], flagged), [0, set()])
+        d[0] += 1
+        d[1].add(r[ix["user_id"]])
+        if flagged:
+            for u in r[ix["tweeted_urls"]] or []:
+                url = u["expanded_url"]
+                host = urlsplit(url).hostname if url else None
+                if host:
+                    h = hosts.setdefault(host, [set(), set(), set()])
+                    h[0].add(r[ix["tweet_id"]])
+                    h[1].add(r[ix["user_id"]])
+                    h[2].add(url)
+    got = {r.host: (r.posts, r.accounts, r.links) for r in batch.polluter_link_hosts(spark, data_dir).collect()}
+    assert got == {h: tuple(len(s) for s in v) for h, v in hosts.items()} and got
+    got_daily = {(r.day, r.cohort): (r.rows, r.accounts)
+                 for r in batch.cohort_daily_counts(spark, data_dir).collect()}
+    assert got_daily == {k: (v[0], len(v[1])) for k, v in daily.items()}
