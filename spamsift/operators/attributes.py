@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spamsift.functions.text import space_pieces, token_count
-from spamsift.functions.times import parse_day, parse_post_time
+from spamsift.functions.times import day_path, parse_day, parse_post_time
 
 # Fields whose equality defines "the same post state" within a day.
 GROUP_FIELDS = {
@@ -36,6 +36,26 @@ GROUP_FIELDS = {
 }
 
 
+def flatten_posts(posts: DataFrame) -> DataFrame:
+    """Lift the account and entity fields used by the attribute table to
+    top-level columns (``day`` is kept when present)."""
+    keep = ["day"] if "day" in posts.columns else []
+    return posts.select(
+        *keep,
+        *[F.col(src).alias(name) for name, src in GROUP_FIELDS.items()],
+        F.col("id_str"), F.col("created_at"),
+        F.col("entities.user_mentions").alias("_mentions"),
+        F.col("entities.hashtags").alias("_hashtags"),
+    )
+
+
+def stamp_run(df: DataFrame, run_ts=None) -> DataFrame:
+    """Adds the processing time ``created_ts`` (the current time when none is
+    given) and its zero-padded ``run_day`` key ``yyyy/MM/dd`` (UTC)."""
+    ts = F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
+    return df.withColumn("created_ts", ts).withColumn("run_day", day_path("created_ts"))
+
+
 def with_day(posts: DataFrame) -> DataFrame:
     """Adds ``day`` DATE from the landing folder key ``today_date``."""
     return posts.withColumn("day", parse_day("today_date"))
@@ -70,13 +90,7 @@ def post_attributes(posts: DataFrame, run_ts, compat: bool = False) -> DataFrame
     follow counts swapped, words as single-space pieces, and entity counts
     that count the group's rows whose entity array is present.
     """
-    keyed = posts.select(
-        "day",
-        *[F.col(src).alias(name) for name, src in GROUP_FIELDS.items()],
-        F.col("id_str"), F.col("created_at"),
-        F.col("entities.user_mentions").alias("_mentions"),
-        F.col("entities.hashtags").alias("_hashtags"),
-    )
+    keyed = flatten_posts(posts)
     order_key = F.struct(
         parse_post_time("created_at").isNull().alias("unreadable"),
         parse_post_time("created_at").alias("ts"),

@@ -68,6 +68,13 @@ def labelled(honeypot: DataFrame) -> DataFrame:
          .when(F.col("source_file") == LEGIT_SOURCE, 0).cast("int"))
 
 
+def training_set(legit: DataFrame, polluters: DataFrame) -> DataFrame:
+    """One labelled table from the two class tables: legitimate rows get
+    label 0, polluter rows label 1; columns are matched by name."""
+    return (legit.withColumn("label", F.lit(0))
+                 .unionByName(polluters.withColumn("label", F.lit(1)), allowMissingColumns=True))
+
+
 def batch_training_rows(honeypot: DataFrame) -> DataFrame:
     """Labelled posts with the four batch features; incomplete rows dropped."""
     rows = labelled(honeypot).withColumn("num_words", token_count("tweet"))
@@ -210,6 +217,18 @@ def stream_feature_columns(client: str = "client", swapped: bool = False) -> dic
     }
 
 
+def evaluate(predictions: DataFrame, label: str = "label",
+             prediction: str = "prediction") -> tuple[int, int, float | None]:
+    """Hold-out ``(rows, correct, accuracy)`` of hard predictions (the share of
+    rows whose prediction equals the label), from one aggregation."""
+    r = predictions.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum((F.col(prediction).cast("double") == F.col(label).cast("double")).cast("int")).alias("ok"),
+    ).first()
+    n, ok = int(r["n"]), int(r["ok"] or 0)
+    return n, ok, (ok / n if n else None)
+
+
 def univariate_logit(df: DataFrame, label: str, predictor: str) -> dict:
     """Logit with intercept of ``label`` on one predictor.
 

@@ -110,15 +110,12 @@ def stream_model_accuracy(spark: SparkSession, data_dir: str, seed: int = 42,
                                  train_fraction, seed).persist()
     try:
         model = models.fit_logit(rows.filter(F.col("split") == "train"), models.STREAM_FEATURES)
-        test = rows.filter(F.col("split") == "test")
-        pred = (model.probability() > 0.5).cast("int")
-        r = test.agg(F.count(F.lit(1)).alias("test_rows"),
-                     F.sum((pred == F.col("label")).cast("int")).alias("correct")).first()
+        test = rows.filter(F.col("split") == "test").withColumn(
+            "prediction", (model.probability() > 0.5).cast("int"))
+        result = models.evaluate(test)
     finally:
         rows.unpersist()
-    n, correct = int(r["test_rows"]), int(r["correct"] or 0)
-    return spark.createDataFrame([(n, correct, correct / n if n else None)],
-                                 "test_rows BIGINT, correct BIGINT, accuracy DOUBLE")
+    return spark.createDataFrame([result], "test_rows BIGINT, correct BIGINT, accuracy DOUBLE")
 
 
 def _classify(spark: SparkSession, data_dir: str, model: models.LogitModel,

@@ -90,3 +90,10 @@ def test_text_kept_exactly(spark):
     assert r.tweet == text and r.num_words == 4
     assert daily_attributes(frame(spark, [post("1", text=text)]), RUN).filter(
         F.col("tweet") == text).count() == 1
+
+
+def test_stamp_run_adds_time_and_day(spark):
+    from spamsift.operators.attributes import stamp_run
+
+    r = stamp_run(spark.range(1), "2026-03-05T23:30:00Z").first()
+    assert r.created_ts == dt.datetime(2026, 3, 5, 23, 30) and r.run_day == "2026/03/05"

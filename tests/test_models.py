@@ -99,3 +99,12 @@ def test_score_is_sigmoid_of_weights(spark):
     df = spark.createDataFrame([(2.0, 4.0), (None, 1.0)], "a DOUBLE, b DOUBLE")
     got = [r[0] for r in df.select(m.probability()).collect()]
     assert math.isclose(got[0], 0.5) and got[1] is None
+
+
+def test_training_set_labels_and_evaluate(spark):
+    legit = spark.createDataFrame([(1.0,)], "x DOUBLE")
+    bad = spark.createDataFrame([(2.0, "extra")], "x DOUBLE, note STRING")
+    rows = sorted((r.x, r.label, r.note) for r in models.training_set(legit, bad).collect())
+    assert rows == [(1.0, 0, None), (2.0, 1, "extra")]
+    preds = spark.createDataFrame([(1, 1), (0, 1), (1, 1), (0, 0)], "label INT, prediction INT")
+    assert models.evaluate(preds) == (4, 3, 0.75)

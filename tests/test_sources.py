@@ -89,3 +89,19 @@ def test_stream_features_skip_bad_lines(spark):
     assert set(out) == {0, 3}
     assert (out[0].num_following, out[0].num_followers, out[0].description_length, out[0].num_words) == (3, 4, 2, 3)
     assert (out[3].num_following, out[3].description_length, out[3].num_words) == (None, 0, 1)
+
+
+def test_read_posts_keeps_corrupt_lines(spark, tmp_path):
+    # Made-up landed lines: a post with an undeclared field, a truncated line, a notice.
+    (tmp_path / "2026" ).mkdir()
+    (tmp_path / "2026" / "part.json").write_text(
+        '{"id_str": "1", "text": "hi", "user": {"id_str": "9", "verified": false}, "new_field": 3}\n'
+        '{"id_str": "2", "text": "cut\n'
+        '{"delete": {"status": {"id_str": "3"}}}\n')
+    df = posts.read_posts(spark, str(tmp_path / "2026")).cache()
+    rows = df.collect()
+    assert [r.id_str for r in rows] == ["1", None, None]
+    assert rows[1][posts.CORRUPT_COLUMN] is not None and rows[0][posts.CORRUPT_COLUMN] is None
+    inferred = posts.read_posts_inferred(spark, str(tmp_path / "2026" / "*.json"), view="landed_probe")
+    assert "new_field" in inferred.columns
+    assert spark.sql("SELECT count(*) FROM landed_probe").first()[0] == 3
