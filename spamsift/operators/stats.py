@@ -7,9 +7,11 @@ Exact order statistics are computed from value counts: each measure is first
 reduced to ``(cohort, measure, value, count)`` with map-side partial
 aggregation, so the work after the shuffle grows with the number of distinct
 values, not with rows, and a hot account or a hot value never concentrates
-raw rows in one task.  Values at given ranks are then found by a running sum
-over the sorted counts and a join with the few target ranks, whose table has
-one row per (cohort, measure, rank) and is therefore broadcast.
+raw rows in one task.  Rank ranges come from prefix sums over the
+range-partitioned counts (:func:`running_counts`), so even a measure with many
+distinct values is spread over all tasks.  Values at given ranks are then
+found by a join with the few target ranks, whose table has one row per
+(cohort, measure, rank) and is therefore broadcast.
 """
 
 from __future__ import annotations
@@ -39,14 +41,43 @@ def long_values(df: DataFrame, measures: list[str], group: str = "cohort") -> Da
     return stacked.select(group, "mv.measure", "mv.value").filter(F.col("value").isNotNull())
 
 
+def running_counts(counts: DataFrame, keys: list[str], value: str = "value",
+                   count: str = "cnt", partitions: int | None = None) -> DataFrame:
+    """Adds ``hi``, the number of rows with a value up to this one within its
+    key group, and ``lo`` = ``hi - cnt + 1``: the 1-based rank range of the value.
+
+    The counts are range-partitioned on (keys, value) and checkpointed, so a
+    group may span several partitions and no task holds more than one range.
+    One total per (partition, group) - a table of about partitions + groups
+    rows - gives each partition's starting offset; the running sum inside a
+    partition is a window over that partition's slice only.
+    """
+    spark = counts.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (counts.repartitionByRange(n, *keys, value)
+                     .withColumn("_pid", F.spark_partition_id())
+                     .checkpoint())
+    totals = ordered.groupBy("_pid", *keys).agg(F.sum(count).alias("_t")).collect()
+    running, offsets = {}, []
+    for r in sorted(totals, key=lambda r: r["_pid"]):
+        k = tuple(r[c] for c in keys)
+        offsets.append((r["_pid"], *k, running.get(k, 0)))
+        running[k] = running.get(k, 0) + r["_t"]
+    schema = ", ".join(["_pid INT"] + [f"{c} {t}" for c, t in counts.select(*keys).dtypes] + ["_off BIGINT"])
+    offset_table = spark.createDataFrame(offsets, schema)
+    w = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (ordered.join(F.broadcast(offset_table), ["_pid", *keys])
+                   .withColumn("hi", F.sum(count).over(w) + F.col("_off"))
+                   .withColumn("lo", F.col("hi") - F.col(count) + 1)
+                   .drop("_pid", "_off"))
+
+
 def value_counts(df: DataFrame, measures: list[str], group: str = "cohort") -> DataFrame:
     """``(group, measure, value, cnt)`` with running rank bounds ``lo``..``hi``."""
     counts = (long_values(df, measures, group)
               .groupBy(group, "measure", "value").agg(F.count(F.lit(1)).alias("cnt")))
-    w = Window.partitionBy(group, "measure").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (counts.withColumn("hi", F.sum("cnt").over(w))
-                  .withColumn("lo", F.col("hi") - F.col("cnt") + 1))
+    return running_counts(counts, [group, "measure"])
 
 
 def group_sizes(vc: DataFrame, group: str = "cohort") -> DataFrame:

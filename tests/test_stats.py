@@ -73,3 +73,11 @@ def test_approximate_distinct_posters(spark, data_root):
     for r in dashboard.distinct_posters_approx(spark, data_dir).collect():
         e = exact[bool(r.cohort)]
         assert abs(r.posters - e) <= 0.05 * e
+
+
+def test_running_counts_span_partitions(spark):
+    rows = [("a", v, c) for v, c in [(1.0, 2), (2.0, 1), (5.0, 3), (7.0, 1), (9.0, 4)]] + [("b", 3.0, 5)]
+    df = spark.createDataFrame(rows, "g STRING, value DOUBLE, cnt BIGINT")
+    got = sorted((r.g, r.value, r.lo, r.hi) for r in stats.running_counts(df, ["g"], partitions=4).collect())
+    assert got == [("a", 1.0, 1, 2), ("a", 2.0, 3, 3), ("a", 5.0, 4, 6), ("a", 7.0, 7, 7),
+                   ("a", 9.0, 8, 11), ("b", 3.0, 1, 5)]
