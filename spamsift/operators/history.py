@@ -25,8 +25,10 @@ def first_day_rows(rows: DataFrame) -> DataFrame:
                 .filter(F.col("day") == F.col("_first")).drop("_first"))
 
 
-def number_runs(spark: SparkSession, rows: DataFrame, start_id: int, partitions: int) -> DataFrame:
+def number_runs(spark: SparkSession, rows: DataFrame, start_id: int,
+                partitions: int | None = None) -> DataFrame:
     """Adds ``id`` (from ``start_id``) and ``index`` (0-based within a day)."""
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.col("tweet_id").try_cast("decimal(38,0)")
     ordered = (rows.withColumn("_key", key)
                    .repartitionByRange(partitions, "day", "_key", "tweet_id")
@@ -52,7 +54,7 @@ def number_runs(spark: SparkSession, rows: DataFrame, start_id: int, partitions:
 
 
 def append_scored(spark: SparkSession, scored: DataFrame, history: DataFrame, out: str,
-                  run_ts, partitions: int = 8) -> DataFrame:
+                  run_ts, partitions: int | None = None) -> DataFrame:
     """Append scored attribute rows not yet in ``history`` to the Parquet
     folder ``out``; returns the appended rows.  Existing rows are never
     rewritten and a re-run appends nothing."""

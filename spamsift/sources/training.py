@@ -8,12 +8,16 @@ of the rows and returned, with their file and raw text, for quarantine.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.schemas import PROFILE_DDL, TRAINING_DDL, schema
 
+log = logging.getLogger(__name__)
+
 CORRUPT = "_corrupt_record"
 # Unquoted empty fields read as null and quoted empty fields ("") as ''.  The
 # CSV parser hands back this marker only for unquoted empty fields, so it
@@ -50,7 +54,9 @@ def read_training(spark: SparkSession, files: dict[str, int]) -> tuple[DataFrame
 def quarantine(bad: DataFrame, path: str) -> int:
     """Write unparseable records to ``path`` and report how many there were."""
     bad.write.mode("append").parquet(path)
-    return bad.sparkSession.read.parquet(path).count()
+    n = bad.sparkSession.read.parquet(path).count()
+    log.warning("%d unparseable training records quarantined under %s", n, path)
+    return n
 
 
 def read_profiles(spark: SparkSession, files: dict[str, int]) -> DataFrame:
