@@ -79,7 +79,8 @@ def honeypot_log_follow_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def univariate_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logits with intercept of the cohort flag on words and on tweets."""
-    rows = stats.with_cohort(_scored(spark, data_dir)).persist()
+    rows = stats.with_cohort(_scored(spark, data_dir)).select(
+        "cohort", "num_words", "num_tweets").persist()
     try:
         out = []
         for predictor in ("num_words", "num_tweets"):

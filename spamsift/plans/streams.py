@@ -107,7 +107,8 @@ def stream_model_accuracy(spark: SparkSession, data_dir: str, seed: int = 42,
                           train_fraction: float = 0.7) -> DataFrame:
     """Hold-out accuracy of the converged six-feature model on a seeded split."""
     rows = sampling.split_labels(models.stream_training_rows(_honeypot(spark, data_dir)),
-                                 train_fraction, seed).persist()
+                                 train_fraction, seed).select(
+        *models.STREAM_FEATURES, "label", "split").persist()
     try:
         model = models.fit_logit(rows.filter(F.col("split") == "train"), models.STREAM_FEATURES)
         test = rows.filter(F.col("split") == "test").withColumn(

@@ -94,3 +94,18 @@ def test_streaming_landing_matches_table_rows(spark, data_root):
     lines = pq.read_table(os.path.join(data_root, "sf0.001", "stream_lines.parquet")).to_pandas()
     agent = lines[lines.channel == "agent"]
     assert len(agent) > 0
+
+
+def test_landing_rolls_files_at_the_line_cap(spark, data_root, tmp_path):
+    lines, src = split_stream(spark, data_root, tmp_path, parts=1)
+    root = str(tmp_path / "land")
+    landing.start_landing(file_stream(spark, src, lines.schema), root, str(tmp_path / "ckpt"),
+                          max_records_per_file=5).awaitTermination()
+    sizes = []
+    for folder, _, files in os.walk(root):
+        for f in files:
+            if f.startswith("part-") and not f.endswith(".crc"):
+                with open(os.path.join(folder, f), encoding="utf-8") as fh:
+                    sizes.append(sum(1 for _ in fh))
+    assert sizes and max(sizes) <= 5
+    assert sum(sizes) == lines.filter(F.col("channel") == "agent").count()
