@@ -85,6 +85,9 @@ def test_collect_batches_counts_every_client_line(spark, data_root, tmp_path):
     collect.start_collecting(file_stream(spark, src, lines.schema), root, str(tmp_path / "ckpt")).awaitTermination()
     got = collect.read_collected(spark, root)
     assert got.agg(F.sum("lines")).first()[0] == lines.filter(F.col("channel") == "client").count()
+    before = sorted(map(tuple, got.collect()))
+    collect.start_collecting(file_stream(spark, src, lines.schema), root, str(tmp_path / "ckpt")).awaitTermination()
+    assert sorted(map(tuple, collect.read_collected(spark, root).collect())) == before
     for r in got.collect():
         assert r.batch_start.minute % 5 == 0 and r.batch_start.second == 0
         assert r.day == r.batch_start.strftime("%Y/%m/%d")
