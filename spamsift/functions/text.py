@@ -28,8 +28,10 @@ def token_count(text) -> Column:
 
 
 def space_pieces(text) -> Column:
-    """Pieces after splitting on single spaces; null for null text."""
-    return F.size(F.split(_col(text), " ")).cast("int")
+    """Pieces after splitting on single spaces; null for null text (also in
+    sessions where ``size(NULL)`` is -1)."""
+    t = _col(text)
+    return F.when(t.isNotNull(), F.size(F.split(t, " "))).cast("int")
 
 
 def prefixed_token_count(text, *prefixes: str) -> Column:
