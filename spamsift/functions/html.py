@@ -20,6 +20,7 @@ query strings such as ``?a=1&copy=2`` are left alone.
 
 from __future__ import annotations
 
+import json
 from functools import lru_cache
 from html.entities import html5 as _HTML5_NAMED
 
@@ -70,10 +71,15 @@ REFERENCE_PIECES = r"&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[A-Za-z][A-Za-z0-9]*;|[^&]
 
 
 @lru_cache(maxsize=1)
+def _named_reference_json() -> str:
+    return json.dumps({"&" + name: text for name, text in sorted(_HTML5_NAMED.items())
+                       if name.endswith(";")})
+
+
 def _named_references() -> Column:
-    pairs = [x for name, text in sorted(_HTML5_NAMED.items()) if name.endswith(";")
-             for x in (F.lit("&" + name), F.lit(text))]
-    return F.create_map(*pairs)
+    """The named-reference table as one constant map: a single JSON literal
+    that the optimizer parses once per plan."""
+    return F.from_json(F.lit(_named_reference_json()), "map<string,string>")
 
 
 def _code_point_text(cp: Column) -> Column:

@@ -17,6 +17,8 @@ from spamsift.functions.html import has_href, href_value, link_tags
 from spamsift.functions.urls import clean_url, resolve_url, without_fragment
 
 CRAWL_PREFIXES = ("http", "file", "ssh", "ftp", "ssl")
+# Page budgets up to this size let a level's candidate pages be broadcast.
+BROADCAST_PAGES = 1_000_000
 
 
 def distinct_link_sets(flagged: DataFrame) -> DataFrame:
@@ -101,7 +103,8 @@ def expand(spark, seeds: DataFrame, pages: DataFrame, page_links: DataFrame,
     page keys ``(key, depth)``.
     """
     edges = crawl_edges(pages, page_links).persist(StorageLevel.MEMORY_AND_DISK)
-    page_keys = pages.select(without_fragment("url").alias("key")).distinct()
+    page_keys = (pages.select(without_fragment("url").alias("key")).distinct()
+                      .persist(StorageLevel.MEMORY_AND_DISK))
     reached = spark.createDataFrame([], "url STRING, depth INT")
     frontier = seeds.select("url").distinct()
     expanded = spark.createDataFrame([], "key STRING, depth INT")
@@ -109,26 +112,31 @@ def expand(spark, seeds: DataFrame, pages: DataFrame, page_links: DataFrame,
     # Each level's candidates and new links are checkpointed; the running
     # unions are unions of checkpointed levels, so their lineage stays flat.
     for depth in range(0, max_depth + 1):
+        if max_pages is not None and max_pages - spent <= 0:
+            break
         candidates = (frontier.select(without_fragment("url").alias("key")).distinct()
                               .join(page_keys, "key", "left_semi")
-                              .join(expanded.select("key"), "key", "left_anti"))
-        if max_pages is not None:
-            remaining = max_pages - spent
-            if remaining <= 0:
-                break
-            candidates = candidates.orderBy("key").limit(remaining)
-        candidates = candidates.checkpoint()
+                              .join(expanded.select("key"), "key", "left_anti")
+                              .checkpoint())
         n = candidates.count()
+        if max_pages is not None and n > max_pages - spent:
+            # The budget binds: keep the first pages in URL order only.
+            candidates = candidates.orderBy("key").limit(max_pages - spent).checkpoint()
+            n = max_pages - spent
         if n == 0:
             break
         spent += n
         expanded = expanded.unionByName(candidates.withColumn("depth", F.lit(depth)))
-        new_links = (edges.join(candidates, "key", "left_semi").select(F.col("dst").alias("url"))
+        # With a page budget the candidate set is bounded by it, so it can be
+        # broadcast to the edge scan; without one the join is left to the planner.
+        probe = F.broadcast(candidates) if max_pages is not None and max_pages <= BROADCAST_PAGES else candidates
+        new_links = (edges.join(probe, "key", "left_semi").select(F.col("dst").alias("url"))
                           .distinct()
                           .join(reached.select("url"), "url", "left_anti"))
         level = new_links.withColumn("depth", F.lit(depth + 1)).checkpoint()
         reached = reached.unionByName(level)
         frontier = level.select("url")
+    page_keys.unpersist()
     edges.unpersist()
     return reached, expanded
 
