@@ -60,18 +60,19 @@ def read_landed_posts(spark: SparkSession, data_dir: str, table: str | None = No
         post_io.attach_day(spark, table, day.replace("-", "/"), location)
         post_io.attach_day(spark, table, day.replace("-", "/"), location)
     stored = spark.table(table).select("value", "day")
+    # The table's lines, corrupt ones kept whole in their own column, are
+    # queryable as ``<table>_parsed``.
+    table_rows = post_io.parse_wire_posts(stored)
+    table_rows.select("day", "value", "corrupt", "is_post", "post",
+                      F.when(F.col("corrupt"), F.col("value")).alias(post_io.CORRUPT_COLUMN)
+                      ).createOrReplaceTempView(f"{table}_parsed")
     with_ids = landing.with_line_ids(stored, read_table(spark, data_dir, "stream_lines"))
-    parsed = post_io.parse_wire_posts(with_ids).select(
+    return post_io.parse_wire_posts(with_ids).select(
         "line_id", "day", F.col("post.id_str").alias("id_str"),
         F.col("post.created_at").alias("created_at"),
         F.col("post.user.id_str").alias("user_id"),
         F.col("post.user.screen_name").alias("screen_name"),
-        F.col("post.text").alias("text"), "corrupt", "is_post",
-        F.when(F.col("corrupt"), F.col("value")).alias(post_io.CORRUPT_COLUMN))
-    # The parsed lines, corrupt ones kept whole in their own column, are
-    # queryable as ``<table>_parsed``.
-    parsed.createOrReplaceTempView(f"{table}_parsed")
-    return parsed.drop(post_io.CORRUPT_COLUMN)
+        F.col("post.text").alias("text"), "corrupt", "is_post")
 
 
 def decode_client_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ loses nor repeats lines.  Lines are partitioned by the UTC day they arrived
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,16 +44,28 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     return landed.select("value", F.regexp_replace("day_folder", "-", "/").alias("day"))
 
 
+class LandingMismatch(RuntimeError):
+    """Landed lines differ from the stream's lines (lost or repeated)."""
+
+
 def with_line_ids(landed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Attach source line ids to landed lines.
+    """The stream's agent lines ``(line_id, day, value)``, after checking
+    that exactly these lines landed.
 
-    A re-delivered value lands once per delivery, so copies are paired with
-    line ids one to one by their rank among equal (day, value) lines; a
-    lost or repeated line would show up as a missing or unmatched row.
+    Landed files carry no line ids, so the check compares multisets: per
+    (day, value), the number of landed copies must equal the number of
+    stream lines.  Both counts are aggregated partially before the shuffle,
+    so a value delivered very often (a repeated notice) collapses where it
+    is read; the comparison joins one row per distinct line on each side.
+    Because every (day, value) then has as many landed copies as stream
+    lines, the stream's rows are the landed rows, with their line ids.
     """
     src = landing_rows(lines).select("line_id", "day", "value")
-    by_id = Window.partitionBy("day", "value").orderBy("line_id")
-    by_value = Window.partitionBy("day", "value").orderBy("value")
-    left = landed.withColumn("_k", F.row_number().over(by_value))
-    right = src.withColumn("_k", F.row_number().over(by_id))
-    return left.join(right, ["day", "value", "_k"]).select("line_id", "day", "value")
+    landed_n = landed.groupBy("day", "value").agg(F.count(F.lit(1)).alias("_landed"))
+    source_n = src.groupBy("day", "value").agg(F.count(F.lit(1)).alias("_source"))
+    mismatched = (landed_n.join(source_n, ["day", "value"], "full_outer")
+                          .filter(~F.coalesce(F.col("_landed") == F.col("_source"), F.lit(False)))
+                          .limit(1).count())
+    if mismatched:
+        raise LandingMismatch("landed lines differ from the stream's agent lines")
+    return src

@@ -112,3 +112,17 @@ def test_landing_rolls_files_at_the_line_cap(spark, data_root, tmp_path):
                     sizes.append(sum(1 for _ in fh))
     assert sizes and max(sizes) <= 5
     assert sum(sizes) == lines.filter(F.col("channel") == "agent").count()
+
+
+def test_landing_check_detects_lost_lines(spark, data_root, tmp_path):
+    import pytest
+
+    lines, src = split_stream(spark, data_root, tmp_path, parts=1)
+    root = str(tmp_path / "land")
+    landing.start_landing(file_stream(spark, src, lines.schema), root, str(tmp_path / "ckpt")).awaitTermination()
+    landed = landing.read_landed(spark, root)
+    assert landing.with_line_ids(landed, lines).count() == landed.count()
+    with pytest.raises(landing.LandingMismatch):
+        landing.with_line_ids(landed.limit(landed.count() - 1), lines).count()
+    with pytest.raises(landing.LandingMismatch):
+        landing.with_line_ids(landed.unionByName(landed.limit(1)), lines).count()
