@@ -137,6 +137,22 @@ def post_attributes(posts: DataFrame, run_ts, compat: bool = False) -> DataFrame
     return grouped.select(*cols)
 
 
+def post_features(compat: bool = False) -> dict[str, Column]:
+    """The batch model's features read straight from a wire-dialect post,
+    mapped as :func:`post_attributes` maps them.
+
+    All of them are part of the attribute table's grouping key, so every post
+    of a group has its group's feature values.
+    """
+    friends, followers = F.col("user.friends_count"), F.col("user.followers_count")
+    return {
+        "num_following": (followers if compat else friends).cast("bigint"),
+        "num_followers": (friends if compat else followers).cast("bigint"),
+        "num_tweets": F.col("user.statuses_count").cast("bigint"),
+        "num_words": space_pieces("text") if compat else token_count("text"),
+    }
+
+
 def daily_attributes(posts: DataFrame, run_ts, compat: bool = False,
                      days=None) -> DataFrame:
     """Landed posts to attribute rows for the given days (all days if None)."""

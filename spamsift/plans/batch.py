@@ -107,8 +107,20 @@ def score_attributes_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_link_sets(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
-    scored = scored_attributes(spark, data_dir, compat=compat)
-    return distinct_link_sets(scored.filter(F.col("flagged") == 1))
+    """Distinct link sets of the attribute rows the batch model flags.
+
+    Every model feature is part of the attribute table's grouping key, so a
+    group's score is the score of each of its posts, and its link set is each
+    post's link list.  The flagged link sets are therefore taken from the
+    eligible posts directly - score, filter, distinct - without first
+    collapsing all eligible posts (and their texts) through a shuffle; only
+    the distinct link sets of flagged posts are shuffled.
+    """
+    model = batch_model(spark, data_dir)
+    posts = attrs.eligible_posts(read_table(spark, data_dir, "tweets"))
+    score = model.probability(attrs.post_features(compat))
+    flagged = posts.filter(models.flag(score) == 1).select(F.col("entities.urls").alias("tweeted_urls"))
+    return distinct_link_sets(flagged)
 
 
 def distinct_link_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
