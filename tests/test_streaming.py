@@ -126,3 +126,18 @@ def test_landing_check_detects_lost_lines(spark, data_root, tmp_path):
         landing.with_line_ids(landed.limit(landed.count() - 1), lines).count()
     with pytest.raises(landing.LandingMismatch):
         landing.with_line_ids(landed.unionByName(landed.limit(1)), lines).count()
+
+
+def test_keyword_tracking_on_a_stream(spark, data_root, tmp_path):
+    from spamsift.operators.keywords import track_keywords
+
+    lines, src = split_stream(spark, data_root, tmp_path)
+    terms = spark.read.parquet(os.path.join(data_root, "sf0.001", "tracked_terms.parquet"))
+    query = (track_keywords(file_stream(spark, src, lines.schema), terms)
+             .writeStream.format("memory").queryName("tracked_lines")
+             .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = spark.table("tracked_lines")
+    want = track_keywords(lines, terms)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
