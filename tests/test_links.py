@@ -103,7 +103,7 @@ def test_crawl_page_budget(spark):
     assert got == {"http://p/a", "http://p/b", "http://p/c", "http://p/d", "http://q/a", "http://q/b"}
 
 
-def brute_crawl(pages, seeds, max_depth=5, max_pages=1000):
+def brute_crawl(pages, seeds, max_depth=5, max_pages=1000, with_pages=False):
     out_links = {}
     for url, html in zip(pages.url, pages.html):
         key = strip_fragment(url)
@@ -111,18 +111,19 @@ def brute_crawl(pages, seeds, max_depth=5, max_pages=1000):
             if h.startswith(("http", "file", "ssh", "ftp", "ssl")):
                 out_links.setdefault(key, set()).add(clean(h))
     page_keys = {strip_fragment(u) for u in pages.url}
-    reached, expanded, spent, frontier = {}, set(), 0, set(seeds)
+    reached, expanded, spent, frontier, at = {}, set(), 0, set(seeds), {}
     for d in range(max_depth + 1):
         cands = sorted({strip_fragment(u) for u in frontier} & page_keys - expanded)[:max_pages - spent]
         if not cands:
             break
         spent += len(cands)
         expanded |= set(cands)
+        at.update({k: d for k in cands})
         new = {dst for k in cands for dst in out_links.get(k, ()) if dst not in reached}
         for u in new:
             reached[u] = d + 1
         frontier = new
-    return reached
+    return (reached, at) if with_pages else reached
 
 
 def test_crawl_matches_brute_force(spark, data_root):
@@ -173,3 +174,19 @@ def test_blocklist_document_roundtrip_keeps_strings(spark, tmp_path):
     write_blocklist_document(df.repartition(3), str(tmp_path / "doc"))
     back = sorted(map(tuple, read_blocklist_document(spark, str(tmp_path / "doc")).collect()), key=repr)
     assert back == sorted(rows, key=repr)
+
+
+def test_crawl_log_lists_every_link_of_expanded_pages(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    pages = pq.read_table(os.path.join(data_dir, "web_pages.parquet")).to_pandas()
+    seeds = [r.url for r in suspicious_links(spark, data_dir).collect()]
+    _, at = brute_crawl(pages, seeds, with_pages=True)
+    want = []
+    for pid, url, html in zip(pages.page_id, pages.url, pages.html):
+        key = strip_fragment(url)
+        if key in at:
+            for pos, h in enumerate(brute_links(html)):
+                if h.startswith(("http", "file", "ssh", "ftp", "ssl")):
+                    want.append((at[key], key, int(pid), pos, clean(h)))
+    got = [tuple(r) for r in link_jobs.crawl_log_compat(spark, data_dir).collect()]
+    assert got == sorted(want) and got
