@@ -40,12 +40,21 @@ def _writers(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def _trigger(writer, available_now: bool, processing_time: str):
+    return (writer.trigger(availableNow=True) if available_now
+            else writer.trigger(processingTime=processing_time))
+
+
 def start_collecting(lines: DataFrame, root: str, checkpoint: str,
-                     seconds: int = BATCH_SECONDS) -> StreamingQuery:
+                     seconds: int = BATCH_SECONDS, available_now: bool = True,
+                     processing_time: str = "300 seconds") -> StreamingQuery:
+    """Start collecting; ``available_now`` drains the input and stops, otherwise
+    a micro-batch runs every ``processing_time``."""
     rows = (batch_rows(lines, seconds).repartition(_writers(lines.sparkSession), "batch")
             .select("value", "day_folder", "batch"))
-    return (rows.writeStream.format("text").option("checkpointLocation", checkpoint)
-                .partitionBy("day_folder", "batch").trigger(availableNow=True).start(root))
+    writer = (rows.writeStream.format("text").option("checkpointLocation", checkpoint)
+                  .partitionBy("day_folder", "batch"))
+    return _trigger(writer, available_now, processing_time).start(root)
 
 
 def read_collected(spark: SparkSession, root: str) -> DataFrame:
@@ -122,13 +131,14 @@ class _UntilTarget:
 
 
 def collect_until(spark: SparkSession, lines: DataFrame, root: str, ledger: str, checkpoint: str,
-                  target: int = 100_000, seconds: int = BATCH_SECONDS) -> DataFrame:
+                  target: int = 100_000, seconds: int = BATCH_SECONDS, available_now: bool = True,
+                  processing_time: str = "300 seconds") -> DataFrame:
     """Run the collector until the running total first exceeds ``target`` (or
     the input is exhausted), stop it, and return the ledger of written
     batches ``(batch_start, lines, running_total)``."""
     handler = _UntilTarget(spark, root, ledger, target, seconds)
-    query = (lines.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-                  .trigger(availableNow=True).start())
+    writer = lines.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    query = _trigger(writer, available_now, processing_time).start()
     try:
         while query.isActive and not handler.reached.is_set():
             query.awaitTermination(1)
