@@ -37,7 +37,7 @@ JOBS = {
         "land_raw_posts", "read_landed_posts", "decode_client_posts", "stream_features",
         "track_keywords", "train_stream_model", "train_stream_model_converged",
         "stream_model_accuracy", "classify_stream", "classify_stream_compat", "attach_predictions",
-        "collect_stream_batches", "collect_until_target")},
+        "collect_stream_batches", "collect_until_target", "stream_class_counts")},
 }
 
 

@@ -172,3 +172,16 @@ def collect_until_target(spark: SparkSession, data_dir: str, target: int = 100_0
     base = scratch_path(spark, "collected")
     return collect.collect_until(spark, _lines_stream(spark, data_dir), f"{base}/batches",
                                  f"{base}/_ledger", f"{base}/_checkpoint", target, seconds)
+
+
+def stream_class_counts(spark: SparkSession, data_dir: str, window: str = "5 minutes",
+                        lateness: str = "1 hour") -> DataFrame:
+    """Spam and ham counts of classified client posts per arrival window,
+    kept live by a watermarked streaming aggregation."""
+    model = _save_and_load(spark, models.train_stream_model_converged(_honeypot(spark, data_dir)),
+                           "stream-model")
+    base = scratch_path(spark, "class-counts")
+    query = stream_classify.start_class_counts(_lines_stream(spark, data_dir), model, f"{base}/sink",
+                                               f"{base}/_checkpoint", window, lateness)
+    query.awaitTermination()
+    return stream_classify.read_class_counts(spark, f"{base}/sink")
