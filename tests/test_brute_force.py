@@ -120,3 +120,19 @@ def test_append_scored_history(spark, data_root, tmp_path):
         assert index == day_index.get(day, 0)
         day_index[day] = index + 1
     assert batch.append_scored_history(spark, data_dir, out=out).count() == 0
+
+
+def test_attach_predictions(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    preds = {(r.tweet_id, r.is_polluter) for r in streams.classify_stream(spark, data_dir).collect()
+             if r.is_polluter is not None}
+    posts = set()
+    for value in _lines(data_root, "odd", "client").value:
+        o = _obj(value)
+        if o is None or not isinstance(o.get("id"), int):
+            continue
+        uid = (o.get("user") or {}).get("id")
+        posts.add((str(o["id"]), None if uid is None else str(uid), o.get("text")))
+    want = sorted((t, u, x, p, "spam" if p == 1.0 else "ham") for t, u, x in posts for t2, p in preds if t == t2)
+    got = sorted(tuple(r) for r in streams.attach_predictions(spark, data_dir).collect())
+    assert got == want and got
