@@ -126,8 +126,9 @@ def brute_crawl(pages, seeds, max_depth=5, max_pages=1000, with_pages=False):
     return (reached, at) if with_pages else reached
 
 
-def test_crawl_matches_brute_force(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_crawl_matches_brute_force(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
     pages = pq.read_table(os.path.join(data_dir, "web_pages.parquet")).to_pandas()
     seeds = [r.url for r in suspicious_links(spark, data_dir).collect()]
     assert seeds
