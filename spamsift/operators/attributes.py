@@ -90,10 +90,10 @@ def post_attributes(posts: DataFrame, run_ts, compat: bool = False) -> DataFrame
     follow counts swapped, words as single-space pieces, and entity counts
     that count the group's rows whose entity array is present.
     """
-    keyed = flatten_posts(posts)
+    keyed = flatten_posts(posts).withColumn("_ts", parse_post_time("created_at"))
     order_key = F.struct(
-        parse_post_time("created_at").isNull().alias("unreadable"),
-        parse_post_time("created_at").alias("ts"),
+        F.col("_ts").isNull().alias("unreadable"),
+        F.col("_ts").alias("ts"),
         F.col("id_str").try_cast("decimal(38,0)").alias("num_id"),
         F.col("id_str").alias("id_text"),
     )
