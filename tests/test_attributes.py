@@ -97,3 +97,15 @@ def test_stamp_run_adds_time_and_day(spark):
 
     r = stamp_run(spark.range(1), "2026-03-05T23:30:00Z").first()
     assert r.created_ts == dt.datetime(2026, 3, 5, 23, 30) and r.run_day == "2026/03/05"
+
+
+def test_rewriting_a_day_keeps_the_other_days(spark, tmp_path):
+    from spamsift.plans.batch import read_attributes, write_attributes
+
+    out = str(tmp_path / "attributes")
+    rows = [post("1", day="2026/03/02"), post("2", day="2026/03/03", user="u2")]
+    write_attributes(daily_attributes(frame(spark, rows), RUN), out)
+    later = "2026-03-17T12:00:00Z"
+    write_attributes(daily_attributes(frame(spark, rows), later, days=["2026-03-03"]), out)
+    got = {(r.day.isoformat(), r.tweet_id, r.created_ts.day) for r in read_attributes(spark, out).collect()}
+    assert got == {("2026-03-02", "1", 16), ("2026-03-03", "2", 17)}
