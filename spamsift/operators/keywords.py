@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spamsift.sources.posts import is_json_object
+from spamsift.sources.posts import CORRUPT_COLUMN, is_json_object
 
 TOKEN_SPLIT = r"[^\p{L}\p{Nd}_]+"
 # Term lists up to this size are inlined into the plan.
@@ -33,11 +33,13 @@ def text_tokens(text) -> "F.Column":
 def track_keywords(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """``(line_id, matched)`` for lines whose JSON text contains a term;
     ``matched`` holds the distinct matching terms in ascending order."""
-    text = F.get_json_object(F.col("value"), "$.text")
-    posts = (lines.filter(is_json_object("value"))
-                  .select("line_id", text.alias("text"))
-                  .filter(F.col("text").isNotNull())
-                  .select("line_id", text_tokens("text").alias("tokens")))
+    parsed = F.from_json(F.col("value"), f"text STRING, {CORRUPT_COLUMN} STRING",
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    with_text = lines.select("line_id", "value", parsed.alias("p"))
+    # Lines the parser flags are checked once more for being a JSON object.
+    valid = F.when(F.col(f"p.{CORRUPT_COLUMN}").isNull(), F.lit(True)).otherwise(is_json_object("value"))
+    posts = (with_text.filter(F.col("p.text").isNotNull() & valid)
+                      .select("line_id", text_tokens("p.text").alias("tokens")))
     norm = normalised_terms(terms)
     small = norm.limit(INLINE_TERMS + 1).collect()
     if len(small) <= INLINE_TERMS:
