@@ -96,19 +96,22 @@ def _assemble(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def fit_logit(df: DataFrame, features: list[str], intercept: bool = False,
-              max_iter: int = 100, tol: float = 1e-12) -> LogitModel:
+              max_iter: int = 100, tol: float = 1e-12, summary: bool = True) -> LogitModel:
     """Maximum-likelihood logistic regression of ``label`` on ``features``.
 
-    Returns weights, standard errors (square roots of the diagonal of the
-    inverse Fisher information), z and two-sided p values, and the
-    log-likelihood at the fit.
+    Returns weights and, with ``summary`` (extra passes over the data),
+    standard errors (square roots of the diagonal of the inverse Fisher
+    information), z and two-sided p values, and the log-likelihood at the fit.
     """
     glm = GeneralizedLinearRegression(
         family="binomial", link="logit", fitIntercept=intercept,
         maxIter=max_iter, tol=tol, regParam=0.0)
     model = glm.fit(_assemble(df, features))
-    summary = model.summary
     weights = [float(w) for w in model.coefficients]
+    if not summary:
+        return LogitModel(features=list(features), weights=weights,
+                          intercept=float(model.intercept) if intercept else 0.0)
+    summary = model.summary
     ses = [float(s) for s in summary.coefficientStandardErrors]
     zs = [float(z) for z in summary.tValues]
     ps = [float(p) for p in summary.pValues]
@@ -149,9 +152,10 @@ def fit_gradient_steps(df: DataFrame, features: list[str], steps: int = 10) -> L
         rows.unpersist()
 
 
-def train_batch_model(honeypot: DataFrame) -> LogitModel:
-    """The four-feature batch model, fitted to the optimum."""
-    return fit_logit(batch_training_rows(honeypot), BATCH_FEATURES)
+def train_batch_model(honeypot: DataFrame, summary: bool = False) -> LogitModel:
+    """The four-feature batch model, fitted to the optimum (with its
+    standard errors and tests when ``summary``)."""
+    return fit_logit(batch_training_rows(honeypot), BATCH_FEATURES, summary=summary)
 
 
 def train_stream_model(honeypot: DataFrame, steps: int = 10) -> LogitModel:
@@ -161,7 +165,7 @@ def train_stream_model(honeypot: DataFrame, steps: int = 10) -> LogitModel:
 
 def train_stream_model_converged(honeypot: DataFrame) -> LogitModel:
     """The six-feature stream model, fitted to the optimum."""
-    return fit_logit(stream_training_rows(honeypot), STREAM_FEATURES)
+    return fit_logit(stream_training_rows(honeypot), STREAM_FEATURES, summary=False)
 
 
 def model_report(spark: SparkSession, model: LogitModel) -> DataFrame:

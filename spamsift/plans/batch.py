@@ -79,7 +79,8 @@ def train_batch_model(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.model_report(spark, batch_model(spark, data_dir))
+    model = models.train_batch_model(read_table(spark, data_dir, "honeypot_tweets"), summary=True)
+    return models.model_report(spark, model)
 
 
 def scored_attributes(spark: SparkSession, data_dir: str, compat: bool = False,

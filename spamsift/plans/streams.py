@@ -114,7 +114,8 @@ def stream_model_accuracy(spark: SparkSession, data_dir: str, seed: int = 42,
                                  train_fraction, seed).select(
         *models.STREAM_FEATURES, "label", "split").persist()
     try:
-        model = models.fit_logit(rows.filter(F.col("split") == "train"), models.STREAM_FEATURES)
+        model = models.fit_logit(rows.filter(F.col("split") == "train"), models.STREAM_FEATURES,
+                                 summary=False)
         test = rows.filter(F.col("split") == "test").withColumn(
             "prediction", (model.probability() > 0.5).cast("int"))
         result = models.evaluate(test)

@@ -39,7 +39,8 @@ def test_batch_model_is_maximum_likelihood(spark, data_root, sf):
     X = np.column_stack([t.num_following, t.num_followers, t.num_tweets, words]).astype(float)
     y = (t.source_file == "polluter_data").astype(float).values
     w, se, _ = _newton(X, y)
-    m = models.train_batch_model(spark.read.parquet(os.path.join(data_root, sf, "honeypot_tweets.parquet")))
+    m = models.train_batch_model(spark.read.parquet(os.path.join(data_root, sf, "honeypot_tweets.parquet")),
+                                 summary=True)
     assert np.allclose(m.weights, w, rtol=1e-7, atol=1e-12)
     assert np.allclose(m.std_errors, se, rtol=1e-6)
     z = w / se
