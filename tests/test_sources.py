@@ -105,3 +105,39 @@ def test_read_posts_keeps_corrupt_lines(spark, tmp_path):
     inferred = posts.read_posts_inferred(spark, str(tmp_path / "2026" / "*.json"), view="landed_probe")
     assert "new_field" in inferred.columns
     assert spark.sql("SELECT count(*) FROM landed_probe").first()[0] == 3
+
+
+def test_url_log_append_and_overwrite(spark, tmp_path):
+    path = str(tmp_path / "log")
+    first = spark.createDataFrame([("http://a",), ("http://a",)], "url STRING")
+    documents.write_url_log(first, path, mode="append")
+    documents.write_url_log(first, path, mode="append")
+    assert documents.read_url_log(spark, path).count() == 4
+    documents.write_url_log(spark.createDataFrame([("http://b",)], "url STRING"), path, mode="overwrite")
+    assert [r.link for r in documents.read_url_log(spark, path).collect()] == ["http://b"]
+
+
+def test_attaching_a_day_twice_is_harmless(spark, tmp_path):
+    day_folder = tmp_path / "2026" / "03" / "05"
+    day_folder.mkdir(parents=True)
+    # Made-up landed lines for one day.
+    (day_folder / "part-0.txt").write_text('{"id_str": "1"}\n{"id_str": "2"}\n')
+    posts.declare_landed_table(spark, "landed_attach_probe", str(tmp_path / "table"))
+    for _ in range(2):
+        posts.attach_day(spark, "landed_attach_probe", "2026/03/05", str(day_folder))
+    rows = spark.table("landed_attach_probe").collect()
+    assert len(rows) == 2 and {r.day for r in rows} == {"2026/03/05"}
+    assert spark.sql("SHOW PARTITIONS landed_attach_probe").count() == 1
+
+
+def test_exported_link_arrays_are_json_text(spark):
+    import json
+
+    df = spark.createDataFrame([([("s1", "e1"), ("s2", None)],), (None,)],
+                               "tweeted_urls ARRAY<STRUCT<url: STRING, expanded_url: STRING>>")
+    texts = [r.tweeted_urls for r in jdbc.to_database_rows(df).collect()]
+    assert json.loads(texts[0]) == [{"url": "s1", "expanded_url": "e1"}, {"url": "s2"}]
+    assert list(json.loads(texts[0])[0]) == ["url", "expanded_url"] and texts[1] is None
+    back = jdbc.from_database_rows(jdbc.to_database_rows(df)).collect()
+    assert [None if r.tweeted_urls is None else [tuple(x) for x in r.tweeted_urls] for r in back] == [
+        [("s1", "e1"), ("s2", None)], None]
