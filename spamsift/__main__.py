@@ -42,6 +42,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="spamsift", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("data_dir", nargs="?", help="folder of <table>.parquet files")

@@ -26,6 +26,7 @@ def normalised_terms(terms: DataFrame) -> DataFrame:
 
 
 def text_tokens(text) -> "F.Column":
+    """Lower-cased tokens: runs of Unicode letters, decimal digits and underscores."""
     t = F.col(text) if isinstance(text, str) else text
     return F.filter(F.split(F.lower(t), TOKEN_SPLIT), lambda x: x != "")
 

@@ -52,6 +52,7 @@ def extract_page_links(pages: DataFrame) -> DataFrame:
 
 
 def is_crawlable(href) -> "F.Column":
+    """True when the href starts with one of the crawled prefixes (case-sensitive)."""
     c = F.col(href) if isinstance(href, str) else href
     cond = None
     for p in CRAWL_PREFIXES:
@@ -129,7 +130,8 @@ def expand(spark, seeds: DataFrame, pages: DataFrame, page_links: DataFrame,
         expanded = expanded.unionByName(candidates.withColumn("depth", F.lit(depth)))
         # With a page budget the candidate set is bounded by it, so it can be
         # broadcast to the edge scan; without one the join is left to the planner.
-        probe = F.broadcast(candidates) if max_pages is not None and max_pages <= BROADCAST_PAGES else candidates
+        bounded = max_pages is not None and max_pages <= BROADCAST_PAGES
+        probe = F.broadcast(candidates) if bounded else candidates
         new_links = (edges.join(probe, "key", "left_semi").select(F.col("dst").alias("url"))
                           .distinct()
                           .join(reached.select("url"), "url", "left_anti"))

@@ -81,6 +81,7 @@ def value_counts(df: DataFrame, measures: list[str], group: str = "cohort") -> D
 
 
 def group_sizes(vc: DataFrame, group: str = "cohort") -> DataFrame:
+    """Per (group, measure): value count, min, max and mean from value counts."""
     return vc.groupBy(group, "measure").agg(
         F.sum("cnt").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"),
         (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"))

@@ -19,5 +19,6 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(p.name[:-4] for p in resources.files(__name__).joinpath("sql").iterdir()
                   if p.name.endswith(".sql"))

@@ -32,6 +32,7 @@ def write_attributes(df: DataFrame, path: str) -> None:
 
 
 def read_attributes(spark: SparkSession, path: str, days=None) -> DataFrame:
+    """The stored attribute table, restricted to ``days`` when given."""
     df = spark.read.parquet(path)
     if days is not None:
         df = df.filter(F.col("day").isin([F.lit(d).cast("date") for d in days]))
@@ -56,18 +57,22 @@ def daily_attributes_compat(spark: SparkSession, data_dir: str,
 
 
 def extended_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed post: true entity counts, likes, list count, scope and withheld flags."""
     return attrs.extended_attributes(read_table(spark, data_dir, "tweets"))
 
 
 def post_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every expanded URL of each post, its author's profile and description."""
     return attrs.post_urls(read_table(spark, data_dir, "tweets"))
 
 
 def first_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct first (short, expanded) link pairs over all landed posts."""
     return attrs.first_links(read_table(spark, data_dir, "tweets"))
 
 
 def batch_model(spark: SparkSession, data_dir: str) -> models.LogitModel:
+    """Fit the four-feature batch model on the labelled posts."""
     return models.train_batch_model(read_table(spark, data_dir, "honeypot_tweets"))
 
 
@@ -79,6 +84,7 @@ def train_batch_model(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch model's weights with standard errors, z, p values and odds ratios."""
     model = models.train_batch_model(read_table(spark, data_dir, "honeypot_tweets"), summary=True)
     return models.model_report(spark, model)
 
@@ -98,11 +104,13 @@ def scored_attributes(spark: SparkSession, data_dir: str, compat: bool = False,
 
 
 def score_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and flag every attribute row: (day, tweet_id, user_id, is_polluter, flagged)."""
     return scored_attributes(spark, data_dir).select(
         "day", "tweet_id", "user_id", "is_polluter", "flagged")
 
 
 def score_attributes_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the original job's literal attribute rows (swapped counts, space pieces)."""
     return scored_attributes(spark, data_dir, compat=True).select(
         "day", "tweet_id", "user_id", "is_polluter", "flagged")
 
@@ -125,6 +133,7 @@ def flagged_link_sets(spark: SparkSession, data_dir: str, compat: bool = False)
 
 
 def distinct_link_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (short URLs, expanded URLs) arrays of flagged posts."""
     return flagged_link_sets(spark, data_dir)
 
 
@@ -139,6 +148,7 @@ def suspicious_links(spark: SparkSession, data_dir: str, out: str | None = None,
 
 
 def suspicious_links_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed URLs of posts flagged under the original job's literal scoring."""
     return suspicious_links(spark, data_dir, compat=True)
 
 
@@ -187,6 +197,7 @@ def append_scored_history(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def bigram_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of overlapping character bigrams per distinct post text."""
     from spamsift.operators.clustering import bigram_counts
 
     return bigram_counts(read_table(spark, data_dir, "tweets"))

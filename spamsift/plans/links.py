@@ -18,14 +18,17 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every anchor and area href of each stored page, in document order."""
     return links.extract_page_links(_pages(spark, data_dir))
 
 
 def crawlable_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page links the crawl follows."""
     return links.crawlable_links(extract_page_links(spark, data_dir))
 
 
 def resolve_relative_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page link resolved against its page URL and cleaned."""
     pages = _pages(spark, data_dir)
     return links.resolved_links(pages, links.extract_page_links(pages)).select(
         "page_id", "pos", "href", "url")
@@ -72,6 +75,7 @@ def merge_blocklist(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def merge_blocklist_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original uploader's merge: every log line appended, repeats kept."""
     return bl.merge_blocklist_compat(read_table(spark, data_dir, "blocklist"),
                                      read_table(spark, data_dir, "url_log"))
 
@@ -84,6 +88,7 @@ def reseed_from_blocklist(spark: SparkSession, data_dir: str, url_log: str | Non
 
 
 def match_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page links equal to a blocklist entry's long or short link."""
     pages = _pages(spark, data_dir)
     return links.match_blocklist(links.extract_page_links(pages),
                                  read_table(spark, data_dir, "blocklist"))

@@ -76,15 +76,18 @@ def read_landed_posts(spark: SparkSession, data_dir: str, table: str | None = No
 
 
 def decode_client_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client-dialect stream lines decoded into wire-dialect post fields."""
     lines = read_table(spark, data_dir, "stream_lines").filter(F.col("channel") == "client")
     return post_io.decode_client_posts(lines.select("line_id", "value"))
 
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six stream features per client post line."""
     return stream_classify.stream_features(read_table(spark, data_dir, "stream_lines"))
 
 
 def track_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream lines whose text contains a tracked term, with the terms matched."""
     return keywords.track_keywords(read_table(spark, data_dir, "stream_lines"),
                                    read_table(spark, data_dir, "tracked_terms"))
 
@@ -102,6 +105,7 @@ def train_stream_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_stream_model_converged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six-feature stream model fitted to the optimum; weights saved and reloaded."""
     m = _save_and_load(spark, models.train_stream_model_converged(_honeypot(spark, data_dir)),
                        "stream-model")
     return m.to_frame(spark)
@@ -161,6 +165,7 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_stream_batches(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
+    """Collect client lines into one folder per five-minute batch; report the batches."""
     base = scratch_path(spark, "collected")
     query = collect.start_collecting(_lines_stream(spark, data_dir), f"{base}/batches",
                                      f"{base}/_checkpoint", seconds)
@@ -170,6 +175,7 @@ def collect_stream_batches(spark: SparkSession, data_dir: str, seconds: int = 30
 
 def collect_until_target(spark: SparkSession, data_dir: str, target: int = 100_000,
                          seconds: int = 300) -> DataFrame:
+    """Collect client batches until the running total first exceeds ``target``."""
     base = scratch_path(spark, "collected")
     return collect.collect_until(spark, _lines_stream(spark, data_dir), f"{base}/batches",
                                  f"{base}/_ledger", f"{base}/_checkpoint", target, seconds)
