@@ -136,3 +136,34 @@ def test_attach_predictions(spark, data_root):
     want = sorted((t, u, x, p, "spam" if p == 1.0 else "ham") for t, u, x in posts for t2, p in preds if t == t2)
     got = sorted(tuple(r) for r in streams.attach_predictions(spark, data_dir).collect())
     assert got == want and got
+
+
+def test_classify_stream_compat(spark, data_root):
+    import math
+
+    t = _honeypot(data_root, "sf0.01")
+    X = np.column_stack([t.num_following, t.num_followers, t.num_tweets, t.screen_name_length,
+                         t.description_length, t.tweet.str.split(" ").str.len()]).astype(float)
+    ok = ~np.isnan(X).any(axis=1)
+    X, y = X[ok], (t.source_file == "polluter_data").astype(float).values[ok]
+    w = np.zeros(6)
+    with np.errstate(over="ignore"):
+        for step in range(1, 11):
+            w = w - ((1 / (1 + np.exp(-X @ w)) - y)[:, None] * X).mean(axis=0) / math.sqrt(step)
+    want = {}
+    for lid, value in _lines(data_root, "sf0.01", "client")[["line_id", "value"]].itertuples(index=False):
+        o = _obj(value)
+        if o is None or not isinstance(o.get("id"), int):
+            continue
+        u = o.get("user") or {}
+        x = [u.get("followersCount"), u.get("friendsCount"), u.get("statusesCount"),
+             len(u.get("screenName") or ""), len(u.get("description") or ""),
+             None if o.get("text") is None else len(o["text"].split(" "))]
+        if any(v is None for v in x):
+            want[int(lid)] = None
+            continue
+        with np.errstate(over="ignore"):
+            p = 1 / (1 + np.exp(-float(np.dot(w, np.array(x, dtype=float)))))
+        want[int(lid)] = 1.0 if p > 0.5 else 0.0
+    got = {r.line_id: r.is_polluter for r in streams.classify_stream_compat(spark, os.path.join(data_root, "sf0.01")).collect()}
+    assert got == want and got
