@@ -6,10 +6,10 @@ conversation or record, with production parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamsift.llm import language, quality, suffix_tree
+from spamsift.llm import language, pieces, quality, secret_scan, suffix_tree
 from spamsift.sources.tables import read_table
 
 
@@ -39,3 +39,21 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit(docs.where(~held_out), read_table(spark, data_dir, "labels"))
     return quality.score(docs, model, keep=["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def _spans(column: str) -> Column:
+    """Spans as text: kind:start:end, comma-joined."""
+    return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts by kind, a digest of the plain ones and all spans."""
+    found = secret_scan.scan(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    counts = [F.size(F.filter("plain_secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_spans("plain_secrets"), 256).alias("base_sha256"), _spans("secrets").alias("spans"))
+
+
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subword pieces of every document, and whether decoding them restores its text."""
+    vocabulary = pieces.load(pieces.model_path())
+    return pieces.encode_texts(read_table(spark, data_dir, "documents"), vocabulary, keep=["doc_id"])

@@ -125,3 +125,9 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(owner, kind="stable")
         code, owner = code[order], owner[order]
     return code, owner
+
+
+def spread(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Indices start[0] .. start[0] + length[0] - 1, then those of start[1], and so on."""
+    before = np.cumsum(length) - length
+    return np.repeat(start - before, length) + np.arange(int(length.sum()))
