@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamsift.llm import language, pieces, quality, secret_scan, suffix_tree
+from spamsift.llm import benchmark_leaks, language, pieces, quality, secret_scan, similar_sets, suffix_tree
 from spamsift.sources.tables import read_table
 
 
@@ -49,7 +49,7 @@ def _spans(column: str) -> Column:
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of the plain ones and all spans."""
     found = secret_scan.scan(read_table(spark, data_dir, "documents"), keep=["doc_id"])
-    counts = [F.size(F.filter("plain_secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS]
+    counts = [F.expr(f"cast(size(filter(plain_secrets, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in secret_scan.KINDS]
     return found.select("doc_id", *counts, F.sha2(_spans("plain_secrets"), 256).alias("base_sha256"), _spans("secrets").alias("spans"))
 
 
@@ -57,3 +57,13 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subword pieces of every document, and whether decoding them restores its text."""
     vocabulary = pieces.load(pieces.model_path())
     return pieces.encode_texts(read_table(spark, data_dir, "documents"), vocabulary, keep=["doc_id"])
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, and how much of it."""
+    return benchmark_leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by at least 85 % similarity of their runs of four words."""
+    return similar_sets.join_similar(read_table(spark, data_dir, "documents"), width=4, percent=85)

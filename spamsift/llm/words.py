@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; one longer text makes a block of its own.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -24,6 +24,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20_011)).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+#: Factors that tell a word's place in a run; no two sets of places have one sum.
+_PLACE = np.random.Generator(np.random.PCG64(20_021)).integers(1, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class Words(NamedTuple):
@@ -68,15 +70,15 @@ def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
-           size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about `size` bytes of text each."""
+           size: int = BLOCK_BYTES, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of at most `rows` rows with about `size` bytes of text each."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = bytes_of(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+            to = max(at + 1, min(at + rows, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1))
             yield batch.slice(at, to - at)
             at = to
 
@@ -110,7 +112,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     count, total = words.count, len(words.code)
     full = np.zeros(max(total - size + 1, 0), np.uint64)
     for k in range(size):
-        full += words.code[k : k + len(full)] * np.uint64(2 * k + 3)
+        full += words.code[k : k + len(full)] * _PLACE[k]
     text = words.text
     whole = text[: len(full)] == text[size - 1 :] if len(full) else np.zeros(0, bool)
     code, owner = mix(full[whole]), text[: len(full)][whole]
@@ -119,7 +121,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         value = np.zeros(len(short), np.uint64)
         for k in range(size - 1):
             has = count[short] > k
-            value[has] += words.code[words.first[short[has]] + k] * np.uint64(2 * k + 3)
+            value[has] += words.code[words.first[short[has]] + k] * _PLACE[k]
         code = np.concatenate([code, mix(value + count[short].astype(np.uint64))])
         owner = np.concatenate([owner, short])
         order = np.argsort(owner, kind="stable")
