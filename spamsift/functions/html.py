@@ -47,8 +47,8 @@ def _col(c) -> Column:
 
 def visible_markup(html) -> Column:
     """The page with comments and script/style bodies blanked out."""
-    no_comments = F.regexp_replace(_col(html), COMMENT_PATTERN, " ")
-    return F.regexp_replace(no_comments, RAW_TEXT_PATTERN, " ")
+    # One alternation: whichever opens first hides the other's opening.
+    return F.regexp_replace(_col(html), f"(?:{COMMENT_PATTERN})|(?:{RAW_TEXT_PATTERN})", " ")
 
 
 def link_tags(html) -> Column:

@@ -40,9 +40,10 @@ def _resolve_one(base, href):
 
     if href is None or base is None:
         return None
-    if href == "":
-        return urldefrag(base)[0]
-    return urljoin(base, href)
+    try:
+        return urljoin(base, href) if href else urldefrag(base)[0]
+    except ValueError:  # no valid reference, such as an unclosed IPv6 host
+        return href
 
 
 @pandas_udf(StringType())

@@ -73,7 +73,13 @@ def eligible_posts(posts: DataFrame) -> DataFrame:
 
 def posts_for_days(posts: DataFrame, days) -> DataFrame:
     """Restrict to the given landing days (DATE values or ISO strings)."""
-    return posts.filter(F.col("day").isin([F.lit(d).cast("date") for d in days]))
+    wanted = posts.filter(F.col("day").isin([F.lit(d).cast("date") for d in days]))
+    if "today_date" not in posts.columns:
+        return wanted
+    # The same days as the landing folders spell them: this filter reaches the scan.
+    parts = [str(d)[:10].split("-") for d in days]
+    names = {f"{y}/{m}/{d}" for y, mm, dd in parts for m in (mm, str(int(mm))) for d in (dd, str(int(dd)))}
+    return wanted.filter(F.col("today_date").isin(sorted(names)))
 
 
 def _size0(c: Column) -> Column:

@@ -12,7 +12,8 @@ the partition, all as column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spamsift.schemas import SCORED_COLUMNS
@@ -20,9 +21,8 @@ from spamsift.schemas import SCORED_COLUMNS
 
 def first_day_rows(rows: DataFrame) -> DataFrame:
     """Rows of each post id on the earliest day it appears."""
-    first = rows.groupBy("tweet_id").agg(F.min("day").alias("_first"))
-    return (rows.join(first, "tweet_id")
-                .filter(F.col("day") == F.col("_first")).drop("_first"))
+    first = F.min("day").over(Window.partitionBy("tweet_id"))
+    return rows.withColumn("_first", first).filter(F.col("day") == F.col("_first")).drop("_first")
 
 
 def number_runs(spark: SparkSession, rows: DataFrame, start_id: int,
@@ -53,6 +53,16 @@ def number_runs(spark: SparkSession, rows: DataFrame, start_id: int,
                   .drop("_pid", "_local", "_id_shift", "_index_shift", "_key"))
 
 
+def read_history(spark: SparkSession, out: str) -> DataFrame | None:
+    """Rows that earlier runs appended to the folder ``out``; None before the first."""
+    try:
+        return spark.read.parquet(out)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def append_scored(spark: SparkSession, scored: DataFrame, history: DataFrame, out: str,
                   run_ts, partitions: int | None = None) -> DataFrame:
     """Append scored attribute rows not yet in ``history`` to the Parquet

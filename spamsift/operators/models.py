@@ -106,7 +106,9 @@ def fit_logit(df: DataFrame, features: list[str], intercept: bool = False,
     glm = GeneralizedLinearRegression(
         family="binomial", link="logit", fitIntercept=intercept,
         maxIter=max_iter, tol=tol, regParam=0.0)
-    model = glm.fit(_assemble(df, features))
+    rows = _assemble(df, features).persist(StorageLevel.MEMORY_AND_DISK)  # every iteration reads them
+    model = glm.fit(rows)
+    rows.unpersist()
     weights = [float(w) for w in model.coefficients]
     if not summary:
         return LogitModel(features=list(features), weights=weights,

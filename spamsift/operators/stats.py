@@ -172,7 +172,7 @@ def _pretty_width(lo: Column, hi: Column, hint: Column) -> Column:
     m * 10^e, rounded up to 1, 2, 5 or 10 times 10^e (at m > 1.4, 2.8, 7)."""
     d = (hi - lo) / hint
     e = F.floor(F.log10(d))
-    m = d / F.pow(F.lit(10.0), e)
+    m = F.round(d / F.pow(F.lit(10.0), e), 9)  # 84 / 600 is 0.14 exactly, not a little more
     step = (F.when(m > 7, 10).when(m > 2.8, 5).when(m > 1.4, 2).otherwise(1))
     width = F.round(step * F.pow(F.lit(10.0), e), 12)
     return F.when(hi == lo, F.lit(1.0)).otherwise(width)

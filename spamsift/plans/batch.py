@@ -25,15 +25,23 @@ from spamsift.sources.tables import read_table
 DEFAULT_RUN_TS = "2026-03-16T12:00:00Z"
 
 
-def write_attributes(df: DataFrame, path: str) -> None:
-    """Write attribute rows partitioned by day, replacing only the days present."""
+def write_attributes(df: DataFrame, path: str, days=None) -> None:
+    """Write attribute rows partitioned by day, replacing only the days processed.
+
+    These are the days present and, of ``days``, also those that have no rows
+    (any more): such a day gets one row without values, which
+    :func:`read_attributes` leaves out.
+    """
+    if days is not None:
+        wanted = df.sparkSession.createDataFrame([(str(d),) for d in days], "day STRING").select(F.col("day").cast("date"))
+        df = df.unionByName(wanted.join(df.select("day").distinct(), "day", "left_anti"), allowMissingColumns=True)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("day").parquet(path))
 
 
 def read_attributes(spark: SparkSession, path: str, days=None) -> DataFrame:
     """The stored attribute table, restricted to ``days`` when given."""
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(path).filter(F.col("tweet_id").isNotNull())
     if days is not None:
         df = df.filter(F.col("day").isin([F.lit(d).cast("date") for d in days]))
     return df
@@ -45,7 +53,7 @@ def daily_attributes(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_R
     kept) and return the processed days as written."""
     out = out or scratch_path(spark, "attributes")
     built = attrs.daily_attributes(read_table(spark, data_dir, "tweets"), run_ts, days=days)
-    write_attributes(built, out)
+    write_attributes(built, out, days)
     stored = read_attributes(spark, out, days)
     return stored.select(*built.columns)
 
@@ -256,9 +264,12 @@ def polluter_link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host of the URLs in flagged posts: distinct flagged posts, distinct
     flagged accounts and distinct URLs linking to it, to rank domains for the
     blocklist.  Hosts are lower-cased; URLs without a host are left out."""
-    flagged = scored_attributes(spark, data_dir).filter(F.col("flagged") == 1)
-    urls = flagged.select("tweet_id", "user_id",
-                          F.explode(F.col("tweeted_urls.expanded_url")).alias("url"))
+    # Attribute rows merge posts that repeat each other, so posts are counted themselves.
+    posts = attrs.eligible_posts(read_table(spark, data_dir, "tweets"))
+    score = batch_model(spark, data_dir).probability(attrs.post_features(False))
+    urls = posts.filter(models.flag(score) == 1).select(
+        F.col("id_str").alias("tweet_id"), F.col("user.id_str").alias("user_id"),
+        F.explode(F.col("entities.urls.expanded_url")).alias("url"))
     hosts = urls.withColumn("host", F.lower(F.try_parse_url(F.col("url"), F.lit("HOST"))))
     return (hosts.filter(F.col("host").isNotNull() & (F.col("host") != ""))
                  .groupBy("host")

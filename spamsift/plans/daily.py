@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spamsift.operators import blocklist as bl
 from spamsift.operators import links, models
-from spamsift.operators.history import append_scored
+from spamsift.operators.history import append_scored, read_history
 from spamsift.plans.batch import DEFAULT_RUN_TS, batch_model, read_attributes, write_attributes
 from spamsift.operators import attributes as attrs
 from spamsift.session import scratch_path
@@ -32,12 +32,12 @@ from spamsift.sources.tables import read_table
 
 def daily_run(spark: SparkSession, data_dir: str, out: str | None = None,
               run_ts: str = DEFAULT_RUN_TS, days=None, max_depth: int = 5,
-              max_pages: int | None = 1000) -> DataFrame:
+              max_pages: int | None = None) -> DataFrame:
     """Run the whole daily job for ``days`` (all landed days when None) and
     return the merged blocklist master table."""
     out = out or scratch_path(spark, "daily-run")
     built = attrs.daily_attributes(read_table(spark, data_dir, "tweets"), run_ts, days=days)
-    write_attributes(built, f"{out}/attributes")
+    write_attributes(built, f"{out}/attributes", days)
     day_rows = read_attributes(spark, f"{out}/attributes", days)
 
     model = batch_model(spark, data_dir)
@@ -45,6 +45,8 @@ def daily_run(spark: SparkSession, data_dir: str, out: str | None = None,
     scored = models.score_rows(day_rows, model).persist(StorageLevel.MEMORY_AND_DISK)
 
     history = read_table(spark, data_dir, "scored_posts").select("id", "tweet_id")
+    if (appended := read_history(spark, f"{out}/history")) is not None:
+        history = history.unionByName(appended.select("id", "tweet_id"))
     append_scored(spark, scored.drop("flagged"), history, f"{out}/history", run_ts)
 
     write_seed_links(links.distinct_link_sets(scored.filter(F.col("flagged") == 1)),

@@ -136,7 +136,7 @@ def test_exported_link_arrays_are_json_text(spark):
     df = spark.createDataFrame([([("s1", "e1"), ("s2", None)],), (None,)],
                                "tweeted_urls ARRAY<STRUCT<url: STRING, expanded_url: STRING>>")
     texts = [r.tweeted_urls for r in jdbc.to_database_rows(df).collect()]
-    assert json.loads(texts[0]) == [{"url": "s1", "expanded_url": "e1"}, {"url": "s2"}]
+    assert json.loads(texts[0]) == [{"url": "s1", "expanded_url": "e1"}, {"url": "s2", "expanded_url": None}]
     assert list(json.loads(texts[0])[0]) == ["url", "expanded_url"] and texts[1] is None
     back = jdbc.from_database_rows(jdbc.to_database_rows(df)).collect()
     assert [None if r.tweeted_urls is None else [tuple(x) for x in r.tweeted_urls] for r in back] == [
