@@ -24,7 +24,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spamsift.llm.words import blocks, find_words, mix, shingles, spread
@@ -39,6 +39,11 @@ _COMPARE = 64
 #: A star with more sets or shingles than this is compared in blocks of this size.
 _STAR_SETS, _STAR_SHINGLES = 4000, 3_000_000
 _FEW = 8
+#: Places of sets in stars (32 bytes each) are sent to every executor up to this many.
+_BROADCAST = 1_000_000
+_MANY, _SURE = 1 << 20, 1 << 40
+#: Bits of a listed key for the size class of its set.
+_CLASS = 8
 # Kinds of keys, in their lowest two bits: the two sides of subsets shared by sets
 # of different sizes, subsets shared by sets of one size, and shingles.
 _LEAD, _FOLLOW, _EQUAL, _LIST = range(4)
@@ -66,6 +71,11 @@ def boundary(percent: int) -> int:
         size += 1
 
 
+def _size_class(size: np.ndarray, percent: int) -> np.ndarray:
+    """Classes such that sets which can link are in the same or in adjacent ones."""
+    return (np.log(np.maximum(size, 1)) / np.log(100 / percent) * (1 - 1e-9)).astype(np.int64)
+
+
 def _sets(column: pa.Array, width: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of all texts, rare ones first in each, and each text's offset."""
     code, owner = shingles(find_words(column), width)
@@ -116,7 +126,8 @@ def _signatures(docs: DataFrame, width: int, percent: int, common: np.ndarray) -
             new = np.array([n != 0 and n not in seen and not seen.add(n) for n in node.tolist()], bool)
             listed = np.where(new & (count >= least), count + 1 + -percent * count // 100, 0)  # all but what a partner must share
             subsets = {i: _subset_keys(code[offsets[i] : offsets[i + 1]], percent, most) for i in np.flatnonzero(new & (count <= most)).tolist()}
-            flat = (code[spread(offsets[:-1], listed)] << np.uint64(2) | np.uint64(_LIST)).view(np.int64)
+            class_ = np.repeat(_size_class(count, percent), listed).astype(np.uint64)
+            flat = (code[spread(offsets[:-1], listed)] << np.uint64(_CLASS + 2) | class_ << np.uint64(2) | np.uint64(_LIST)).view(np.int64)
             if subsets:
                 ends = np.cumsum(listed)
                 flat = np.insert(flat, np.repeat([ends[i] for i in subsets], [len(x) for x in subsets.values()]), [k for x in subsets.values() for k in x])
@@ -127,56 +138,102 @@ def _signatures(docs: DataFrame, width: int, percent: int, common: np.ndarray) -
     return docs.mapInArrow(run, "doc_id long, node long, n_shingles long, keys array<long>")
 
 
-def _common(docs: DataFrame, width: int, share: float) -> np.ndarray:
-    """Shingles that about `share` of the documents hold, or more.
+def _common(docs: DataFrame, width: int, most: int) -> np.ndarray:
+    """The up to `most` most frequent shingles, of those that several documents hold.
 
-    They only decide in which order shingles are listed, so an estimate from
-    what is frequent within tasks will do; their number is bounded by a
-    document's mean size over `share`.
+    They only decide in which order shingles are listed, never which sets
+    link.  So an estimate will do: a shingle counts where it occurs twice among
+    the some thousand documents that are looked at together.
     """
     def run(batches):
-        held, rows, size = [], 0, 0
+        held, size = [], 0
 
         def out():
             code, n = np.unique(np.concatenate(held), return_counts=True)
-            often = n >= max(3, rows * share / 2)
+            often = n > 1
             return pa.RecordBatch.from_arrays([pa.array(code[often].view(np.int64)), pa.array(n[often])], ["code", "n"])
 
-        for batch in blocks(batches):
-            held.append(shingles(find_words(batch.column("text")), width)[0] & _CODE)
-            rows, size = rows + batch.num_rows, size + len(held[-1])
-            if size > 4_000_000:
+        for batch in blocks(batches, rows=_ROWS):
+            held.append(_sets(batch.column("text"), width, np.zeros(0, np.uint64))[0])
+            size += len(held[-1])
+            if size > 6_000_000:
                 yield out()
-                held, rows, size = [], 0, 0
+                held, size = [], 0
         if held:
             yield out()
 
-    count = docs.select("doc_id").count()
-    found = docs.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    return np.sort(found.where(F.col("n") >= max(8, count * share)).select("code").toArrow()["code"].to_numpy().view(np.uint64))
+    found = docs.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where("n >= 4")
+    return np.sort(found.orderBy(F.desc("n"), "code").limit(most).select("code").toArrow()["code"].to_numpy().view(np.uint64))
+
+
+def _ties(key: np.ndarray, node: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Pairs of nodes under sorted keys, with what each pair weighs."""
+    new = np.concatenate([[True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])])
+    key, node = key[new], node[new]
+    kind, shingle = key & 3, key >> _CLASS + 2
+    listed = kind == _LIST
+    begin = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
+    size = np.diff(np.append(begin, len(key)))
+    for t in range(2, _FEW + 1):  # short lists: every pair whose sizes can link
+        row = begin[size == t]
+        for i in range(t):
+            for j in range(i + 1, t):
+                one, two = row + i, row + j
+                ok = listed[one] & listed[two] & (np.abs((key[one] >> 2) - (key[two] >> 2)) <= 1) & (node[one] != node[two])
+                yield np.maximum(node[one], node[two])[ok], np.minimum(node[one], node[two])[ok], 1
+    rest = ~listed | np.repeat(size > _FEW, size)
+    if not rest.any():
+        return
+    key, node, kind, listed = key[rest], node[rest], kind[rest], listed[rest]
+    # A group is a subset, or a shingle with one size class; the next class has the next number.
+    group = np.where(listed, key >> 2, -1 - (key >> 2))
+    begins = np.concatenate([[True], group[1:] != group[:-1]])
+    ids, heads, at = group[begins], node[begins], np.cumsum(begins) - 1
+    led = kind[begins] == _LEAD
+    above = np.concatenate([[False], (ids[1:] == ids[:-1] + 1) & (ids[1:] > 0) & (ids[1:] >> _CLASS == ids[:-1] >> _CLASS)])
+    lower = np.concatenate([[0], heads[:-1]])
+    for some, head, weight in ((listed, heads, _MANY), (listed & above[at], lower, _MANY), ((kind == _EQUAL) | (kind == _FOLLOW) & led[at], heads, _SURE)):
+        some = some & (node != head[at])
+        yield node[some], head[at][some], weight
 
 
 def _stars(keys: DataFrame) -> DataFrame:
-    """Tie every node under a key to the first one: (node, centre, sure)."""
+    """Pairs of nodes that share keys: (node, centre, weight).
+
+    Under a shingle that few sets list, all pairs are formed, and their weight
+    counts the shingles they share.  Where many list it, nodes of one size
+    class are tied to their first one and to the first of the class below, so
+    that any two that could link meet at a centre; such ties weigh `_MANY`.
+    Under a subset all are tied to the first one, as `_SURE` links.
+    """
+    def table(key, node):
+        parts = [(a, b, np.full(len(a), w, np.int64)) for a, b, w in _ties(key, node) if len(a)]
+        one, two, weight = (np.concatenate([p[i] for p in parts] or [np.zeros(0, np.int64)]) for i in range(3))
+        return pa.RecordBatch.from_arrays([pa.array(one), pa.array(two), pa.array(weight)], ["node", "centre", "weight"])
+
     def run(batches):
-        last, first, led = -1, 0, False
+        key, node = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            key, node = (batch.column(c).to_numpy() for c in ("key", "node"))
-            if not len(key):
-                continue
-            group = key >> 2
-            begins = np.concatenate([[group[0] != last], group[1:] != group[:-1]])
-            lead = np.concatenate([[first], node[begins]])[np.cumsum(begins)]
-            kind = key & 3
-            by_lead = np.concatenate([[led], kind[begins] == _LEAD])[np.cumsum(begins)]
-            last, first, led = group[-1], lead[-1], by_lead[-1]
-            some = np.flatnonzero((node != lead) & ((kind == _EQUAL) | (kind == _LIST) | (kind == _FOLLOW) & by_lead))
-            ties = np.unique(np.stack([node[some], lead[some], (kind[some] != _LIST).astype(np.int64)], 1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(ties[:, 0]), pa.array(ties[:, 1]), pa.array(ties[:, 2] > 0)], ["node", "centre", "sure"])
+            key, node = (np.concatenate([x, batch.column(c).to_numpy()]) for x, c in ((key, "key"), (node, "node")))
+            whole = int(np.searchsorted(key, key[-1] >> _CLASS + 2 << _CLASS + 2)) if len(key) else 0
+            if whole:  # the last shingle may go on in the next batch
+                yield table(key[:whole], node[:whole])
+                key, node = key[whole:], node[whole:]
+        if len(key):
+            yield table(key, node)
 
     parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = keys.repartition(parts, F.shiftright("key", 2)).sortWithinPartitions("key", "node")
-    return ordered.mapInArrow(run, "node long, centre long, sure boolean").distinct()
+    ordered = keys.repartition(parts, F.shiftright("key", _CLASS + 2)).sortWithinPartitions("key", "node")
+    return ordered.mapInArrow(run, "node long, centre long, weight long").groupBy("node", "centre").agg(F.sum("weight").alias("weight"))
+
+
+def _can_link(one: str, two: str, weight: str, percent: int) -> Column:
+    """Whether sets of these sizes can link if they share `weight` listed shingles.
+
+    A set lists all but `least - 1` of its shingles, and only those can overlap unseen.
+    """
+    least = F.ceil(F.greatest(one, two) * percent / 100)
+    return F.col(weight) + least - 1 >= F.ceil((F.col(one) + F.col(two)) * percent / (100 + percent))
 
 
 def _follow_only(group: np.ndarray) -> np.ndarray:
@@ -318,7 +375,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text",
-                 common_share: float = 2e-4) -> DataFrame:
+                 common: int = 1_000_000) -> DataFrame:
     """Group documents by links of at least `percent` Jaccard similarity.
 
     One row per row of `docs`: doc_id, n_shingles (distinct runs of `width`
@@ -330,21 +387,26 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     path = scratch_path(spark, "signatures")
-    _signatures(docs, width, percent, _common(docs, width, common_share)).write.parquet(path)
+    _signatures(docs, width, percent, _common(docs, width, common)).write.parquet(path)
     signed = spark.read.parquet(path)
     nodes = signed.where("node <> 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     ties = _stars(signed.where("doc_id is not null").select("node", F.explode("keys").alias("key"))).checkpoint()
-    open_ = ties.where("not sure").select("node", "centre")
+    sizes = nodes.select("node", F.col("n").alias("n_node")), nodes.select(F.col("node").alias("centre"), F.col("n").alias("n_centre"))
+    open_ = (ties.where(F.col("weight") < _SURE).join(sizes[0], "node").join(sizes[1], "centre")
+             .where(_can_link("n_node", "n_centre", "weight", percent)).select("node", "centre"))
     members = open_.union(open_.select("centre", "centre")).distinct().join(nodes, "node")
     cells = members.groupBy("centre").agg(F.greatest(F.ceil(F.count("*") / _STAR_SETS), F.ceil(F.sum("n") / _STAR_SHINGLES)).cast("int").alias("cells"))
     block = F.pmod(F.xxhash64("node"), F.col("cells")).cast("int")
     mine = F.transform(F.sequence(F.lit(0), F.col("cells") - 1), lambda k: F.least(block, k) * F.col("cells") + F.greatest(block, k))
     every = F.sequence(F.lit(0), F.col("cells") * F.col("cells") - 1)  # a centre goes to all cells
     placed = members.join(cells, "centre").select("doc_id", "node", "centre", F.explode(F.when(F.col("node") == F.col("centre"), every).otherwise(mine)).alias("cell"))
+    placed = placed.checkpoint()
+    if placed.count() <= _BROADCAST:  # then only the texts of star members are shuffled
+        placed = F.broadcast(placed)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stars = (placed.join(docs, "doc_id").select("centre", "cell", "node", "text")
              .repartition(parts, "centre", "cell").sortWithinPartitions("centre", "cell"))
-    found = components(ties.where("sure").select("node", F.col("centre").alias("other")).union(_links(stars, width, percent)))
+    found = components(ties.where(F.col("weight") >= _SURE).select("node", F.col("centre").alias("other")).union(_links(stars, width, percent)))
     grouped = found.union(found.select("component", "component")).distinct()
     owned = nodes.join(grouped, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     least = owned.groupBy("component").agg(F.min("doc_id").alias("least"))
