@@ -13,6 +13,8 @@ from spamsift.llm.words import blocks
 
 #: Bytes of text handed to an operator at once.
 SMALL = 500_000
+#: Rows handed over at once, however short their texts.
+ROWS = 500
 
 
 def append_columns(docs: DataFrame, text: str, keep: Sequence[str] | None, fields: str,
@@ -34,7 +36,7 @@ def append_columns(docs: DataFrame, text: str, keep: Sequence[str] | None, field
     def run(batches):
         for batch in batches:
             name = batch.schema.names[at]
-            for block in blocks([batch], name, SMALL):
+            for block in blocks([batch], name, SMALL, ROWS):
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in make(block.column(at))]
                 yield pa.RecordBatch.from_arrays([*block.columns[:width], *made], names=schema.names)
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spamsift.llm.columns import SMALL, append_columns
+from spamsift.llm.columns import ROWS, SMALL, append_columns
 from spamsift.llm.words import blocks, bytes_of, find_words
 
 _BITS = 17
@@ -71,7 +71,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id").select("id", "label", "text")
 
     def extract(batches):
-        for batch in blocks(batches, size=SMALL):
+        for batch in blocks(batches, size=SMALL, rows=ROWS):
             owner, feature = features(batch.column("text"))
             first = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
             held = pa.ListArray.from_arrays(pa.array(first), pa.array(feature.astype(np.int32)))
