@@ -27,7 +27,14 @@ def strip_trailing_newlines(url) -> Column:
 
 def without_fragment(url) -> Column:
     """The URL with any ``#fragment`` removed."""
-    return F.regexp_replace(_col(url), r"#.*$", "")
+    return F.regexp_replace(_col(url), r"(?s)#.*$", "")
+
+
+def web_host(url) -> Column:
+    """The lower-cased host of an http or https URL, without user and port;
+    empty for other URLs."""
+    authority = F.regexp_extract(_col(url), r"(?i)^https?://([^/?#]*)", 1)
+    return F.lower(F.regexp_replace(F.regexp_replace(authority, r"(?s)^.*@", ""), r":[0-9]*$", ""))
 
 
 def has_scheme(url) -> Column:

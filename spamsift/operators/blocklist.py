@@ -23,6 +23,13 @@ def merge_blocklist(old: DataFrame, url_log: DataFrame) -> DataFrame:
     return old.select("link", "tco").unionByName(new).dropDuplicates(["link", "tco"])
 
 
+def with_short_links(entries: DataFrame, shared: DataFrame) -> DataFrame:
+    """Distinct (link, tco) of ``entries``, each link with every short link that
+    entries or ``shared`` give it; null only where there is none."""
+    short = entries.unionByName(shared).filter(F.col("tco").isNotNull()).distinct()
+    return entries.select("link").distinct().join(short, "link", "left")
+
+
 def merge_blocklist_compat(old: DataFrame, url_log: DataFrame) -> DataFrame:
     """The original uploader: old rows plus every log line, repeats kept."""
     return old.select("link", "tco").unionByName(url_log_entries_compat(url_log))

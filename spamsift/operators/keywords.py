@@ -1,10 +1,10 @@
 """Keyword tracking: keep posts whose text contains a tracked term.
 
 Terms match whole tokens ignoring case, where a token is a maximal run of
-Unicode letters, decimal digits and underscores.  The tracked term list is
-small and fixed, so when it is under a checked size it is folded into the
-plan as a literal array and matched with ``array_intersect`` without any
-shuffle; a larger list is matched by a join on exploded tokens instead.
+Unicode letters, decimal digits and underscores.  Each post's distinct tokens
+are joined with the term list, whatever its length, so only tokens and line ids
+are shuffled.  On a stream, ``streaming.sink.start_table`` applies this to every
+micro-batch.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from spamsift.sources.posts import CORRUPT_COLUMN, is_json_object
 
 TOKEN_SPLIT = r"[^\p{L}\p{Nd}_]+"
-# Term lists up to this size are inlined into the plan.
-INLINE_TERMS = 10_000
 
 
 def normalised_terms(terms: DataFrame) -> DataFrame:
@@ -41,14 +39,7 @@ def track_keywords(lines: DataFrame, terms: DataFrame) -> DataFrame:
     valid = F.when(F.col(f"p.{CORRUPT_COLUMN}").isNull(), F.lit(True)).otherwise(is_json_object("value"))
     posts = (with_text.filter(F.col("p.text").isNotNull() & valid)
                       .select("line_id", text_tokens("p.text").alias("tokens")))
-    norm = normalised_terms(terms)
-    small = norm.limit(INLINE_TERMS + 1).collect()
-    if len(small) <= INLINE_TERMS:
-        lit_terms = F.array(*[F.lit(r["term"]) for r in small]) if small else F.array().cast("array<string>")
-        matched = F.array_sort(F.array_distinct(F.array_intersect(F.col("tokens"), lit_terms)))
-        return (posts.select("line_id", matched.alias("matched"))
-                     .filter(F.size("matched") > 0))
     exploded = posts.select("line_id", F.explode(F.array_distinct("tokens")).alias("term"))
-    return (exploded.join(norm, "term")
+    return (exploded.join(normalised_terms(terms), "term")
                     .groupBy("line_id")
                     .agg(F.array_sort(F.collect_set("term")).alias("matched")))

@@ -9,16 +9,18 @@ sizes reach the driver; every level is checkpointed to cut lineage.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spamsift.functions.html import has_href, href_value, link_tags
-from spamsift.functions.urls import clean_url, resolve_url, without_fragment
+from spamsift.functions.urls import clean_url, resolve_url, web_host, without_fragment
+
+log = logging.getLogger(__name__)
 
 CRAWL_PREFIXES = ("http", "file", "ssh", "ftp", "ssl")
-# Page budgets up to this size let a level's candidate pages be broadcast.
-BROADCAST_PAGES = 1_000_000
 
 
 def distinct_link_sets(flagged: DataFrame) -> DataFrame:
@@ -43,12 +45,12 @@ def seed_urls(link_sets: DataFrame) -> DataFrame:
 
 def extract_page_links(pages: DataFrame) -> DataFrame:
     """Every ``<a>``/``<area>`` href of each page in document order:
-    ``(page_id, pos, href)`` with ``pos`` 0-based among the page's links."""
+    ``(page_id, page_url, pos, href)``, ``pos`` 0-based among the page's links."""
     # Tags without an href are dropped inside the array, so positions count
     # links only and no shuffle is needed to number them.
     tags = F.filter(link_tags("html"), lambda t: has_href(t))
-    return (pages.select("page_id", F.posexplode(tags).alias("pos", "tag"))
-                 .select("page_id", F.col("pos").cast("int"), href_value("tag").alias("href")))
+    return (pages.select("page_id", F.col("url").alias("page_url"), F.posexplode(tags).alias("pos", "tag"))
+                 .select("page_id", "page_url", F.col("pos").cast("int"), href_value("tag").alias("href")))
 
 
 def is_crawlable(href) -> "F.Column":
@@ -66,55 +68,57 @@ def crawlable_links(page_links: DataFrame) -> DataFrame:
     return page_links.filter(is_crawlable("href"))
 
 
-def resolved_links(pages: DataFrame, page_links: DataFrame) -> DataFrame:
+def resolved_links(page_links: DataFrame) -> DataFrame:
     """Each link resolved against its page URL, then cleaned."""
-    base = pages.select("page_id", F.col("url").alias("_base"))
-    return (page_links.join(base, "page_id")
-                      .withColumn("url", clean_url(resolve_url("_base", "href")))
-                      .drop("_base"))
+    return page_links.withColumn("url", clean_url(resolve_url("page_url", "href")))
 
 
-def crawl_edges(pages: DataFrame, page_links: DataFrame) -> DataFrame:
+def crawl_edges(page_links: DataFrame, resolve_relative: bool = False) -> DataFrame:
     """Distinct ``(key, dst)`` edges: a page's fragment-less URL to each
     cleaned crawlable link.  Pages whose URLs differ only by fragment pool
-    their links under one key."""
-    keys = pages.select("page_id", without_fragment("url").alias("key"))
-    links = crawlable_links(page_links).select(
-        "page_id", clean_url("href", strip_spaces=False).alias("dst"))
-    return links.join(keys, "page_id").select("key", "dst").distinct()
+    their links under one key.  With ``resolve_relative``, links are first
+    resolved against their page, so relative ones are followed too."""
+    if resolve_relative:
+        links = resolved_links(page_links).filter(is_crawlable("url")).withColumnRenamed("url", "dst")
+    else:
+        links = crawlable_links(page_links).withColumn("dst", clean_url("href", strip_spaces=False))
+    return links.select(without_fragment("page_url").alias("key"), "dst").distinct()
 
 
 def crawl(spark, seeds: DataFrame, pages: DataFrame, page_links: DataFrame,
-          max_depth: int = 5, max_pages: int | None = 1000) -> DataFrame:
+          max_depth: int | None = 5, max_pages: int | None = 1000) -> DataFrame:
     """Reached URLs of :func:`expand`: ``(url, depth)``."""
-    return expand(spark, seeds, pages, page_links, max_depth, max_pages)[0]
+    edges = crawl_edges(page_links).persist(StorageLevel.MEMORY_AND_DISK)
+    reached, _ = expand(spark, seeds, pages, edges, max_depth, max_pages)
+    edges.unpersist()
+    return reached
 
 
-def expand(spark, seeds: DataFrame, pages: DataFrame, page_links: DataFrame,
-           max_depth: int = 5, max_pages: int | None = 1000):
+def expand(spark, seeds: DataFrame, pages: DataFrame, edges: DataFrame, max_depth: int | None = 5,
+           max_pages: int | None = 1000, include_seeds: bool = False):
     """Breadth-first expansion of seed URLs through stored pages.
 
     Seeds have depth 0.  Pages (fragment-less URLs with a stored page) are
     expanded at depths 0..``max_depth``, each once, at most ``max_pages`` in
-    total, spending the budget in (depth, URL) order.  Every URL reached as
-    a link is returned once, fragment kept, with its least depth (1 to
-    ``max_depth + 1``).  Seeds appear only when some page links to them.
+    total, spending the budget in (depth, URL) order; None lifts a limit.
+    Every URL reached as a link is returned once, fragment kept, with its least
+    depth (1 to ``max_depth + 1``).  Seeds appear at depth 0 with
+    ``include_seeds``, otherwise only when some page links to them.
 
     Returns ``(reached, expanded)``: reached ``(url, depth)`` and expanded
     page keys ``(key, depth)``.
     """
-    edges = crawl_edges(pages, page_links).persist(StorageLevel.MEMORY_AND_DISK)
     page_keys = (pages.select(without_fragment("url").alias("key")).distinct()
                       .persist(StorageLevel.MEMORY_AND_DISK))
-    reached = spark.createDataFrame([], "url STRING, depth INT")
     frontier = seeds.select("url").distinct()
+    reached = spark.createDataFrame([], "url STRING, depth INT")
+    if include_seeds:
+        reached = frontier.withColumn("depth", F.lit(0)).checkpoint()
     expanded = spark.createDataFrame([], "key STRING, depth INT")
-    spent = 0
+    spent = depth = 0
     # Each level's candidates and new links are checkpointed; the running
     # unions are unions of checkpointed levels, so their lineage stays flat.
-    for depth in range(0, max_depth + 1):
-        if max_pages is not None and max_pages - spent <= 0:
-            break
+    while max_depth is None or depth <= max_depth:
         candidates = (frontier.select(without_fragment("url").alias("key")).distinct()
                               .join(page_keys, "key", "left_semi")
                               .join(expanded.select("key"), "key", "left_anti")
@@ -122,24 +126,23 @@ def expand(spark, seeds: DataFrame, pages: DataFrame, page_links: DataFrame,
         n = candidates.count()
         if max_pages is not None and n > max_pages - spent:
             # The budget binds: keep the first pages in URL order only.
-            candidates = candidates.orderBy("key").limit(max_pages - spent).checkpoint()
+            log.warning("page budget of %d leaves out %d pages at depth %d", max_pages, n - max_pages + spent, depth)
             n = max_pages - spent
+            candidates = candidates.orderBy("key").limit(n).checkpoint()
         if n == 0:
             break
         spent += n
         expanded = expanded.unionByName(candidates.withColumn("depth", F.lit(depth)))
-        # With a page budget the candidate set is bounded by it, so it can be
-        # broadcast to the edge scan; without one the join is left to the planner.
-        bounded = max_pages is not None and max_pages <= BROADCAST_PAGES
-        probe = F.broadcast(candidates) if bounded else candidates
-        new_links = (edges.join(probe, "key", "left_semi").select(F.col("dst").alias("url"))
+        new_links = (edges.join(candidates, "key", "left_semi").select(F.col("dst").alias("url"))
                           .distinct()
                           .join(reached.select("url"), "url", "left_anti"))
-        level = new_links.withColumn("depth", F.lit(depth + 1)).checkpoint()
+        depth += 1
+        level = new_links.withColumn("depth", F.lit(depth)).checkpoint()
         reached = reached.unionByName(level)
         frontier = level.select("url")
+        if depth % 10 == 0:  # keeps the unions short in a deep crawl
+            reached, expanded = reached.checkpoint(), expanded.checkpoint()
     page_keys.unpersist()
-    edges.unpersist()
     return reached, expanded
 
 
@@ -147,14 +150,28 @@ def crawl_log(spark, seeds: DataFrame, pages: DataFrame, page_links: DataFrame,
               max_depth: int = 5, max_pages: int | None = 1000) -> DataFrame:
     """The raw crawl log: every crawlable link of every expanded page, with
     repeats, in request order ``(depth, page key, page_id, pos)``."""
-    _, expanded = expand(spark, seeds, pages, page_links, max_depth, max_pages)
-    keys = pages.select("page_id", without_fragment("url").alias("key"))
-    expanded_pages = keys.join(expanded, "key")
-    logged = (crawlable_links(page_links)
-              .join(expanded_pages, "page_id")
-              .select("depth", F.col("key").alias("page_url"), "page_id", "pos",
-                      clean_url("href", strip_spaces=False).alias("url")))
-    return logged
+    edges = crawl_edges(page_links).persist(StorageLevel.MEMORY_AND_DISK)
+    _, expanded = expand(spark, seeds, pages, edges, max_depth, max_pages)
+    edges.unpersist()
+    return (crawlable_links(page_links).withColumn("key", without_fragment("page_url"))
+            .join(expanded, "key")
+            .select("depth", F.col("key").alias("page_url"), "page_id", "pos",
+                    clean_url("href", strip_spaces=False).alias("url")))
+
+
+def host_links(page_links: DataFrame) -> DataFrame:
+    """Per ordered pair of web hosts, the distinct (page, URL) links from one to
+    the other, the pages among them, and the links that lead back."""
+    links = (resolved_links(page_links)
+             .select(web_host("page_url").alias("from_host"), web_host("url").alias("to_host"),
+                     without_fragment("page_url").alias("page"), without_fragment("url").alias("url"))
+             .filter((F.col("from_host") != "") & (F.col("to_host") != "") & (F.col("from_host") != F.col("to_host")))
+             .distinct())
+    # First per page, so that a much linked pair of hosts is counted in parts.
+    pairs = (links.groupBy("from_host", "to_host", "page").agg(F.count(F.lit(1)).alias("links"))
+                  .groupBy("from_host", "to_host").agg(F.sum("links").alias("links"), F.count(F.lit(1)).alias("pages")))
+    both_ways = Window.partitionBy(F.least("from_host", "to_host"), F.greatest("from_host", "to_host"))
+    return pairs.withColumn("links_back", F.sum("links").over(both_ways) - F.col("links"))
 
 
 def match_blocklist(page_links: DataFrame, blocklist: DataFrame) -> DataFrame:

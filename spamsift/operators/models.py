@@ -19,6 +19,7 @@ import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -235,6 +236,29 @@ def evaluate(predictions: DataFrame, label: str = "label",
     return n, ok, (ok / n if n else None)
 
 
+def compare_thresholds(scored: DataFrame, thresholds) -> list[tuple]:
+    """``(threshold, rows, accuracy, precision, recall, auc)`` of the
+    probabilities ``score`` against ``label``; undefined values are None.
+
+    The area under the curve is the chance that a random row of class 1 scores
+    above one of class 0, ties counting half.
+    """
+    r = scored.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("positive"), *[
+        F.count(F.when((F.col("score") > t) & (F.col("label") == label), 1)).alias(f"above_{i}_{label}")
+        for i, t in enumerate(thresholds) for label in (0, 1)]).first()
+    n, positive = r["n"], r["positive"] or 0
+    auc = None
+    if 0 < positive < n:
+        auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(scored)
+    out = []
+    for i, t in enumerate(thresholds):
+        false, true = r[f"above_{i}_0"], r[f"above_{i}_1"]
+        right = true + (n - positive - false)
+        out.append((float(t), n, right / n if n else None, true / (true + false) if true + false else None,
+                    true / positive if positive else None, auc))
+    return out
+
+
 def univariate_logit(df: DataFrame, label: str, predictor: str) -> dict:
     """Logit with intercept of ``label`` on one predictor.
 

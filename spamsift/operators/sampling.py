@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from spamsift.functions.hashing import uniform
 
-# Above this many drawn ids the draw table is joined by shuffle instead of
-# being broadcast to every task.
-BROADCAST_DRAWS = 5_000_000
-
 
 def sample_by_id(spark: SparkSession, df: DataFrame, draws: int = 100_000,
                  limit: int | None = 100_000, seed: int = 42, id_col: str = "id") -> DataFrame:
@@ -30,8 +26,6 @@ def sample_by_id(spark: SparkSession, df: DataFrame, draws: int = 100_000,
              .select((F.lit(1) + F.floor(uniform(seed, "id", 15) * F.lit(float(max_id))))
                      .cast("bigint").alias(id_col))
              .distinct())
-    if draws <= BROADCAST_DRAWS:
-        drawn = F.broadcast(drawn)
     picked = df.join(drawn, id_col, "left_semi")
     if limit is not None:
         picked = picked.orderBy(id_col).limit(limit)

@@ -10,14 +10,16 @@ and returns the distinct seed URLs.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spamsift.functions.times import day_path, utc_date
 from spamsift.operators import attributes as attrs
 from spamsift.operators import models
 from spamsift.operators.links import distinct_link_sets, seed_urls
+from spamsift.schemas import LINK_SET_DDL
 from spamsift.session import scratch_path
-from spamsift.sources.documents import read_seed_links, write_seed_links
+from spamsift.sources.documents import read_document, read_seed_links, write_document, write_seed_links
 from spamsift.sources.tables import read_table
 
 # Processing time stamped on attribute rows when the caller gives none:
@@ -148,7 +150,7 @@ def distinct_link_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspicious_links(spark: SparkSession, data_dir: str, out: str | None = None,
                      compat: bool = False) -> DataFrame:
     """Distinct seed URLs of flagged posts; the link sets are published as
-    JSON array records under ``out`` for the crawl, and the seeds are read
+    JSON records under ``out`` for the crawl, and the seeds are read
     back from that publication."""
     out = out or scratch_path(spark, "seed-links")
     write_seed_links(flagged_link_sets(spark, data_dir, compat=compat), out)
@@ -163,8 +165,9 @@ def suspicious_links_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_links_roundtrip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the flagged link sets as one JSON array document and read them back."""
     out = out or scratch_path(spark, "seed-links")
-    write_seed_links(flagged_link_sets(spark, data_dir), out, shards=1)
-    return read_seed_links(spark, out)
+    write_seed_links(flagged_link_sets(spark, data_dir), f"{out}/records")
+    write_document(read_seed_links(spark, f"{out}/records"), f"{out}/document")
+    return read_document(spark, f"{out}/document", LINK_SET_DDL)
 
 
 def text_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +255,7 @@ def export_scored(spark: SparkSession, data_dir: str, url: str, table: str,
 
 
 def read_scored(spark: SparkSession, url: str, table: str, properties: dict | None = None,
-                partitions: int = 8) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Read scored history rows back from a database table in id ranges."""
     from spamsift.schemas import SCORED_COLUMNS
     from spamsift.sources.jdbc import read_jdbc
@@ -285,3 +288,71 @@ def cohort_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (scored.groupBy("day", F.col("flagged").alias("cohort"))
                   .agg(F.count(F.lit(1)).alias("rows"),
                        F.countDistinct("user_id").alias("accounts")))
+
+
+def spam_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with a flagged post in the scored history or among the landed
+    posts: distinct posts, flagged posts, first and last day flagged."""
+    history = read_table(spark, data_dir, "scored_posts").withColumn("day", utc_date("row_created"))
+    columns = ["user_id", "tweet_id", "is_polluter", "day"]
+    rows = history.select(columns).unionByName(scored_attributes(spark, data_dir).select(columns))
+    flagged_day = F.when(models.flag(F.col("is_polluter")) == 1, F.col("day"))
+    posts = (rows.filter(F.col("is_polluter").isNotNull() & F.col("user_id").isNotNull())
+                 .groupBy("user_id", "tweet_id")
+                 .agg(F.min(flagged_day).alias("first"), F.max(flagged_day).alias("last")))
+    return (posts.groupBy("user_id")
+                 .agg(F.count("tweet_id").alias("posts"),
+                      F.count(F.when(F.col("first").isNotNull(), F.col("tweet_id"))).alias("flagged_posts"),
+                      F.min("first").alias("first_flagged"), F.max("last").alias("last_flagged"))
+                 .filter(F.col("first_flagged").isNotNull()))
+
+
+def correct_history(spark: SparkSession, data_dir: str, out: str | None = None,
+                    run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The scored history corrected, written as a table of its own.
+
+    Of each post the row with the least id stays.  The follow counts, which were
+    stored swapped, are put right, the counts taken from the text and the links
+    are taken anew, and the batch model scores every post again; the stored
+    score stays as ``old_score``.
+    """
+    from spamsift.functions.text import prefixed_token_count, token_count
+
+    out = out or scratch_path(spark, "corrected-history")
+    stored = read_table(spark, data_dir, "scored_posts")
+    first = Window.partitionBy("tweet_id").orderBy("id")
+    counts = {"num_words": token_count("tweet"), "num_hashtags": prefixed_token_count("tweet", "#"),
+              "num_mentions": prefixed_token_count("tweet", "@"),
+              "num_urls": F.when(F.col("tweeted_urls").isNull(), 0).otherwise(F.size("tweeted_urls"))}
+    fixed = (stored.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") == 1).drop("_n")
+                   .withColumns({"num_following": F.col("num_followers"), "num_followers": F.col("num_following")})
+                   .withColumns({name: count.cast(stored.schema[name].dataType) for name, count in counts.items()})
+                   .withColumn("old_score", F.col("is_polluter")))
+    run = F.lit(run_ts).cast("timestamp")
+    scored = models.score_rows(fixed, batch_model(spark, data_dir)).withColumns(
+        {"rescored_at": run, "run_day": day_path(run)})
+    scored.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def compare_models(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 5) -> DataFrame:
+    """Accuracy, precision, recall and area under the ROC curve of the batch
+    and the stream model, at both thresholds in use.
+
+    All rows of an account fall into one fold, and each fold is scored by a
+    model fitted on the others.
+    """
+    posts = read_table(spark, data_dir, "honeypot_tweets")
+    fold = F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), "user_id")), 1, 8), 16, 10).cast("bigint") % folds
+    results = []
+    for name, rows, features in (("batch", models.batch_training_rows(posts), models.BATCH_FEATURES),
+                                 ("stream", models.stream_training_rows(posts), models.STREAM_FEATURES)):
+        rows = rows.select(*features, "label", fold.alias("fold")).persist()
+        score = F.lit(None).cast("double")
+        for k in range(folds):
+            model = models.fit_logit(rows.filter(F.col("fold") != k), features, summary=False)
+            score = F.when(F.col("fold") == k, model.probability()).otherwise(score)
+        results += [(name, *r) for r in models.compare_thresholds(rows.withColumn("score", score), (0.5, 0.85))]
+        rows.unpersist()
+    return spark.createDataFrame(results, "model STRING, threshold DOUBLE, rows BIGINT, accuracy DOUBLE, "
+                                          "precision DOUBLE, recall DOUBLE, auc DOUBLE")

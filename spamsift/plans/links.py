@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spamsift.operators import blocklist as bl
 from spamsift.operators import links
@@ -19,7 +20,7 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anchor and area href of each stored page, in document order."""
-    return links.extract_page_links(_pages(spark, data_dir))
+    return links.extract_page_links(_pages(spark, data_dir)).select("page_id", "pos", "href")
 
 
 def crawlable_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +30,7 @@ def crawlable_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_relative_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page link resolved against its page URL and cleaned."""
-    pages = _pages(spark, data_dir)
-    return links.resolved_links(pages, links.extract_page_links(pages)).select(
+    return links.resolved_links(links.extract_page_links(_pages(spark, data_dir))).select(
         "page_id", "pos", "href", "url")
 
 
@@ -57,21 +57,21 @@ def crawl_log_compat(spark: SparkSession, data_dir: str, max_depth: int = 5,
     return logged.orderBy("depth", "page_url", "page_id", "pos")
 
 
-def _merged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    old = read_table(spark, data_dir, "blocklist")
-    return old, bl.merge_blocklist(old, read_table(spark, data_dir, "url_log"))
+def _publish(spark: SparkSession, old: DataFrame, new: DataFrame, out: str) -> DataFrame:
+    """Keep ``new`` as the master table, publish it and report the counts."""
+    new.write.mode("overwrite").parquet(f"{out}/master")
+    master = spark.read.parquet(f"{out}/master")
+    bl.merge_report(old, master)
+    write_blocklist_document(master, f"{out}/published")
+    return master
 
 
 def merge_blocklist(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the URL log into the blocklist, keep the result as the master
     Parquet table, publish it as a JSON document and report the counts."""
-    out = out or scratch_path(spark, "blocklist")
-    old, merged = _merged(spark, data_dir)
-    merged.write.mode("overwrite").parquet(f"{out}/master")
-    master = spark.read.parquet(f"{out}/master")
-    bl.merge_report(old, master)
-    write_blocklist_document(master, f"{out}/published")
-    return master
+    old = read_table(spark, data_dir, "blocklist")
+    merged = bl.merge_blocklist(old, read_table(spark, data_dir, "url_log"))
+    return _publish(spark, old, merged, out or scratch_path(spark, "blocklist"))
 
 
 def merge_blocklist_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +98,44 @@ def blocklist_document_roundtrip(spark: SparkSession, data_dir: str,
                                  out: str | None = None) -> DataFrame:
     """Publish the merged blocklist as one JSON document and read it back."""
     out = out or scratch_path(spark, "blocklist-doc")
-    _, merged = _merged(spark, data_dir)
-    write_blocklist_document(merged, out, shards=1)
-    return read_blocklist_document(spark, out)
+    merge_blocklist(spark, data_dir, out)
+    return read_blocklist_document(spark, f"{out}/published")
+
+
+def publish_browser_blocklist(spark: SparkSession, data_dir: str, out: str | None = None,
+                              hand_links=("//hand.example.com/", "https://hand.example.com/offers")) -> DataFrame:
+    """The blocklist that a browser matches pages against: stored, crawled and
+    hand-listed links, each with the short links that entries and posts give it."""
+    out = out or scratch_path(spark, "browser-blocklist")
+    old = read_table(spark, data_dir, "blocklist")
+    by_hand = spark.createDataFrame([(link, None) for link in hand_links], "link STRING, tco STRING")
+    urls = read_table(spark, data_dir, "tweets").select(F.explode("entities.urls").alias("u"))
+    listed = bl.with_short_links(
+        bl.merge_blocklist(old, read_table(spark, data_dir, "url_log")).unionByName(by_hand),
+        urls.select(F.col("u.expanded_url").alias("link"), F.col("u.url").alias("tco")))
+    return _publish(spark, old, listed, out)
+
+
+def recrawl_blocklist(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every URL that the blocklist's links lead to through stored pages,
+    relative links included: its least distance and the pages that link to it.
+    URLs that are not on the list are appended to the URL log."""
+    out = out or scratch_path(spark, "recrawl")
+    pages = _pages(spark, data_dir)
+    seeds = bl.reseed_lines(read_table(spark, data_dir, "blocklist")).withColumnRenamed("link", "url")
+    edges = links.crawl_edges(links.extract_page_links(pages), resolve_relative=True).persist()
+    reached, expanded = links.expand(spark, seeds, pages, edges, max_depth=None, max_pages=None, include_seeds=True)
+    linking = (edges.join(expanded, "key", "left_semi").groupBy(F.col("dst").alias("url"))
+                    .agg(F.count(F.lit(1)).alias("linking_pages")))
+    (reached.join(linking, "url", "left").fillna(0, ["linking_pages"])
+            .write.mode("overwrite").parquet(f"{out}/reached"))
+    edges.unpersist()
+    found = spark.read.parquet(f"{out}/reached")
+    write_url_log(found.filter(F.col("depth") > 0).select("url"), f"{out}/url_log", mode="append")
+    return found
+
+
+def crawl_host_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links from pages of one host to URLs of another, per pair of hosts, with
+    the links that lead back, to spot link farms."""
+    return links.host_links(links.extract_page_links(_pages(spark, data_dir)))

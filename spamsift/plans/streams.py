@@ -2,8 +2,8 @@
 
 The stored ``stream_lines`` table stands in for the live feed: it is read
 with the file-stream source, so the same code serves a live source.  Each
-job writes through a checkpointed sink under a fresh folder and returns
-what the sink committed.
+job writes through a checkpointed sink and returns what the sink committed.
+Given an ``out`` folder, a job resumes there; otherwise it takes a fresh one.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from spamsift.sources import posts as post_io
 from spamsift.sources.tables import read_table, stream_table
 from spamsift.streaming import classify as stream_classify
 from spamsift.streaming import collect, landing
+from spamsift.streaming.sink import start_table
 
 
 def _lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +39,9 @@ def land(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
     return f"{base}/lines"
 
 
-def land_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_raw_posts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Landed agent lines ``(line_id, day, value)``, values byte for byte."""
-    root = land(spark, data_dir)
-    return landing.with_line_ids(landing.read_landed(spark, root),
-                                 read_table(spark, data_dir, "stream_lines"))
+    return landing.read_landed(spark, land(spark, data_dir, out))
 
 
 def read_landed_posts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -53,21 +52,15 @@ def read_landed_posts(spark: SparkSession, data_dir: str, table: str | None = No
     table = table or "landed_lines_" + uuid.uuid4().hex[:12]
     # The table's own folder stays empty: day folders are attached by location.
     post_io.declare_landed_table(spark, table, root + "_table")
-    days = [r["day_folder"] for r in spark.read.schema("value STRING, day_folder STRING")
-            .text(root).select("day_folder").distinct().collect()]
-    for day in days:
-        location = f"{root}/day_folder={day}"
-        post_io.attach_day(spark, table, day.replace("-", "/"), location)
-        post_io.attach_day(spark, table, day.replace("-", "/"), location)
-    stored = spark.table(table).select("value", "day")
+    for day in landing.read_landed(spark, root).select("day").distinct().collect():
+        post_io.attach_day(spark, table, day["day"], f"{root}/day_folder={day['day'].replace('/', '-')}")
+    parsed = post_io.parse_wire_posts(spark.table(table))
     # The table's lines, corrupt ones kept whole in their own column, are
     # queryable as ``<table>_parsed``.
-    table_rows = post_io.parse_wire_posts(stored)
-    table_rows.select("day", "value", "corrupt", "is_post", "post",
-                      F.when(F.col("corrupt"), F.col("value")).alias(post_io.CORRUPT_COLUMN)
-                      ).createOrReplaceTempView(f"{table}_parsed")
-    with_ids = landing.with_line_ids(stored, read_table(spark, data_dir, "stream_lines"))
-    return post_io.parse_wire_posts(with_ids).select(
+    parsed.select("line_id", "day", "value", "corrupt", "is_post", "post",
+                  F.when(F.col("corrupt"), F.col("value")).alias(post_io.CORRUPT_COLUMN)
+                  ).createOrReplaceTempView(f"{table}_parsed")
+    return parsed.select(
         "line_id", "day", F.col("post.id_str").alias("id_str"),
         F.col("post.created_at").alias("created_at"),
         F.col("post.user.id_str").alias("user_id"),
@@ -129,8 +122,8 @@ def stream_model_accuracy(spark: SparkSession, data_dir: str, seed: int = 42,
 
 
 def _classify(spark: SparkSession, data_dir: str, model: models.LogitModel,
-              swapped: bool) -> DataFrame:
-    base = scratch_path(spark, "classified")
+              swapped: bool, out: str | None = None) -> DataFrame:
+    base = out or scratch_path(spark, "classified")
     query = stream_classify.start_classifier(_lines_stream(spark, data_dir), model,
                                              f"{base}/sink", f"{base}/_checkpoint",
                                              swapped=swapped)
@@ -138,11 +131,11 @@ def _classify(spark: SparkSession, data_dir: str, model: models.LogitModel,
     return stream_classify.read_classified(spark, f"{base}/sink")
 
 
-def classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Classify client posts with the saved converged six-feature model."""
     model = _save_and_load(spark, models.train_stream_model_converged(_honeypot(spark, data_dir)),
                            "stream-model")
-    return _classify(spark, data_dir, model, swapped=False)
+    return _classify(spark, data_dir, model, swapped=False, out=out)
 
 
 def classify_stream_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,30 +157,41 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.when(F.col("is_polluter") == 1.0, "spam").otherwise("ham").alias("kind"))
 
 
-def collect_stream_batches(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
+def collect_stream_batches(spark: SparkSession, data_dir: str, seconds: int = 300,
+                           out: str | None = None) -> DataFrame:
     """Collect client lines into one folder per five-minute batch; report the batches."""
-    base = scratch_path(spark, "collected")
-    query = collect.start_collecting(_lines_stream(spark, data_dir), f"{base}/batches",
-                                     f"{base}/_checkpoint", seconds)
-    query.awaitTermination()
-    return collect.read_collected(spark, f"{base}/batches")
+    base = out or scratch_path(spark, "collected")
+    return collect.collect_batches(spark, _lines_stream(spark, data_dir), f"{base}/batches", f"{base}/_state",
+                                   seconds=seconds).select("batch_start", "day", "lines")
 
 
 def collect_until_target(spark: SparkSession, data_dir: str, target: int = 100_000,
-                         seconds: int = 300) -> DataFrame:
+                         seconds: int = 300, out: str | None = None) -> DataFrame:
     """Collect client batches until the running total first exceeds ``target``."""
-    base = scratch_path(spark, "collected")
-    return collect.collect_until(spark, _lines_stream(spark, data_dir), f"{base}/batches",
-                                 f"{base}/_ledger", f"{base}/_checkpoint", target, seconds)
+    base = out or scratch_path(spark, "collected")
+    return collect.collect_batches(spark, _lines_stream(spark, data_dir), f"{base}/batches", f"{base}/_state",
+                                   target, seconds).select("batch_start", "lines", "running_total")
+
+
+def stream_spam_links(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The links that spam posts on the stream carry, with how many posts and
+    accounts spread them and when.  ``out`` keeps the table and the stream's
+    position: a later start with it reads only new lines."""
+    base = out or scratch_path(spark, "spam-links")
+    model = _save_and_load(spark, models.train_stream_model_converged(_honeypot(spark, data_dir)),
+                           "stream-model")
+    start_table(_lines_stream(spark, data_dir), lambda lines: stream_classify.spam_link_rows(lines, model),
+                f"{base}/links", f"{base}/_checkpoint").awaitTermination()
+    return stream_classify.read_spam_links(spark, f"{base}/links")
 
 
 def stream_class_counts(spark: SparkSession, data_dir: str, window: str = "5 minutes",
-                        lateness: str = "1 hour") -> DataFrame:
+                        lateness: str = "1 hour", out: str | None = None) -> DataFrame:
     """Spam and ham counts of classified client posts per arrival window,
     kept live by a watermarked streaming aggregation."""
     model = _save_and_load(spark, models.train_stream_model_converged(_honeypot(spark, data_dir)),
                            "stream-model")
-    base = scratch_path(spark, "class-counts")
+    base = out or scratch_path(spark, "class-counts")
     query = stream_classify.start_class_counts(_lines_stream(spark, data_dir), model, f"{base}/sink",
                                                f"{base}/_checkpoint", window, lateness)
     query.awaitTermination()

@@ -1,79 +1,64 @@
-"""JSON array documents, the blocklist document and the URL log.
-
-A JSON array document is written shard by shard: every partition of the
-frame becomes one file holding a complete JSON array, streamed line by line
-(``[`` + first record, ``,`` + each next record, ``]``).  No shard passes
-through the driver or is assembled as one string, and readers see each file
-as one document whose elements become rows.  ``shards=1`` gives the single
-document a consumer may expect, at the cost of one writing task.
+"""Seed-link records, the blocklist document and the URL log.
+
+A JSON document is written in parallel: the part files, joined in name order,
+form the document, and each of its elements is a line of its own, so readers can
+also take the parts line by line.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.functions.urls import clean_url, strip_trailing_newlines
 from spamsift.schemas import BLOCKLIST_DDL, LINK_SET_DDL, schema
 
+BLOCKLIST_OPENING = '{"links": ['
+
 
-def _document_lines(opening: str, closing: str):
-    def frame(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        started = False
-        for batch in batches:
-            records = batch["record"].tolist()
-            if not records:
-                continue
-            lines = []
-            for rec in records:
-                lines.append((", " if started else opening) + rec)
-                started = True
-            yield pd.DataFrame({"value": lines})
-        if started:
-            yield pd.DataFrame({"value": [closing]})
-    return frame
+def write_document(elements: DataFrame, path: str, opening: str = "[", closing: str = "]") -> None:
+    """Write the rows as the elements of one JSON array between ``opening`` and
+    ``closing``.  They are a set: one that is repeated is written once."""
+    records = elements.select(F.to_json(F.struct(*elements.columns)).alias("value")).distinct()
+    # The least record opens the array, so that all others follow a comma.
+    first = records.agg(F.min("value")).first()[0]
 
+    def line(text: str) -> DataFrame:
+        return elements.sparkSession.range(0, 1, 1, 1).select(F.lit(text).alias("value"))
 
-def write_json_array(df: DataFrame, path: str, opening: str = "[", closing: str = "]",
-                     shards: int | None = None, mode: str = "overwrite") -> None:
-    """Write ``df`` as JSON array documents, one per partition (or ``shards``)."""
-    records = df.select(F.to_json(F.struct(*df.columns)).alias("record"))
-    if shards is not None:
-        records = records.coalesce(shards) if shards == 1 else records.repartition(shards)
-    lines = records.mapInPandas(_document_lines(opening, closing), "value STRING")
-    lines.write.mode(mode).text(path)
+    rest = records.filter(F.col("value") != F.lit(first)).select(F.concat(F.lit(", "), "value").alias("value"))
+    (line(opening + (first or "")).unionByName(rest).unionByName(line(closing))
+        .write.mode("overwrite").text(path))
 
 
-def read_json_array(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Rows of the JSON array documents under ``path`` (one row per element)."""
-    return spark.read.schema(schema(ddl)).option("multiLine", True).json(path)
+def read_document(spark: SparkSession, path: str, ddl: str, opening: str = "[") -> DataFrame:
+    """The elements of a document that :func:`write_document` wrote, read in parallel."""
+    text = F.col("value")
+    record = (F.when(text.startswith(opening), F.substring(text, len(opening) + 1, 1 << 30))
+               .when(text.startswith(", "), F.substring(text, 3, 1 << 30)))
+    return (spark.read.text(path).select(record.alias("record")).filter(F.col("record") != "")
+                 .select(F.from_json("record", schema(ddl)).alias("element")).select("element.*"))
 
 
-def write_seed_links(link_sets: DataFrame, path: str, shards: int | None = None) -> None:
-    """Publish link sets as JSON array records ``{url: [...], expanded_url: [...]}``."""
-    write_json_array(link_sets.select("url", "expanded_url"), path, shards=shards)
+def write_seed_links(link_sets: DataFrame, path: str) -> None:
+    """Publish link sets as JSON records ``{url: [...], expanded_url: [...]}``, one a line."""
+    link_sets.select("url", "expanded_url").write.mode("overwrite").json(path)
 
 
 def read_seed_links(spark: SparkSession, path: str) -> DataFrame:
     """Seed records ``(url ARRAY<STRING>, expanded_url ARRAY<STRING>)``."""
-    return read_json_array(spark, path, LINK_SET_DDL)
+    return spark.read.schema(schema(LINK_SET_DDL)).json(path)
 
 
-def write_blocklist_document(blocklist: DataFrame, path: str, shards: int | None = None) -> None:
-    """Publish ``{"links": [{"link": ..., "tco": ...}, ...]}`` documents
+def write_blocklist_document(blocklist: DataFrame, path: str) -> None:
+    """Publish one document ``{"links": [{"link": ..., "tco": ...}, ...]}``
     (``tco`` omitted when null)."""
-    write_json_array(blocklist.select("link", "tco"), path,
-                     opening='{"links": [', closing="]}", shards=shards)
+    write_document(blocklist.select("link", "tco"), path, BLOCKLIST_OPENING, "]}")
 
 
 def read_blocklist_document(spark: SparkSession, path: str) -> DataFrame:
-    """Unnest the ``links`` array of blocklist documents into (link, tco)."""
-    doc = spark.read.schema(f"links ARRAY<STRUCT<{BLOCKLIST_DDL.replace(' STRING', ': STRING')}>>") \
-        .option("multiLine", True).json(path)
-    return doc.select(F.inline("links")).select("link", "tco")
+    """The entries ``(link, tco)`` of a published blocklist document."""
+    return read_document(spark, path, BLOCKLIST_DDL, BLOCKLIST_OPENING)
 
 
 def write_url_log(links: DataFrame, path: str, mode: str = "append") -> None:

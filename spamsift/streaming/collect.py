@@ -1,37 +1,37 @@
-"""Collecting client-stream lines into one folder per five-minute batch.
-
-Batches are epoch-aligned intervals of arrival time.  ``start_collecting``
-uses the exactly-once file sink, repartitioned by batch so each batch is
-written by one task as one file per micro-batch.  The number of batch
-folders depends on the time span, not on the data volume, so the per-folder
-cost of the sink is fixed however large the stream grows.  ``start_collecting_until``
-keeps a running total in a small ledger (one row per written batch, keyed by
-micro-batch id, so a replayed micro-batch rewrites its own rows) and stops
-writing after the first batch whose running total exceeds the target.
+"""Collecting client-stream lines into one folder and file per five-minute batch.
+
+Batches are epoch-aligned intervals of arrival time.  A batch may arrive spread
+over several micro-batches, so lines are first staged as they come, and a batch
+is written whole once it has closed: when a later batch has begun or the input
+has ended.  Should lines of a written batch still turn up, its file is replaced
+by the complete one.  The result is thus the same however the stream is cut.
+
+The state folder holds the staged lines, their count per batch, the batches
+written and the stream's checkpoint; starting again with it resumes the job.
+Only counts, one row per five minutes, reach the driver.
 """
 
 from __future__ import annotations
 
 import threading
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from spamsift.functions.times import interval_start, utc_date
+from spamsift.streaming.sink import replace_batch, with_trigger
 
 CLIENT = "client"
 BATCH_SECONDS = 300
 
+STAGED = "line_id BIGINT, value STRING, batch BIGINT, batch_id BIGINT"
+COUNTS = "batch BIGINT, lines BIGINT, batch_id BIGINT"
+
 
 def batch_rows(lines: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Client lines with ``batch_start`` and the folder keys of their batch."""
-    start = interval_start("arrived_at", seconds)
-    return (lines.filter(F.col("channel") == CLIENT)
-                 .select("value", start.alias("batch_start"))
-                 .withColumn("day_folder", F.date_format(utc_date("batch_start"), "yyyy-MM-dd"))
-                 .withColumn("batch", F.unix_seconds("batch_start")))
+    """Client lines with ``batch``, the epoch second at which their batch starts."""
+    start = F.unix_seconds(interval_start("arrived_at", seconds))
+    return lines.filter(F.col("channel") == CLIENT).select("line_id", "value", start.alias("batch"))
 
 
 def _writers(spark: SparkSession) -> int:
@@ -40,118 +40,92 @@ def _writers(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def _trigger(writer, available_now: bool, processing_time: str):
-    return (writer.trigger(availableNow=True) if available_now
-            else writer.trigger(processingTime=processing_time))
-
-
-def start_collecting(lines: DataFrame, root: str, checkpoint: str,
-                     seconds: int = BATCH_SECONDS, available_now: bool = True,
-                     processing_time: str = "300 seconds") -> StreamingQuery:
-    """Start collecting; ``available_now`` drains the input and stops, otherwise
-    a micro-batch runs every ``processing_time``."""
-    rows = (batch_rows(lines, seconds).repartition(_writers(lines.sparkSession), "batch")
-            .select("value", "day_folder", "batch"))
-    writer = (rows.writeStream.format("text").option("checkpointLocation", checkpoint)
-                  .partitionBy("day_folder", "batch"))
-    return _trigger(writer, available_now, processing_time).start(root)
-
+class _Collector:
+    """foreachBatch handler that stages lines and writes the batches that have closed."""
 
-def read_collected(spark: SparkSession, root: str) -> DataFrame:
-    """One row per written batch: ``batch_start``, ``day`` and ``lines``."""
-    files = spark.read.schema("value STRING, day_folder STRING, batch STRING").text(root)
-    return (files.groupBy("batch", "day_folder").agg(F.count(F.lit(1)).alias("lines"))
-                 .select(F.timestamp_seconds(F.col("batch").cast("bigint")).alias("batch_start"),
-                         F.regexp_replace("day_folder", "-", "/").alias("day"),
-                         F.col("lines").cast("bigint")))
-
-
-class _UntilTarget:
-    """foreachBatch handler that writes whole batches until the target."""
-
-    def __init__(self, spark: SparkSession, root: str, ledger: str, target: int, seconds: int):
-        self.spark, self.root, self.ledger = spark, root, ledger
-        self.target, self.seconds = target, seconds
+    def __init__(self, spark: SparkSession, root: str, state: str, target: int | None, seconds: int):
+        self.spark, self.root, self.target, self.seconds = spark, root, target, seconds
+        self.staged, self.counts, self.written = f"{state}/staged", f"{state}/counts", f"{state}/written"
         self.reached = threading.Event()
-
-    def _earlier(self, batch_id: int):
-        """Ledger rows of micro-batches before this one (a replay of this
-        micro-batch rewrites its own rows)."""
-        try:
-            return self.spark.read.parquet(self.ledger).filter(F.col("micro_batch") < batch_id)
-        except AnalysisException:
-            return None
-
-    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        earlier = self._earlier(batch_id)
-        total, seen = 0, set()
-        if earlier is not None:
-            for r in earlier.groupBy("batch").agg(F.sum("lines").alias("lines"),
-                                                  F.max("running_total").alias("t")).collect():
-                seen.add(int(r["batch"]))
-                total = max(total, int(r["t"]))
-        if total > self.target:
+        for path, ddl in ((self.staged, STAGED), (self.counts, COUNTS), (self.written, COUNTS)):
+            # An empty append creates the folder and leaves one that exists as it is.
+            spark.createDataFrame([], ddl).write.mode("append").partitionBy("batch_id").parquet(path)
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        replace_batch(batch_rows(lines, self.seconds), batch_id, self.staged)
+        arrived = self._read(self.staged, STAGED).filter(F.col("batch_id") == batch_id)
+        replace_batch(arrived.groupBy("batch").agg(F.count(F.lit(1)).alias("lines")), batch_id, self.counts)
+        self.write_closed(batch_id)
+
+    def _read(self, path: str, ddl: str) -> DataFrame:
+        return self.spark.read.schema(ddl).parquet(path)
+
+    def written_batches(self) -> DataFrame:
+        """``(batch, lines)`` of each written batch, as last written."""
+        return self._read(self.written, COUNTS).groupBy("batch").agg(F.max("lines").alias("lines"))
+
+    def write_closed(self, batch_id: int, ended: bool = False) -> None:
+        """Write all closed batches, in time order up to the target, that are
+        not yet written or have grown since."""
+        arrived = self._read(self.counts, COUNTS).groupBy("batch").agg(
+            F.sum("lines").alias("lines"), F.min("batch_id").alias("since")).orderBy("batch").collect()
+        done = {r["batch"]: r["lines"] for r in self.written_batches().collect()}
+        due, total, crossed = [], 0, False
+        for r in arrived if ended else arrived[:-1]:
+            total += r["lines"]
+            if done.get(r["batch"]) != r["lines"]:
+                due.append(r)
+            if self.target is not None and total > self.target:
+                crossed = True
+                break
+        if due:
+            self._write(due, batch_id)
+        if crossed:  # told only now, since the stream is stopped on it
             self.reached.set()
-            return
-        rows = batch_rows(batch_df, self.seconds).persist()
+
+    def _write(self, due: list, batch_id: int) -> None:
+        batches = self.spark.createDataFrame([(r["batch"], r["lines"]) for r in due], "batch BIGINT, lines BIGINT")
+        staged = self._read(self.staged, STAGED).filter(F.col("batch_id") >= min(r["since"] for r in due))
+        day = F.date_format(utc_date(F.timestamp_seconds("batch")), "yyyy-MM-dd")
+        (staged.join(batches, "batch", "left_semi").withColumn("day_folder", day)
+               .repartition(_writers(self.spark), "batch")
+               .sortWithinPartitions("day_folder", "batch", "line_id")
+               .select("value", "day_folder", "batch")
+               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("day_folder", "batch").text(self.root))
+        # Appended, since the end of the input shares its id with the last micro-batch.
+        (batches.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1)
+                .write.mode("append").partitionBy("batch_id").parquet(self.written))
+
+
+def collect_batches(spark: SparkSession, lines: DataFrame, root: str, state: str,
+                    target: int | None = None, seconds: int = BATCH_SECONDS, available_now: bool = True,
+                    processing_time: str = "300 seconds") -> DataFrame:
+    """Collect ``lines`` under ``root`` until the input ends or, with a
+    ``target``, until the running total of lines first exceeds it.
+
+    Returns the written batches ``(batch_start, day, lines, running_total)``.
+    Without ``available_now`` the input never ends: the job runs until it is
+    stopped or reaches its target.
+    """
+    collector = _Collector(spark, root, state, target, seconds)
+    collector.write_closed(-1)  # what a stopped run left open, or its target reached
+    if not collector.reached.is_set():
+        writer = lines.writeStream.foreachBatch(collector).option("checkpointLocation", f"{state}/checkpoint")
+        query = with_trigger(writer, available_now, processing_time).start()
         try:
-            # One row per five-minute batch in this micro-batch: a small table.
-            counts = rows.groupBy("batch").agg(F.count(F.lit(1)).alias("lines")).orderBy("batch").collect()
-            kept, crossed = [], False
-            for r in counts:
-                total += int(r["lines"])
-                kept.append((batch_id, int(r["batch"]), int(r["lines"]), total))
-                if total > self.target:
-                    crossed = True
-                    break
-            if not kept:
-                return
-            fresh = [k[1] for k in kept if k[1] not in seen]
-            continued = [k[1] for k in kept if k[1] in seen]
-            out = rows.select("value", "day_folder", "batch")
-            if fresh:
-                # Batches first seen here: a replay of this micro-batch replaces them.
-                (out.filter(F.col("batch").isin(fresh)).repartition(_writers(self.spark), "batch")
-                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("day_folder", "batch").text(self.root))
-            if continued:
-                # Lines of a batch that began in an earlier micro-batch join it
-                # as one more file, keeping the earlier file.
-                (out.filter(F.col("batch").isin(continued)).repartition(_writers(self.spark), "batch")
-                    .write.mode("append").partitionBy("day_folder", "batch").text(self.root))
-            (self.spark.createDataFrame(kept, "micro_batch BIGINT, batch BIGINT, lines BIGINT, "
-                                              "running_total BIGINT")
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("micro_batch").parquet(self.ledger))
-            if crossed:
-                # Signalled only once this micro-batch's output is complete.
-                self.reached.set()
+            while query.isActive and not collector.reached.is_set():
+                query.awaitTermination(1)
         finally:
-            rows.unpersist()
-
-
-def collect_until(spark: SparkSession, lines: DataFrame, root: str, ledger: str, checkpoint: str,
-                  target: int = 100_000, seconds: int = BATCH_SECONDS, available_now: bool = True,
-                  processing_time: str = "300 seconds") -> DataFrame:
-    """Run the collector until the running total first exceeds ``target`` (or
-    the input is exhausted), stop it, and return the ledger of written
-    batches ``(batch_start, lines, running_total)``."""
-    handler = _UntilTarget(spark, root, ledger, target, seconds)
-    writer = lines.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    query = _trigger(writer, available_now, processing_time).start()
-    try:
-        while query.isActive and not handler.reached.is_set():
-            query.awaitTermination(1)
-    finally:
-        if query.isActive:
-            query.stop()
-    if query.exception() is not None:
-        raise query.exception()
-    try:
-        led = spark.read.parquet(ledger)
-    except AnalysisException:
-        return spark.createDataFrame([], "batch_start TIMESTAMP, lines BIGINT, running_total BIGINT")
-    per_batch = led.groupBy("batch").agg(F.sum("lines").alias("lines"),
-                                         F.max("running_total").alias("running_total"))
-    return per_batch.select(F.timestamp_seconds("batch").alias("batch_start"),
-                            F.col("lines").cast("bigint"), F.col("running_total").cast("bigint"))
+            if query.isActive:
+                query.stop()
+        if query.exception() is not None:
+            raise query.exception()
+        if available_now and not collector.reached.is_set():
+            collector.write_closed(-1, ended=True)
+    start = F.timestamp_seconds("batch")
+    # One row per five minutes: small enough to be summed up in one task.
+    total = F.sum("lines").over(Window.orderBy("batch"))
+    return collector.written_batches().select(
+        start.alias("batch_start"), F.date_format(utc_date(start), "yyyy/MM/dd").alias("day"),
+        "lines", total.alias("running_total"))

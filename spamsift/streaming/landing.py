@@ -1,9 +1,10 @@
 """Landing raw agent lines into day folders, exactly as received.
 
-The landing uses Spark's file sink (text format), which commits each
-micro-batch's files atomically in its metadata log, so a restart neither
-loses nor repeats lines.  Lines are partitioned by the UTC day they arrived
-(one folder per day) and files roll at ``max_records_per_file`` lines.
+The landing uses Spark's file sink, which commits each micro-batch's files
+atomically in its metadata log, so a restart neither loses nor repeats lines.
+Every landed JSON line holds one received line as a string, ``value``, beside
+its ``line_id``.  Lines are partitioned by the UTC day they arrived (one folder
+per day) and files roll at ``max_records_per_file`` lines.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ def start_landing(lines: DataFrame, root: str, checkpoint: str,
                   max_records_per_file: int = 10_000, available_now: bool = True,
                   processing_time: str | None = None) -> StreamingQuery:
     """Start landing the agent channel of ``lines`` under ``root``."""
-    out = landing_rows(lines).select("value", "day_folder")
-    writer = (out.writeStream.format("text")
+    writer = (landing_rows(lines).select("line_id", "value", "day_folder")
+              .writeStream.format("json")
               .option("checkpointLocation", checkpoint)
               .option("maxRecordsPerFile", max_records_per_file)
               .partitionBy("day_folder"))
@@ -39,33 +40,6 @@ def start_landing(lines: DataFrame, root: str, checkpoint: str,
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Committed landed lines: ``(value, day)`` with day as yyyy/MM/dd."""
-    landed = spark.read.schema("value STRING, day_folder STRING").text(root)
-    return landed.select("value", F.regexp_replace("day_folder", "-", "/").alias("day"))
-
-
-class LandingMismatch(RuntimeError):
-    """Landed lines differ from the stream's lines (lost or repeated)."""
-
-
-def with_line_ids(landed: DataFrame, lines: DataFrame) -> DataFrame:
-    """The stream's agent lines ``(line_id, day, value)``, after checking
-    that exactly these lines landed.
-
-    Landed files carry no line ids, so the check compares multisets: per
-    (day, value), the number of landed copies must equal the number of
-    stream lines.  Both counts are aggregated partially before the shuffle,
-    so a value delivered very often (a repeated notice) collapses where it
-    is read; the comparison joins one row per distinct line on each side.
-    Because every (day, value) then has as many landed copies as stream
-    lines, the stream's rows are the landed rows, with their line ids.
-    """
-    src = landing_rows(lines).select("line_id", "day", "value")
-    landed_n = landed.groupBy("day", "value").agg(F.count(F.lit(1)).alias("_landed"))
-    source_n = src.groupBy("day", "value").agg(F.count(F.lit(1)).alias("_source"))
-    mismatched = (landed_n.join(source_n, ["day", "value"], "full_outer")
-                          .filter(~F.coalesce(F.col("_landed") == F.col("_source"), F.lit(False)))
-                          .limit(1).count())
-    if mismatched:
-        raise LandingMismatch("landed lines differ from the stream's agent lines")
-    return src
+    """Committed landed lines: ``(line_id, day, value)`` with day as yyyy/MM/dd."""
+    landed = spark.read.schema("line_id BIGINT, value STRING, day_folder STRING").json(root)
+    return landed.select("line_id", F.regexp_replace("day_folder", "-", "/").alias("day"), "value")

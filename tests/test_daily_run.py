@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from spamsift.operators import blocklist as bl
 from spamsift.operators.links import distinct_link_sets, seed_urls
 from spamsift.plans import batch, daily, links
-from spamsift.sources.documents import read_blocklist_document, read_url_log
+from spamsift.sources.documents import read_blocklist_document, read_seed_links, read_url_log
 
 
 def test_daily_run_outputs(spark, data_root, tmp_path):
@@ -16,8 +16,7 @@ def test_daily_run_outputs(spark, data_root, tmp_path):
     master = daily.daily_run(spark, data_dir, out=out)
     attrs = spark.read.parquet(f"{out}/attributes")
     assert attrs.count() == batch.daily_attributes_compat(spark, data_dir).count()
-    seeds = {r.url for r in seed_urls(spark.read.schema("url ARRAY<STRING>, expanded_url ARRAY<STRING>")
-                                      .option("multiLine", True).json(f"{out}/seed_links")).collect()}
+    seeds = {r.url for r in seed_urls(read_seed_links(spark, f"{out}/seed_links")).collect()}
     assert seeds == {r.url for r in batch.suspicious_links(spark, data_dir).collect()}
     crawled = {r.link for r in read_url_log(spark, f"{out}/url_log").collect()}
     assert crawled == {r.url for r in links.crawl_links(spark, data_dir).collect()}

@@ -1,30 +1,22 @@
-"""The size-checked alternatives give the same rows as the fast paths."""
+"""Large term lists and crawls without a page budget."""
 
 import os
 
-from spamsift.operators import keywords, links, sampling
+from spamsift.operators import keywords, links
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_keyword_join_path(spark, data_root, monkeypatch):
+def test_twenty_thousand_more_terms_add_no_match(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     lines = spark.read.parquet(os.path.join(data_dir, "stream_lines.parquet"))
-    terms = spark.read.parquet(os.path.join(data_dir, "tracked_terms.parquet"))
-    inline = _rows(keywords.track_keywords(lines, terms))
-    monkeypatch.setattr(keywords, "INLINE_TERMS", 1)
-    joined = _rows(keywords.track_keywords(lines, terms))
-    assert inline == joined and inline
-
-
-def test_id_draws_without_broadcast(spark, data_root, monkeypatch):
-    scored = spark.read.parquet(os.path.join(data_root, "sf0.001", "scored_posts.parquet"))
-    broadcast = _rows(sampling.sample_by_id(spark, scored, draws=500, limit=None))
-    monkeypatch.setattr(sampling, "BROADCAST_DRAWS", 10)
-    shuffled = _rows(sampling.sample_by_id(spark, scored, draws=500, limit=None))
-    assert broadcast == shuffled and broadcast
+    terms = spark.read.parquet(os.path.join(data_dir, "tracked_terms.parquet")).select("term")
+    # Made-up terms that no post contains.
+    more = terms.union(spark.range(20_000).selectExpr("concat('zzterm', id) AS term"))
+    few, many = (_rows(keywords.track_keywords(lines, t)) for t in (terms, more))
+    assert few == many and few
 
 
 def test_crawl_without_page_budget(spark, data_root):

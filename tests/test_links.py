@@ -1,7 +1,10 @@
 """Link extraction, crawl and blocklist jobs against plain-Python versions."""
 
+import json
 import os
+import re
 from html.parser import HTMLParser
+from urllib.parse import urljoin
 
 import pyarrow.parquet as pq
 import pytest
@@ -175,6 +178,11 @@ def test_blocklist_document_roundtrip_keeps_strings(spark, tmp_path):
     write_blocklist_document(df.repartition(3), str(tmp_path / "doc"))
     back = sorted(map(tuple, read_blocklist_document(spark, str(tmp_path / "doc")).collect()), key=repr)
     assert back == sorted(rows, key=repr)
+    parts = sorted((tmp_path / "doc").glob("part-*"))
+    whole = json.loads("".join(part.read_text(encoding="utf-8") for part in parts))
+    assert len(parts) > 2 and {(e["link"], e.get("tco")) for e in whole["links"]} == set(rows)
+    write_blocklist_document(df.limit(0), str(tmp_path / "none"))
+    assert read_blocklist_document(spark, str(tmp_path / "none")).count() == 0
 
 
 def test_crawl_log_lists_every_link_of_expanded_pages(spark, data_root):
@@ -191,3 +199,47 @@ def test_crawl_log_lists_every_link_of_expanded_pages(spark, data_root):
                     want.append((at[key], key, int(pid), pos, clean(h)))
     got = [tuple(r) for r in link_jobs.crawl_log_compat(spark, data_dir).collect()]
     assert got == sorted(want) and got
+
+
+def test_recrawl_follows_relative_links_to_the_end(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    pages = pq.read_table(os.path.join(data_dir, "web_pages.parquet")).to_pandas()
+    listed = pq.read_table(os.path.join(data_dir, "blocklist.parquet")).to_pandas().link
+    out_links = {}
+    for url, html in zip(pages.url, pages.html):
+        for h in brute_links(html):
+            # Absolute links stay as written, also "HTTP:", which urljoin would lower-case.
+            absolute = re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", h)
+            u = clean(h if absolute else urljoin(url, h) if h else strip_fragment(url), spaces=True)
+            if u.startswith(links.CRAWL_PREFIXES):
+                out_links.setdefault(strip_fragment(url), set()).add(u)
+    depth = {u: 0 for u in (clean(v, spaces=True) for v in listed) if u}
+    level = list(depth)
+    while level:
+        new = {v for u in level for v in out_links.get(strip_fragment(u), ()) if v not in depth}
+        depth.update({v: depth[level[0]] + 1 for v in new})
+        level = list(new)
+    linking = {}
+    for key in {strip_fragment(u) for u in depth}:
+        for v in out_links.get(key, ()):
+            linking[v] = linking.get(v, 0) + 1
+    got = {tuple(r) for r in link_jobs.recrawl_blocklist(spark, data_dir).collect()}
+    assert got == {(u, d, linking.get(u, 0)) for u, d in depth.items()} and max(depth.values()) > 0
+
+
+def test_host_links_count_pages_urls_and_links_back(spark):
+    pages = _pages(spark, [("http://A.com/1", ["http://b.com:80/x", "http://b.com:80/x#f", "/own", "mailto:m"]),
+                           ("http://a.com/2#t", ["https://u@b.com/y", "http://sub.a.com"]),
+                           ("http://b.com/x", ["http://a.com?q"])])
+    assert {tuple(r) for r in links.host_links(links.extract_page_links(pages)).collect()} == {
+        ("a.com", "b.com", 2, 2, 1), ("b.com", "a.com", 1, 1, 2), ("a.com", "sub.a.com", 1, 1, 0)}
+
+
+def test_short_links_are_added_once_and_replace_null(spark):
+    ddl = "link STRING, tco STRING"
+    entries = spark.createDataFrame([("a", None), ("a", "s1"), ("b", None), ("c", None)], ddl)
+    shared = spark.createDataFrame([("a", "s2"), ("a", "s1"), ("b", "s3"), ("z", "s4"), ("c", None)], ddl)
+    once = bl.with_short_links(entries, shared)
+    want = {("a", "s1"), ("a", "s2"), ("b", "s3"), ("c", None)}
+    for result in (once, bl.with_short_links(once, shared)):
+        assert result.count() == 4 and {tuple(r) for r in result.collect()} == want

@@ -41,8 +41,10 @@ def test_seed_link_document_roundtrip(spark, tmp_path):
     documents.write_seed_links(df.repartition(2), str(tmp_path / "seeds"))
     back = documents.read_seed_links(spark, str(tmp_path / "seeds"))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
-    text = spark.read.text(str(tmp_path / "seeds")).collect()
-    assert text[0].value.startswith("[")
+    documents.write_document(df, str(tmp_path / "array"))
+    back = documents.read_document(spark, str(tmp_path / "array"), documents.LINK_SET_DDL)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+    assert spark.read.text(str(tmp_path / "array")).filter("value LIKE '[%'").count() == 1
 
 
 def test_jdbc_roundtrip_with_embedded_database(spark, data_root):
@@ -121,7 +123,7 @@ def test_attaching_a_day_twice_is_harmless(spark, tmp_path):
     day_folder = tmp_path / "2026" / "03" / "05"
     day_folder.mkdir(parents=True)
     # Made-up landed lines for one day.
-    (day_folder / "part-0.txt").write_text('{"id_str": "1"}\n{"id_str": "2"}\n')
+    (day_folder / "part-0.json").write_text('{"line_id": 1, "value": "{}"}\n{"line_id": 2, "value": "x"}\n')
     posts.declare_landed_table(spark, "landed_attach_probe", str(tmp_path / "table"))
     for _ in range(2):
         posts.attach_day(spark, "landed_attach_probe", "2026/03/05", str(day_folder))

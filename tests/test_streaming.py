@@ -2,13 +2,16 @@
 from the checkpoint neither loses nor repeats output."""
 
 import datetime as dt
+import json
 import os
 
-import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from spamsift.operators import models
+from spamsift.operators.keywords import track_keywords
 from spamsift.streaming import classify, collect, landing
+from spamsift.streaming.sink import start_table
 
 
 def split_stream(spark, data_root, tmp_path, parts=3):
@@ -31,12 +34,12 @@ def test_landing_many_batches_and_restart(spark, data_root, tmp_path):
     lines, src = split_stream(spark, data_root, tmp_path)
     root, ckpt = str(tmp_path / "land"), str(tmp_path / "ckpt")
     landing.start_landing(file_stream(spark, src, lines.schema), root, ckpt).awaitTermination()
-    first = landing.with_line_ids(landing.read_landed(spark, root), lines)
+    first = landing.read_landed(spark, root)
     landing.start_landing(file_stream(spark, src, lines.schema), root, ckpt).awaitTermination()
-    again = landing.with_line_ids(landing.read_landed(spark, root), lines)
+    again = landing.read_landed(spark, root)
     want = landing.landing_rows(lines).select("line_id", "day", "value")
     for got in (first, again):
-        assert got.count() == want.count() == landing.read_landed(spark, root).count()
+        assert got.count() == want.count() > 0
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     days = {p.split("=")[1] for p in os.listdir(root) if p.startswith("day_folder=")}
     assert days == {r.day.replace("/", "-") for r in want.select("day").distinct().collect()}
@@ -67,36 +70,59 @@ def _client_lines(spark, sizes):
     return spark.createDataFrame(rows, "line_id BIGINT, arrived_at TIMESTAMP, channel STRING, value STRING")
 
 
-def test_collect_until_target_stops_after_crossing(spark, tmp_path):
-    lines = _client_lines(spark, [5, 0, 5, 5, 5])
-    src = tmp_path / "src"
-    lines.coalesce(1).write.parquet(str(src / "p0"))
-    got = collect.collect_until(spark, file_stream(spark, src, lines.schema), str(tmp_path / "out"),
-                                str(tmp_path / "ledger"), str(tmp_path / "ckpt"), target=10)
-    assert sorted((r.lines, r.running_total) for r in got.collect()) == [(5, 5), (5, 10), (5, 15)]
-    written = spark.read.text(str(tmp_path / "out"))
-    assert written.count() == 15
-    assert len([d for d in os.listdir(tmp_path / "out") if d.startswith("day_folder=")]) == 1
+def _cut(lines, src, sizes):
+    """Write ``lines`` as consecutive files of the given sizes."""
+    start = 0
+    for i, size in enumerate(sizes):
+        (lines.filter((F.col("line_id") >= start) & (F.col("line_id") < start + size)).coalesce(1)
+              .write.parquet(str(src / f"part{i}")))
+        start += size
 
 
-def test_collect_batches_counts_every_client_line(spark, data_root, tmp_path):
-    lines, src = split_stream(spark, data_root, tmp_path)
-    root = str(tmp_path / "out")
-    collect.start_collecting(file_stream(spark, src, lines.schema), root, str(tmp_path / "ckpt")).awaitTermination()
-    got = collect.read_collected(spark, root)
-    assert got.agg(F.sum("lines")).first()[0] == lines.filter(F.col("channel") == "client").count()
-    before = sorted(map(tuple, got.collect()))
-    collect.start_collecting(file_stream(spark, src, lines.schema), root, str(tmp_path / "ckpt")).awaitTermination()
-    assert sorted(map(tuple, collect.read_collected(spark, root).collect())) == before
-    for r in got.collect():
-        assert r.batch_start.minute % 5 == 0 and r.batch_start.second == 0
-        assert r.day == r.batch_start.strftime("%Y/%m/%d")
+def _files_by_batch(root):
+    """Lines of each written file, by batch folder."""
+    found = {}
+    for folder, _, files in os.walk(root):
+        for name in files:
+            if name.startswith("part-"):
+                with open(os.path.join(folder, name), encoding="utf-8") as f:
+                    found.setdefault(os.path.basename(folder), []).append(f.read().splitlines())
+    return found
+
+
+@pytest.mark.parametrize("cuts", [[18], [2, 6, 3, 7], [1] * 18])
+def test_batches_are_written_whole_however_the_stream_is_cut(spark, tmp_path, cuts):
+    lines = _client_lines(spark, [5, 0, 6, 7])
+    _cut(lines, tmp_path / "src", cuts)
+    out, state = str(tmp_path / "out"), str(tmp_path / "state")
+    for _ in range(2):  # the second run finds nothing new
+        got = collect.collect_batches(spark, file_stream(spark, tmp_path / "src", lines.schema), out, state)
+        assert sorted((r.lines, r.running_total) for r in got.collect()) == [(5, 5), (6, 11), (7, 18)]
+        files = _files_by_batch(out)
+        assert all(len(f) == 1 for f in files.values())
+        assert [json.loads(v)["id"] for name in sorted(files) for v in files[name][0]] == list(range(18))
+
+
+@pytest.mark.parametrize("cuts", [[20], [7, 6, 7]])
+def test_collecting_stops_after_the_batch_that_crosses_the_target(spark, tmp_path, cuts):
+    lines = _client_lines(spark, [5, 0, 5, 5, 5])
+    _cut(lines, tmp_path / "src", cuts)
+    out, state = str(tmp_path / "out"), str(tmp_path / "state")
+    for _ in range(2):
+        got = collect.collect_batches(spark, file_stream(spark, tmp_path / "src", lines.schema), out, state, target=10)
+        assert sorted((r.lines, r.running_total) for r in got.collect()) == [(5, 5), (5, 10), (5, 15)]
+        assert spark.read.text(out).count() == 15
 
 
-def test_streaming_landing_matches_table_rows(spark, data_root):
-    lines = pq.read_table(os.path.join(data_root, "sf0.001", "stream_lines.parquet")).to_pandas()
-    agent = lines[lines.channel == "agent"]
-    assert len(agent) > 0
+def test_a_batch_that_grows_after_the_input_ended_is_completed(spark, tmp_path):
+    lines = _client_lines(spark, [4, 6])
+    out, state = str(tmp_path / "out"), str(tmp_path / "state")
+    _cut(lines, tmp_path / "src", [7])
+    collect.collect_batches(spark, file_stream(spark, tmp_path / "src", lines.schema), out, state)
+    lines.filter("line_id >= 7").coalesce(1).write.parquet(str(tmp_path / "src" / "later"))
+    got = collect.collect_batches(spark, file_stream(spark, tmp_path / "src", lines.schema), out, state)
+    assert sorted(r.lines for r in got.collect()) == [4, 6]
+    assert sorted(len(f[0]) for f in _files_by_batch(out).values()) == [4, 6]
 
 
 def test_landing_rolls_files_at_the_line_cap(spark, data_root, tmp_path):
@@ -114,35 +140,39 @@ def test_landing_rolls_files_at_the_line_cap(spark, data_root, tmp_path):
     assert sum(sizes) == lines.filter(F.col("channel") == "agent").count()
 
 
-def test_landing_check_detects_lost_lines(spark, data_root, tmp_path):
-    import pytest
-
-    lines, src = split_stream(spark, data_root, tmp_path, parts=1)
-    root = str(tmp_path / "land")
-    landing.start_landing(file_stream(spark, src, lines.schema), root, str(tmp_path / "ckpt")).awaitTermination()
-    landed = landing.read_landed(spark, root)
-    assert landing.with_line_ids(landed, lines).count() == landed.count()
-    with pytest.raises(landing.LandingMismatch):
-        landing.with_line_ids(landed.limit(landed.count() - 1), lines).count()
-    with pytest.raises(landing.LandingMismatch):
-        landing.with_line_ids(landed.unionByName(landed.limit(1)), lines).count()
-
-
 def test_keyword_tracking_on_a_stream(spark, data_root, tmp_path):
-    from spamsift.operators.keywords import track_keywords
-
     lines, src = split_stream(spark, data_root, tmp_path)
     terms = spark.read.parquet(os.path.join(data_root, "sf0.001", "tracked_terms.parquet"))
-    query = (track_keywords(file_stream(spark, src, lines.schema), terms)
-             .writeStream.format("memory").queryName("tracked_lines")
-             .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
-    query.awaitTermination()
-    got = spark.table("tracked_lines")
+    sink = str(tmp_path / "tracked")
+    start_table(file_stream(spark, src, lines.schema), lambda batch: track_keywords(batch, terms), sink,
+                str(tmp_path / "ckpt")).awaitTermination()
+    got = spark.read.parquet(sink).drop("batch_id")
     want = track_keywords(lines, terms)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
 
 
+def test_spam_links_resume_and_count_a_repeated_post_once(spark, tmp_path):
+    # Made-up posts; a positive weight on the tweet count makes post 1 and 3 spam.
+    def post(i, name, tweets, *urls):
+        return json.dumps({"id": i, "text": "t", "user": {"screenName": name, "description": "", "followersCount": 0,
+                           "friendsCount": 0, "statusesCount": tweets}, "urlEntities": [{"expandedURL": u} for u in urls]})
+
+    at = [dt.datetime(2026, 3, 2, h, tzinfo=dt.timezone.utc) for h in range(4)]
+    values = [post(1, "a", 9, "u", "u", "v"), post(2, "b", -9, "u"), post(1, "a", 9, "u"), post(3, "c", 9, "u", None)]
+    lines = spark.createDataFrame([(i, at[i], "client", v) for i, v in enumerate(values)],
+                                  "line_id BIGINT, arrived_at TIMESTAMP, channel STRING, value STRING")
+    model = models.LogitModel(models.STREAM_FEATURES, [0.0, 0.0, 1.0, 0.0, 0.0, 0.0])
+    sink = str(tmp_path / "links")
+    for i in range(4):  # one start of the job per line
+        lines.filter(F.col("line_id") == i).coalesce(1).write.parquet(str(tmp_path / "src" / f"p{i}"))
+        start_table(file_stream(spark, tmp_path / "src", lines.schema), lambda b: classify.spam_link_rows(b, model),
+                    sink, str(tmp_path / "ckpt")).awaitTermination()
+    got = classify.read_spam_links(spark, sink).withColumns(
+        {c: F.hour(c) for c in ("first_seen", "last_seen")}).collect()
+    assert sorted(map(tuple, got)) == [("u", 2, 2, 0, 3), ("v", 1, 1, 0, 0)]
+
+
 def test_live_class_counts_match_batch_counts(spark, data_root, tmp_path):
     lines, src = split_stream(spark, data_root, tmp_path)
     model = models.LogitModel(models.STREAM_FEATURES, [0.001, -0.001, -0.0005, 0.01, 0.001, 0.02])
