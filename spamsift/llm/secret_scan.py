@@ -2,8 +2,8 @@
 
 Each text starts a worklist.  A layer is scanned for secrets and unwrapped:
 URL and Unicode escapes are replaced, base64 runs decoded, and compressed
-content inflated.  Every result not met before becomes a layer of its own,
-until none is left.  Positions are carried along, so a secret found in any
+content inflated.  Every result not met before at its place becomes a layer of
+its own, until none is left.  Positions are carried along, so a secret found in any
 layer is reported where it lies in the original text.
 """
 
@@ -45,6 +45,11 @@ class Layer(NamedTuple):
     def locate(self, start: int, end: int) -> tuple[int, int]:
         return (start, end) if self.start is None else (int(self.start[start]), int(self.end[end - 1]))
 
+    @property
+    def key(self) -> tuple[str, int, int]:
+        """The text with its place, as equal texts may lie in several."""
+        return (self.text, *self.locate(0, len(self.text)))
+
 
 def find_plain(text: str) -> list[tuple[str, int, int]]:
     """Secrets in the text as it stands: kind, start and end of each."""
@@ -134,15 +139,15 @@ def _decode(layer: Layer) -> Iterator[Layer]:
 
 def find_nested(text: str) -> list[tuple[str, int, int]]:
     """Secrets that show only once the text is decoded, where they lie in it."""
-    found, seen, work = [], {text}, [Layer(text, None, None)]
+    found, seen, work = [], {(text, 0, len(text))}, [Layer(text, None, None)]
     while work:
         layer = work.pop()
         if layer.start is not None:
             found += [(kind, *layer.locate(a, b)) for kind, a, b in find_plain(layer.text)]
         nested = [_replace(layer, _URL) if "%" in layer.text else None, _replace(layer, _UNICODE) if "\\" in layer.text else None, *_decode(layer)]
         for inner in nested:
-            if inner is not None and inner.text not in seen:
-                seen.add(inner.text)
+            if inner is not None and inner.text and inner.key not in seen:
+                seen.add(inner.key)
                 work.append(inner)
     return found
 
