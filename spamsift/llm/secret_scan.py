@@ -123,7 +123,7 @@ def _decode(layer: Layer) -> Iterator[Layer]:
             text = (data if inflated is None else inflated).decode()
         except UnicodeDecodeError:
             continue
-        if not text or not (text.isprintable() or all(c.isprintable() or c in "\t\n\r" for c in text)):
+        if not text:
             continue
         if inflated is None:  # byte i lies in characters 4i/3 to 4(i+1)/3 of the run
             size = np.frombuffer(text.encode("utf-32-le"), np.uint32)
