@@ -29,12 +29,17 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\U[0-9A-Fa-f]{8}|(?:\\x[0-9A-Fa-f]{2})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_B, _BREAK = "[A-Za-z0-9+/_-]", r"[\t\x20]*\r?\n[\t\x20]*"
+#: A base64 run, which may go on over line breaks.
+_BASE64 = re.compile(rf"(?<!{_B})(?:{_B}{{16,}}+|{_B}++(?={_BREAK}{_B}))(?:{_BREAK}{_B}++)*+={{0,2}}")
+#: Every secret, escaped or encoded ones too, is at least so long a run of plain characters.
+_READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{12}")
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 #: An inflated layer is read up to this many bytes, so that a tiny fragment cannot exhaust memory.
 MAX_INFLATED = 16_000_000
 
 _NAMES = ("passw", "secret", "token", "api_key", "apikey")
-_TABLES = [bytes(120 if re.match(p, chr(i)) else 32 for i in range(256)) for p in ("[0-9a-f]$", "[A-Za-z0-9+/_-]$")]
+_HEX_BYTES = bytes(120 if re.match("[0-9a-f]$", chr(i)) else 32 for i in range(256))
 
 
 class Layer(NamedTuple):
@@ -58,7 +63,7 @@ def find_plain(text: str) -> list[tuple[str, int, int]]:
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     if "AKIA" in text:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
-    if b"x" * 32 in text.encode("utf-8", "replace").translate(_TABLES[0]):
+    if b"x" * 32 in text.encode("utf-8", "replace").translate(_HEX_BYTES):
         found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     return found
 
@@ -97,44 +102,55 @@ def _replace(layer: Layer, pattern: re.Pattern) -> Layer | None:
     return Layer("".join(parts) + layer.text[at:], layer.start[start], layer.end[end])
 
 
-def _inflate(data: bytes) -> bytes | None:
-    """Content of gzip or zlib data, or None."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 2 and (data[0] << 8 | data[1]) % 31 == 0):
-        return None
-    try:
-        return zlib.decompressobj(47).decompress(data, MAX_INFLATED)
-    except zlib.error:
-        return None
+def _inflate(data: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and content of all gzip or zlib data in `data`, also of such data inside it."""
+    at = 0
+    while m := _PACKED.search(data, at):
+        at = m.start() + 1
+        stream = zlib.decompressobj(47)
+        try:
+            content = stream.decompress(memoryview(data)[m.start():], MAX_INFLATED)
+        except zlib.error:
+            continue
+        if stream.eof:
+            at = len(data) - len(stream.unused_data)
+        end = at if stream.eof else len(data)
+        yield m.start(), end, content
+        if content != data:
+            yield from ((m.start(), end, inner) for _, _, inner in _inflate(content))
 
 
 def _decode(layer: Layer) -> Iterator[Layer]:
-    """Text inside the layer's base64 runs, inflated if it was compressed."""
-    if b"x" * 16 not in layer.text.encode("utf-8", "replace").translate(_TABLES[1]):
-        return
+    """Text inside the layer's base64 runs, inflated if it was compressed.
+
+    What comes before an encoded text, such as a path or a name, may belong to
+    the same run, so each run is read from all four alignments.  Bytes become
+    characters one by one: secrets are ASCII, whatever stands around them.
+    """
     for m in _BASE64.finditer(layer.text):
-        run = m[0].rstrip("=")
-        if len(run) % 4 == 1:
-            run = run[:-1]
-        data = base64.urlsafe_b64decode(run.replace("+", "-").replace("/", "_") + "=" * (-len(run) % 4))
-        inflated = _inflate(data)
-        while inflated is not None and (more := _inflate(inflated)) is not None and more != inflated:
-            inflated = more
-        try:
-            text = (data if inflated is None else inflated).decode()
-        except UnicodeDecodeError:
+        if m.end() - m.start() < 16:
             continue
-        if not text:
-            continue
-        if inflated is None:  # byte i lies in characters 4i/3 to 4(i+1)/3 of the run
-            size = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-            size = 1 + (size > 0x7F) + (size > 0x7FF) + (size > 0xFFFF)
-            last = np.cumsum(size)
-            start, end = m.start() + (last - size) * 4 // 3, m.start() + -(-last * 4 // 3)
-        else:
-            start, end = np.full(len(text), m.start()), np.full(len(text), m.end())
-        if layer.start is not None:
-            start, end = layer.start[start], layer.end[end - 1]
-        yield Layer(text, start, end)
+        run = np.frombuffer(m[0].rstrip("=").encode(), np.uint8)
+        place = np.flatnonzero(run > 32)
+        run = run[place].tobytes().replace(b"-", b"+").replace(b"_", b"/")
+        place += m.start()
+        for first in range(min(4, len(run))):
+            part = run[first : len(run) - ((len(run) - first) % 4 == 1)]
+            data = base64.b64decode(part + b"=" * (-len(part) % 4))
+            if _READABLE.search(data):  # byte i lies in characters 4i/3 to 4(i+1)/3
+                i = np.arange(len(data))
+                yield _placed(layer, data, place[first + i * 4 // 3], place[first - (-(i + 1) * 4 // 3) - 1] + 1)
+            for start, end, content in _inflate(data):
+                if _READABLE.search(content):
+                    to = m.end() if end == len(data) else place[first - (-end * 4 // 3) - 1] + 1
+                    yield _placed(layer, content, *(np.broadcast_to(x, len(content)) for x in (place[first + start * 4 // 3], to)))
+
+
+def _placed(layer: Layer, data: bytes, start: np.ndarray, end: np.ndarray) -> Layer:
+    """A layer of decoded bytes that lie at these places of `layer`."""
+    if layer.start is not None:
+        start, end = layer.start[start], layer.end[end - 1]
+    return Layer(data.decode("latin-1"), start, end)
 
 
 def find_nested(text: str) -> list[tuple[str, int, int]]:
