@@ -2,11 +2,9 @@
 
 A seed is a hash of the words at some positions of a window; a mask says
 which.  Since masks skip positions, a passage with substituted words still
-shares seeds with its original.  Seeds of both sides are joined, and hits that
-agree on the alignment of document and item are verified together: the words
-that they prove equal are counted, each once.  Items have a seed at every
-word; documents need one only at every other word, as each word of a passage
-still lies in several of them.
+shares seeds with its original.  Seeds of every word of both sides are joined.
+Each alignment of document and item that has a hit is then verified: their
+words are compared one by one, and those that are equal are counted.
 
 Everything is DataFrame functions; no text leaves the JVM.
 """
@@ -18,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spamsift.session import checkpoint_root
+
 #: Word positions that each mask compares, within a window of `SPAN` words.
 MASKS = ((0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
 SPAN = 7
@@ -29,26 +29,38 @@ def _hash_at(words: Column, mask: tuple[int, ...]) -> Callable[[Column], Column]
     return lambda i: F.xxhash64(*(F.get(words, i + k) for k in mask))
 
 
-def _seeds(text: Column, step: int) -> Column:
-    """Seeds of every `step`-th window: those of the first mask by position, then those of the second."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once and not at each use."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _seeds(text: Column) -> Column:
+    """Seeds of every window: those of the first mask by position, then those of the second."""
 
     def of(w: Column) -> Column:
         last = F.size(w) - SPAN
         return F.when(last >= 0, F.concat(*(
-            F.transform(F.sequence(F.lit(0), last, F.lit(step)), _hash_at(w, mask))
+            F.transform(F.sequence(F.lit(0), last), _hash_at(w, mask))
             for mask in MASKS)))
 
-    # The one-element array binds the words, so that they are split once and not once per seed.
-    return F.get(F.transform(F.array(words), of), F.lit(0))
+    return _bound(_words(text), of)
 
 
-def _exploded(rows: DataFrame, key: str, text: str, name: str, step: int) -> DataFrame:
+def _exploded(rows: DataFrame, key: str, text: str, name: str) -> DataFrame:
     """One row per seed: key, number of windows, mask, position, seed."""
-    seeds = rows.select(F.col(key).alias(name), _seeds(F.col(text), step).alias("seeds"))
+    seeds = rows.select(F.col(key).alias(name), _seeds(F.col(text)).alias("seeds"))
     each = seeds.select(name, (F.size("seeds") / len(MASKS)).cast("int").alias(f"{name}_windows"), F.posexplode("seeds").alias("at", "seed"))
     mask = F.when(F.col("at") >= F.col(f"{name}_windows"), 1).otherwise(0)
-    return each.select(name, f"{name}_windows", mask.alias("mask"), ((F.col("at") - mask * F.col(f"{name}_windows")) * step).alias(f"{name}_at"), "seed")
+    return each.select(name, f"{name}_windows", mask.alias("mask"), (F.col("at") - mask * F.col(f"{name}_windows")).alias(f"{name}_at"), "seed")
+
+
+def _small(rows: DataFrame) -> DataFrame:
+    """`rows`, marked for broadcast if they are few."""
+    return F.broadcast(rows) if rows.limit(MAX_BROADCAST + 1).count() <= MAX_BROADCAST else rows
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -57,19 +69,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
     One row per document id and item: doc_id, item_id, matched_words,
     item_words and first_word, where the item's start would lie in the
-    document.  Words are runs of letters and digits in lower case.  Null and
+    document.  Words are runs of letters and digits in lower case.  They count
+    from `min_words` before an alignment's first hit to as many after its last,
+    so that words which agree by chance in a long item make no leak.  Null and
     empty texts match nothing, nor do items shorter than seven words; repeated
     rows count once.
     """
-    items = _exploded(benchmark, item_id, item_text, "item_id", 1)
-    if items.limit(MAX_BROADCAST + 1).count() <= MAX_BROADCAST:
-        items = F.broadcast(items)
-    place = F.explode(F.when(F.col("mask") == 0, F.array(*map(F.lit, MASKS[0]))).otherwise(F.array(*map(F.lit, MASKS[1]))))
-    words = F.col("item_id_windows") + (SPAN - 1)
+    checkpoint_root(docs.sparkSession)
+    hits = (
+        _exploded(docs, doc_id, text, "doc_id").join(_small(_exploded(benchmark, item_id, item_text, "item_id")), ["mask", "seed"])
+        .groupBy("doc_id", "item_id", (F.col("item_id_windows") + (SPAN - 1)).alias("item_words"), (F.col("doc_id_at") - F.col("item_id_at")).alias("first_word"))
+        .agg(F.greatest(F.min("item_id_at") - min_words, F.lit(0)).alias("start"), (F.max("item_id_at") + (SPAN + min_words)).alias("end"))
+        .withColumn("end", F.least("end", "item_words"))
+        .checkpoint()
+    )
+    places = _small(hits.groupBy(F.col("doc_id").alias("hit_id")).agg(F.collect_list(F.struct("item_id", "item_words", "first_word", "start", "end")).alias("places")))
+    items = _small(benchmark.select(F.col(item_id).alias("key"), _words(F.col(item_text)).alias("words")).distinct())
+
+    def passages(words: Column) -> Column:
+        return F.transform("places", lambda p: F.struct(
+            p["item_id"].alias("item_id"), p["item_words"].alias("item_words"), p["first_word"].alias("first_word"), p["start"].alias("start"),
+            F.transform(F.sequence(p["start"], p["end"] - 1), lambda k: F.get(words, p["first_word"] + k)).alias("passage")))
+
+    equal = F.zip_with("passage", F.slice("words", F.col("start") + 1, F.size("passage")), lambda a, b: a == b)
     return (
-        _exploded(docs, doc_id, text, "doc_id", 2).join(items, ["mask", "seed"])
-        .select("doc_id", "item_id", words.alias("item_words"), (F.col("doc_id_at") - F.col("item_id_at")).alias("first_word"), "item_id_at", place.alias("k"))
-        .groupBy("doc_id", "item_id", "item_words", "first_word").agg(F.count_distinct(F.col("item_id_at") + F.col("k")).alias("matched_words"))
+        docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(places, F.col("doc_id").eqNullSafe(F.col("hit_id")))
+        .select("doc_id", F.explode(_bound(_words(F.col("text")), passages)).alias("at")).select("doc_id", "at.*")
+        .join(items, F.col("item_id").eqNullSafe(F.col("key")) & (F.col("item_words") == F.size("words")))
+        .withColumn("matched_words", F.size(F.filter(equal, lambda same: same)).cast("long"))
         .where(F.col("matched_words") >= F.least(F.ceil(F.col("item_words") * min_share), F.lit(min_words)))
         .groupBy("doc_id", "item_id").agg(F.max_by(F.struct("matched_words", "item_words", "first_word"), F.struct("matched_words", -F.col("first_word"))).alias("best"))
         .select("doc_id", "item_id", "best.*")
