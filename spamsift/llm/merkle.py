@@ -21,7 +21,7 @@ from spamsift.llm.words import _BYTE_VALUES, _SPACE, _powers, bytes_of, mix
 
 #: A piece ends after one word in `_PIECE`, a section after one paragraph in `_SECTION`.
 _PIECE, _SECTION = 3, 4
-_DIGITS = 5  # hexadecimal digits of a piece, paragraph or section in a fingerprint
+_DIGITS = 10  # hexadecimal digits of a piece, paragraph or section in a fingerprint: 40 bits, so that long texts share none by chance
 
 
 def fingerprints(column: pa.Array) -> list[str]:
@@ -59,7 +59,7 @@ def fingerprints(column: pa.Array) -> list[str]:
             held.append(short[1][p] + "".join(short[0][bounds[p] : bounds[p + 1]]))
             if closes[p] or p + 1 == first[i + 1]:
                 joined = ".".join(held)
-                sections.append(hashlib.blake2b(joined.encode(), digest_size=4).hexdigest()[:_DIGITS] + "." + joined)
+                sections.append(hashlib.blake2b(joined.encode(), digest_size=_DIGITS // 2).hexdigest() + "." + joined)
                 held = []
         out.append(_root(raw[offsets[i] : offsets[i + 1]], sections))
     return out
@@ -74,8 +74,8 @@ def _root(text: bytes, sections: list[str] | None = None) -> str:
 def _pieces(fingerprint: str) -> np.ndarray:
     """Sorted piece hashes of a fingerprint; the n-th copy of one is told from the first."""
     joined = "".join(p[_DIGITS:] for s in fingerprint.split("/")[1:] for p in s.split(".")[1:])
-    even = np.frombuffer(joined.encode(), np.uint8).reshape(-1, _DIGITS).astype(np.int64)
-    code = np.sort(even @ (256 ** np.arange(_DIGITS, dtype=np.int64)))
+    even = np.frombuffer(bytes.fromhex(joined), np.uint8).reshape(-1, _DIGITS // 2).astype(np.int64)
+    code = np.sort(even @ (256 ** np.arange(_DIGITS // 2, dtype=np.int64)))
     copy = np.arange(len(code)) - np.searchsorted(code, code)
     return code + (copy << 41)
 
