@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamsift.llm import benchmark_leaks, language, pieces, quality, secret_scan, similar_sets, suffix_tree
+from spamsift.llm import benchmark_leaks, language, pieces, quality, repeats, secret_scan, similar_sets, suffix_tree
 from spamsift.sources.tables import read_table
 
 
@@ -67,3 +67,10 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by at least 85 % similarity of their runs of four words."""
     return similar_sets.join_similar(read_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that also stand elsewhere."""
+    left = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
