@@ -16,7 +16,9 @@ with a common prefix of `length` bytes are repeats.
 
 No group has to fit a task.  Stretches are dealt in ranges, and where a range cuts
 through the stretches of an anchor, as with a passage that very many documents
-share, what the sorted parts leave open is counted over all parts by hash.
+share, what the sorted parts leave open is counted over all parts by hash: first
+a few neighbouring strings at once by the bytes they have in common, and only
+where those occur again each string by itself.
 """
 
 from __future__ import annotations
@@ -34,16 +36,19 @@ from spamsift.llm.words import _BYTE_VALUES, _powers, blocks, bytes_of, mix, spr
 GRAM = 64
 #: Stretches sorted at once; a group of more than four times as many is cut.
 BLOCK = 400
+#: Neighbouring strings of a cut group that are first looked up together.
+CELL = 12
 
 _OWNER = "a long, b int"
 _RUN = f"{_OWNER}, start long, count long"
+_STRETCH = f"{_RUN}, anchor long, ahead long"
 
 
 def stretches(column: pa.Array, length: int) -> dict[str, np.ndarray]:
     """Runs of string starts with one anchor, in every text of a column.
 
     text: the text's index; start, count: its first string's offset in it and how
-    many strings there are; anchor, body: hashes of the anchor and of all bytes
+    many strings there are; ahead: the anchor's offset from there; anchor, body: hashes of the anchor and of all bytes
     that the strings cover.
     """
     data, offsets = bytes_of(column)
@@ -70,7 +75,7 @@ def stretches(column: pa.Array, length: int) -> dict[str, np.ndarray]:
     start = at[new]
     body = mix((sums[start + count + length - 1] - sums[start]) * down[start] + count.astype(np.uint64))
     return {"text": text[new], "start": start - offsets[text[new]], "count": count,
-            "anchor": code[anchor[new]].view(np.int64), "body": body.view(np.int64)}
+            "anchor": code[anchor[new]].view(np.int64), "ahead": anchor[new] - start, "body": body.view(np.int64)}
 
 
 def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
@@ -157,8 +162,8 @@ def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         differs |= (anchor == anchor[0]) | (anchor == anchor[-1])
         copied = np.repeat(held > 1, held)
         keep = pa.array(np.flatnonzero(copied | differs))
-        full = pa.RecordBatch.from_arrays([*batch.select(["a", "b", "start", "count", "anchor"]).columns, pa.array(copies), pa.array(copied), pa.array(differs & new)],
-                                          ["a", "b", "start", "count", "anchor", "copies", "copied", "differs"])
+        full = pa.RecordBatch.from_arrays([*batch.select(["a", "b", "start", "count", "anchor", "ahead"]).columns, pa.array(copies), pa.array(copied), pa.array(differs & new)],
+                                          ["a", "b", "start", "count", "anchor", "ahead", "copies", "copied", "differs"])
         yield full.take(keep)
 
 
@@ -173,8 +178,8 @@ def _cut_out(length: int):
             start, count = (items.field(c).to_numpy() for c in ("start", "count"))
             raw, at = data.tobytes(), offsets[owner.to_numpy()] + start
             cut = pa.array([raw[i:j] for i, j in zip(at.tolist(), (at + count + length - 1).tolist(), strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("a").take(owner), batch.column("b").take(owner), *[items.field(c) for c in ("start", "count", "anchor", "copies")], cut],
-                                             ["a", "b", "start", "count", "anchor", "copies", "bytes"])
+            yield pa.RecordBatch.from_arrays([batch.column("a").take(owner), batch.column("b").take(owner), *[items.field(c) for c in ("start", "count", "anchor", "ahead", "copies")], cut],
+                                             ["a", "b", "start", "count", "anchor", "ahead", "copies", "bytes"])
 
     return run
 
@@ -182,12 +187,13 @@ def _cut_out(length: int):
 def _compare(length: int, block: int):
     """Repeated string starts among stretches sorted by anchor.
 
-    Rows with `hash` are single strings of anchors that are cut between blocks:
-    one row per distinct string, `start` its place.  All strings of such an anchor
-    are reported as repeated; those found once in the end are taken back.
+    All strings of an anchor that is cut between blocks are reported as repeated.
+    Rows with `core` list them again, cell by cell, so that those which occur only
+    once can be taken back: `core` is the hash of the bytes that all strings of a
+    cell share, wherever it stands, and `strings` has a hash for each.
     """
     def solve(table: pa.Table, cut: set[int]) -> pa.RecordBatch:
-        column = {c: table[c].to_numpy() for c in ("a", "b", "start", "count", "anchor", "copies")}
+        column = {c: table[c].to_numpy() for c in ("a", "b", "start", "count", "anchor", "ahead", "copies")}
         parts = table["bytes"].to_pylist()
         size = np.array([len(p) + 1 for p in parts])
         begin, count = np.cumsum(size) - size, column["count"]
@@ -196,27 +202,37 @@ def _compare(length: int, block: int):
         row[spread(begin, count)] = np.repeat(np.arange(len(parts)), count)
         order = sort_suffixes(data, length)
         order = order[row[order] >= 0]
-        new = np.append(True, ~shared_prefix(data, order[:-1], order[1:], length))
-        first = np.flatnonzero(new)
+        first = np.flatnonzero(np.append(True, ~shared_prefix(data, order[:-1], order[1:], length)))
         held = np.add.reduceat(column["copies"][row[order]], first)
         repeated = np.zeros(len(data) + 1, bool)
         repeated[order] = np.repeat(held > 1, np.diff(np.append(first, len(order))))
-        is_cut = np.isin(column["anchor"], list(cut))
-        repeated[spread(begin[is_cut], count[is_cut])] = True
+        is_cut = np.flatnonzero(np.isin(column["anchor"], list(cut)))
+        at = spread(begin[is_cut], count[is_cut])
+        repeated[at] = True
         edge = np.diff(np.append(0, repeated.view(np.int8)), append=0)
         low, high = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-        single = first[is_cut[row[order[first]]]]
+
         up, down = _powers(1 << len(data).bit_length())
         sums = np.append(np.uint64(0), np.cumsum(_BYTE_VALUES[data] * up[: len(data)], dtype=np.uint64))
-        at = order[single]
-        code = mix((sums[at + length] - sums[at]) * down[at]).view(np.int64)
-        place, many = np.append(low, at), np.append(np.zeros(len(low), int), held[np.searchsorted(first, single)])
+        code = lambda x, y: mix((sums[y] - sums[x]) * down[x]).view(np.int64)
+        anchor_at = (begin + column["ahead"])[row[at]]
+        cell = (anchor_at - at) // CELL
+        new = np.flatnonzero(np.append(True, (cell[1:] != cell[:-1]) | (row[at[1:]] != row[at[:-1]]))[: len(at)])
+        many = np.diff(np.append(new, len(at)))
+        _, one, same = np.unique(code(at[new], at[new] + many + length - 1), return_index=True, return_inverse=True)
+        copies = np.bincount(same, column["copies"][row[at[new]]]).astype(int)
+        latest = anchor_at[new[one]] - CELL * cell[new[one]]
+        strings = pa.ListArray.from_arrays(
+            pa.array(np.append(np.zeros(len(low) + 1, int), np.cumsum(many[one])), pa.int32()),
+            pa.array((lambda x: code(x, x + length))(at[spread(new[one], many[one])])))
+        place = np.append(low, at[new[one]])
         owner = row[place]
         return pa.RecordBatch.from_arrays([
             pa.array(column["a"][owner]), pa.array(column["b"][owner]), pa.array(column["start"][owner] + place - begin[owner]),
-            pa.array(np.append(high - low, np.ones(len(at), int))), pa.array(column["anchor"][owner]),
-            pa.array(np.append(np.zeros(len(low), int), code), mask=np.arange(len(place)) < len(low)), pa.array(many)],
-            ["a", "b", "start", "count", "anchor", "hash", "copies"])
+            pa.array(np.append(high - low, many[one])), pa.array(column["anchor"][owner]),
+            pa.array(np.append(np.zeros(len(low), int), code(latest, latest + length - CELL + 1)), mask=np.arange(len(place)) < len(low)),
+            strings, pa.array(np.append(np.zeros(len(low), int), copies))],
+            ["a", "b", "start", "count", "anchor", "core", "strings", "copies"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, cut = None, set()
@@ -245,6 +261,28 @@ def _compare(length: int, block: int):
     return run
 
 
+def _open_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cells, sorted by anchor and core: whole if their core stands alone, else string by string.
+
+    The edges of a batch can't see their neighbours, so they are opened.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        anchor, core, start, count = (batch.column(c).to_numpy() for c in ("anchor", "core", "start", "count"))
+        other = np.append(True, (anchor[1:] != anchor[:-1]) | (core[1:] != core[:-1]))
+        alone = other & np.append(other[1:], True)
+        alone[[0, -1]] = False
+        whole, opened = np.flatnonzero(alone), np.flatnonzero(~alone)
+        row = np.append(whole, np.repeat(opened, count[opened]))
+        strings = batch.column("strings").take(pa.array(opened)).flatten().to_numpy()
+        place = np.append(start[whole], spread(start[opened], count[opened]))
+        yield pa.RecordBatch.from_arrays([
+            *batch.select(["a", "b"]).take(pa.array(row)).columns, pa.array(place), pa.array(np.append(count[whole], np.ones(len(strings), int))),
+            pa.array(anchor[row]), pa.array(np.append(core[whole], strings)), batch.column("copies").take(pa.array(row))],
+            ["a", "b", "start", "count", "anchor", "hash", "copies"])
+
+
 def _remove(length: int, columns: list[str]):
     """Texts without the bytes under repeated strings."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,16 +330,18 @@ def remove_repeats(docs: DataFrame, length: int = 400, block: int = BLOCK) -> Da
     owned = docs.select(*[F.col(f"`{c}`") for c in columns], F.xxhash64("doc_id", "text").alias("a"), F.hash("text", "doc_id").alias("b"))
     texts = owned.select("a", "b", "text")
     order = ["anchor", "body", "a"]
-    found = texts.mapInArrow(_list_stretches(length), f"{_RUN}, anchor long, body long").repartitionByRange(*order).sortWithinPartitions(*order)
-    sifted = found.mapInArrow(_sift, f"{_RUN}, anchor long, copies long, copied boolean, differs boolean").checkpoint()
-    differing = sifted.where("differs").groupBy("a", "b").agg(F.collect_list(F.struct("start", "count", "anchor", "copies")).alias("items"))
-    cut = texts.join(differing, ["a", "b"]).mapInArrow(_cut_out(length), f"{_RUN}, anchor long, copies long, bytes binary")
+    found = texts.mapInArrow(_list_stretches(length), f"{_STRETCH}, body long").repartitionByRange(*order).sortWithinPartitions(*order)
+    sifted = found.mapInArrow(_sift, f"{_STRETCH}, copies long, copied boolean, differs boolean").checkpoint()
+    differing = sifted.where("differs").groupBy("a", "b").agg(F.collect_list(F.struct("start", "count", "anchor", "ahead", "copies")).alias("items"))
+    cut = texts.join(differing, ["a", "b"]).mapInArrow(_cut_out(length), f"{_STRETCH}, copies long, bytes binary")
     compared = cut.repartitionByRange("anchor", "a").sortWithinPartitions("anchor", "a").mapInArrow(
-        _compare(length, block), f"{_RUN}, anchor long, hash long, copies long").checkpoint()
-    once = compared.where("hash is not null").groupBy("anchor", "hash").agg(F.sum("copies").alias("copies"), F.min(F.struct("a", "b", "start", "count")).alias("at"))
+        _compare(length, block), f"{_RUN}, anchor long, core long, strings array<long>, copies long").checkpoint()
+    order = ["anchor", "core", "a"]
+    cells = compared.where("core is not null").repartitionByRange(*order).sortWithinPartitions(*order)
+    once = cells.mapInArrow(_open_cells, f"{_RUN}, anchor long, hash long, copies long").groupBy("anchor", "hash").agg(F.sum("copies").alias("copies"), F.min(F.struct("a", "b", "start", "count")).alias("at"))
     run = ["a", "b", "start", "count"]
     runs = (sifted.where("copied").select(*run, F.lit(1).alias("sign"))
-            .union(compared.where("hash is null").select(*run, F.lit(1)))
+            .union(compared.where("core is null").select(*run, F.lit(1)))
             .union(once.where("copies = 1").select("at.*", F.lit(-2))))
     listed = runs.groupBy("a", "b").agg(F.collect_list(F.struct("start", "count", "sign")).alias("runs"))
     schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name in columns],
