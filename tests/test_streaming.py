@@ -80,13 +80,13 @@ def _cut(lines, src, sizes):
 
 
 def _files_by_batch(root):
-    """Lines of each written file, by batch folder."""
+    """Values of each written file, by batch folder."""
     found = {}
     for folder, _, files in os.walk(root):
         for name in files:
             if name.startswith("part-"):
                 with open(os.path.join(folder, name), encoding="utf-8") as f:
-                    found.setdefault(os.path.basename(folder), []).append(f.read().splitlines())
+                    found.setdefault(os.path.basename(folder), []).append([json.loads(line)["value"] for line in f])
     return found
 
 
@@ -125,6 +125,34 @@ def test_a_batch_that_grows_after_the_input_ended_is_completed(spark, tmp_path):
     assert sorted(len(f[0]) for f in _files_by_batch(out).values()) == [4, 6]
 
 
+def test_collected_values_come_back_whole_and_closed_batches_leave_the_state(spark, tmp_path):
+    # Made-up values: line breaks of all kinds inside.
+    lines = _client_lines(spark, [3, 3, 3, 3]).withColumn("value", F.concat("value", F.lit("\nb\r\nc\u2028"), F.col("line_id")))
+    _cut(lines, tmp_path / "src", [3, 3, 2, 4])
+    out, state = str(tmp_path / "out"), str(tmp_path / "state")
+    collect.collect_batches(spark, file_stream(spark, tmp_path / "src", lines.schema), out, state)
+    want = {(r.line_id, r.value) for r in lines.collect()}
+    assert {(r.line_id, r.value) for r in collect.read_collected(spark, out).collect()} == want
+    kept = [spark.read.parquet(f"{state}/open-{k}") for k in (0, 1)]
+    assert [len({r.batch for r in k.collect()}) for k in kept] == [1, 1]
+
+
+def test_a_replayed_micro_batch_writes_the_same(spark, tmp_path):
+    lines = _client_lines(spark, [4, 4, 4])
+    out, state = str(tmp_path / "out"), str(tmp_path / "state")
+    parts = [lines.filter(c) for c in ("line_id < 6", "line_id in (6, 7, 8, 9)", "line_id >= 10")]
+    collector = collect._Collector(spark, out, state, None, 300)
+    for k in (0, 1):
+        collector(parts[k], k)
+    late = _client_lines(spark, [1]).withColumn("line_id", F.lit(99).cast("bigint"))
+    for _ in range(2):  # the job is lost before the stream notes the micro-batch, and starts again
+        collector = collect._Collector(spark, out, state, None, 300)
+        collector(parts[2].union(late), 2)
+    collector.finish()
+    assert sorted((r.batch % 900, r.lines) for r in collector.written_batches().collect()) == [(0, 5), (300, 4), (600, 4)]
+    assert sorted(r.line_id for r in collect.read_collected(spark, out).collect()) == [*range(12), 99]
+
+
 def test_landing_rolls_files_at_the_line_cap(spark, data_root, tmp_path):
     lines, src = split_stream(spark, data_root, tmp_path, parts=1)
     root = str(tmp_path / "land")
