@@ -149,14 +149,14 @@ def test_field_report_counts_filled_fields(spark, tmp_path):
     # Made-up landed lines: posts, a notice, a name that differs in case, and damaged lines.
     lines = ['{"id_str": "1", "text": "", "new": {"a": [{"b": 1}, {"b": null}]}}',
              '{"id_str": "2", "Text": "x", "text": null, "user": {"verified": false}, "new": {"a": []}}',
-             '{"delete": {"id": 3}, "gone": null}', '{"id_str": "4"} {"late": 1}', '{"id_str": "5", "cut', "[1]", ""]
+             '{"delete": {"id": 3}, "gone": null}', '{"delete": "all", "text": {"long": 1}, "id_str": "6", "retweet_count": "7"}', '{"id_str": "4"} {"late": 1}', '{"id_str": "5", "cut', "[1]", ""]
     for day, part in (("01", lines[:2]), ("02", lines[2:])):
         (tmp_path / day).mkdir()
         (tmp_path / day / "part.json").write_text("\n".join(part))
     got = {r.field: (r.records, r.declared) for r in posts.field_report(spark, str(tmp_path / "*")).collect()}
     assert {f: v for f, v in got.items() if v[0]} == {
-        "id_str": (2, True), "text": (1, True), "Text": (1, False), "user.verified": (1, True),
-        "new.a.b": (1, False), "delete.id": (1, False)}
+        "id_str": (3, True), "text": (1, True), "Text": (1, False), "user.verified": (1, True), "retweet_count": (1, True),
+        "new.a.b": (1, False), "delete.id": (1, False), "delete": (1, False), "text.long": (1, False)}
     assert got["entities.urls.expanded_url"] == (0, True) and not {"gone", "late", "_corrupt_record"} & set(got)
     (tmp_path / "none").mkdir()
     (tmp_path / "none" / "part.json").write_text("")
