@@ -49,11 +49,11 @@ def flatten_posts(posts: DataFrame) -> DataFrame:
     )
 
 
-def stamp_run(df: DataFrame, run_ts=None) -> DataFrame:
-    """Adds the processing time ``created_ts`` (the current time when none is
+def stamp_run(df: DataFrame, run_ts=None, column: str = "created_ts") -> DataFrame:
+    """Adds the processing time as ``column`` (the current time when none is
     given) and its zero-padded ``run_day`` key ``yyyy/MM/dd`` (UTC)."""
     ts = F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
-    return df.withColumn("created_ts", ts).withColumn("run_day", day_path("created_ts"))
+    return df.withColumn(column, ts).withColumn("run_day", day_path(column))
 
 
 def with_day(posts: DataFrame) -> DataFrame:

@@ -77,12 +77,16 @@ def crawl_edges(page_links: DataFrame, resolve_relative: bool = False) -> DataFr
     """Distinct ``(key, dst)`` edges: a page's fragment-less URL to each
     cleaned crawlable link.  Pages whose URLs differ only by fragment pool
     their links under one key.  With ``resolve_relative``, links are first
-    resolved against their page, so relative ones are followed too."""
+    resolved against their page, so relative ones are followed too.
+
+    Edges are dealt by page, so once they are cached, a level of the crawl
+    shuffles its frontier to them and never the edges."""
     if resolve_relative:
         links = resolved_links(page_links).filter(is_crawlable("url")).withColumnRenamed("url", "dst")
     else:
         links = crawlable_links(page_links).withColumn("dst", clean_url("href", strip_spaces=False))
-    return links.select(without_fragment("page_url").alias("key"), "dst").distinct()
+    parts = int(page_links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return links.select(without_fragment("page_url").alias("key"), "dst").repartition(parts, "key").distinct()
 
 
 def crawl(spark, seeds: DataFrame, pages: DataFrame, page_links: DataFrame,

@@ -76,16 +76,21 @@ def training_set(legit: DataFrame, polluters: DataFrame) -> DataFrame:
                  .unionByName(polluters.withColumn("label", F.lit(1)), allowMissingColumns=True))
 
 
+def united_classes(honeypot: DataFrame) -> DataFrame:
+    """The rows of both class files as one training set; others are left out."""
+    return training_set(*(honeypot.filter(F.col("source_file") == name) for name in (LEGIT_SOURCE, POLLUTER_SOURCE)))
+
+
 def batch_training_rows(honeypot: DataFrame) -> DataFrame:
     """Labelled posts with the four batch features; incomplete rows dropped."""
-    rows = labelled(honeypot).withColumn("num_words", token_count("tweet"))
+    rows = united_classes(honeypot).withColumn("num_words", token_count("tweet"))
     return rows.filter(F.col("tweet").isNotNull() & F.col("label").isNotNull()).dropna(
         subset=BATCH_FEATURES)
 
 
 def stream_training_rows(honeypot: DataFrame) -> DataFrame:
     """Labelled posts with the six stream features; incomplete rows dropped."""
-    rows = labelled(honeypot).withColumn("num_words", space_pieces("tweet"))
+    rows = united_classes(honeypot).withColumn("num_words", space_pieces("tweet"))
     return rows.filter(F.col("tweet").isNotNull() & F.col("label").isNotNull()).dropna(
         subset=STREAM_FEATURES)
 

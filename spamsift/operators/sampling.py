@@ -34,12 +34,19 @@ def sample_by_id(spark: SparkSession, df: DataFrame, draws: int = 100_000,
 
 def sample_exact(df: DataFrame, n: int = 10_000, seed: int = 42, id_col: str = "id") -> DataFrame:
     """Exactly ``n`` rows: those with the smallest ``u(seed, id)``, ties by id.
-    Fails when the table has fewer than ``n`` rows."""
+    Fails when the table has fewer than ``n`` rows.
+
+    The values are spread evenly, so a threshold that lets a little more than
+    ``n`` rows through follows from the number of rows.  Only those are sorted;
+    should they be too few, as with ids that repeat, all rows are."""
     total = df.count()
     if total < n:
         raise ValueError(f"cannot sample {n} rows from a table of {total}")
-    return (df.withColumn("_u", uniform(seed, id_col, 15))
-              .orderBy("_u", id_col).limit(n).drop("_u"))
+    drawn = df.withColumn("_u", uniform(seed, id_col, 15))
+    few = drawn.filter(F.col("_u") < (n + 6 * n**0.5 + 10) / max(total, 1))
+    if few.count() >= n:
+        drawn = few
+    return drawn.orderBy("_u", id_col).limit(n).drop("_u")
 
 
 def sample_bernoulli(df: DataFrame, fraction: float = 0.1, seed: int = 42,

@@ -130,7 +130,7 @@ SUMMARY_MEASURES = ["num_words", "num_tweets", "num_mentions", "num_hashtags"]
 def cohort_summary(df: DataFrame, measures: list[str] = SUMMARY_MEASURES) -> DataFrame:
     """Min, lower quartile, median, mean, upper quartile and max per cohort
     and measure; quartiles interpolate at position 1 + (n-1)p."""
-    vc = value_counts(with_cohort(df), measures).persist()
+    vc = value_counts(with_cohort(df), measures).checkpoint()
     sizes = group_sizes(vc)
     q = _interpolated(vc, sizes, {"q1": quantile_position(0.25), "median": quantile_position(0.5),
                                   "q3": quantile_position(0.75)})
@@ -142,7 +142,7 @@ def cohort_boxplot(df: DataFrame, measures: list[str] = ("num_words", "num_tweet
     """Tukey box-plot statistics: hinges at rank floor((n+3)/2)/2 from each
     end, whiskers at the most extreme values within 1.5 hinge spreads, and
     the number of values beyond the whiskers."""
-    vc = value_counts(with_cohort(df), list(measures)).persist()
+    vc = value_counts(with_cohort(df), list(measures)).checkpoint()
     sizes = group_sizes(vc)
     h = F.floor((F.col("n") + 3) / 2) / 2
     q = _interpolated(vc, sizes, {"lower_hinge": h, "median": quantile_position(0.5),

@@ -9,11 +9,10 @@ and returns the distinct seed URLs.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spamsift.functions.times import day_path, utc_date
+from spamsift.functions.times import utc_date
 from spamsift.operators import attributes as attrs
 from spamsift.operators import models
 from spamsift.operators.links import distinct_link_sets, seed_urls
@@ -194,15 +193,13 @@ def append_scored_history(spark: SparkSession, data_dir: str, out: str | None =
     The stored ``scored_posts`` table is the history so far and ``out`` the
     folder appended to; rows whose post id is already in either are skipped.
     """
-    from spamsift.operators.history import append_scored
+    from spamsift.operators.history import append_scored, read_history
 
     out = out or scratch_path(spark, "scored-history")
-    base = read_table(spark, data_dir, "scored_posts")
-    history = base.select("id", "tweet_id")
-    try:
-        history = history.unionByName(spark.read.parquet(out).select("id", "tweet_id"))
-    except AnalysisException:
-        pass  # nothing appended to ``out`` yet
+    history = read_table(spark, data_dir, "scored_posts").select("id", "tweet_id")
+    appended = read_history(spark, out)
+    if appended is not None:
+        history = history.unionByName(appended.select("id", "tweet_id"))
     scored = scored_attributes(spark, data_dir, run_ts=run_ts)
     return append_scored(spark, scored, history, out, run_ts)
 
@@ -328,9 +325,7 @@ def correct_history(spark: SparkSession, data_dir: str, out: str | None = None,
                    .withColumns({"num_following": F.col("num_followers"), "num_followers": F.col("num_following")})
                    .withColumns({name: count.cast(stored.schema[name].dataType) for name, count in counts.items()})
                    .withColumn("old_score", F.col("is_polluter")))
-    run = F.lit(run_ts).cast("timestamp")
-    scored = models.score_rows(fixed, batch_model(spark, data_dir)).withColumns(
-        {"rescored_at": run, "run_day": day_path(run)})
+    scored = attrs.stamp_run(models.score_rows(fixed, batch_model(spark, data_dir)), run_ts, "rescored_at")
     scored.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

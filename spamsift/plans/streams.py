@@ -186,13 +186,12 @@ def stream_spam_links(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def stream_class_counts(spark: SparkSession, data_dir: str, window: str = "5 minutes",
-                        lateness: str = "1 hour", out: str | None = None) -> DataFrame:
-    """Spam and ham counts of classified client posts per arrival window,
-    kept live by a watermarked streaming aggregation."""
+                        out: str | None = None) -> DataFrame:
+    """Spam and ham counts of classified client posts per arrival window, kept
+    live as a table that every micro-batch adds its own counts to."""
     model = _save_and_load(spark, models.train_stream_model_converged(_honeypot(spark, data_dir)),
                            "stream-model")
     base = out or scratch_path(spark, "class-counts")
-    query = stream_classify.start_class_counts(_lines_stream(spark, data_dir), model, f"{base}/sink",
-                                               f"{base}/_checkpoint", window, lateness)
-    query.awaitTermination()
+    start_table(_lines_stream(spark, data_dir), lambda lines: stream_classify.class_count_rows(lines, model, window),
+                f"{base}/sink", f"{base}/_checkpoint").awaitTermination()
     return stream_classify.read_class_counts(spark, f"{base}/sink")

@@ -62,8 +62,10 @@ def read_blocklist_document(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_url_log(links: DataFrame, path: str, mode: str = "append") -> None:
-    """One URL per line: the crawl appends, re-seeding overwrites."""
-    links.select(F.col(links.columns[0]).alias("value")).write.mode(mode).text(path)
+    """One URL per line: the crawl appends, re-seeding overwrites.
+
+    Line breaks inside a URL are left out, as browsers do when they follow it."""
+    links.select(F.regexp_replace(links.columns[0], r"[\r\n]", "").alias("value")).write.mode(mode).text(path)
 
 
 def read_url_log(spark: SparkSession, path: str) -> DataFrame:

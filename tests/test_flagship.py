@@ -2,6 +2,7 @@
 reference SQL, weights from NumPy Newton, then threshold, link sets and seeds."""
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -70,15 +71,17 @@ def test_polluter_link_hosts_and_daily_counts(spark, data_root):
         d = daily.setdefault((r[ix["day"]], flagged), [0, set()])
         d[0] += 1
         d[1].add(r[ix["user_id"]])
-        if flagged:
-            for u in r[ix["tweeted_urls"]] or []:
-                url = u["expanded_url"]
-                host = urlsplit(url).hostname if url else None
+    # Attribute rows merge posts that repeat each other; hosts are counted over all posts.
+    for post in spark.read.parquet(os.path.join(data_dir, "tweets.parquet")).collect():
+        x = [post.user.friends_count, post.user.followers_count, post.user.statuses_count, None if post.text is None else len(re.findall(r"[^ \t\n\r\f\v]+", post.text))]
+        if post.user.verified is not False or post.retweeted_status is not None or any(v is None for v in x):
+            continue
+        if 1 / (1 + np.exp(-np.dot(w, np.array(x, dtype=float)))) > 0.85:
+            for link in (post.entities and post.entities.urls) or []:
+                host = urlsplit(link.expanded_url).hostname if link.expanded_url else None
                 if host:
-                    h = hosts.setdefault(host, [set(), set(), set()])
-                    h[0].add(r[ix["tweet_id"]])
-                    h[1].add(r[ix["user_id"]])
-                    h[2].add(url)
+                    for seen, value in zip(hosts.setdefault(host, [set(), set(), set()]), (post.id_str, post.user.id_str, link.expanded_url), strict=True):
+                        seen.add(value)
     got = {r.host: (r.posts, r.accounts, r.links) for r in batch.polluter_link_hosts(spark, data_dir).collect()}
     assert got == {h: tuple(len(s) for s in v) for h, v in hosts.items()} and got
     got_daily = {(r.day, r.cohort): (r.rows, r.accounts)

@@ -47,3 +47,20 @@ def test_link_extraction_and_match_stay_in_the_jvm(spark, data_root, capsys):
 def test_bigram_counts_reuse_the_distinct_partitioning(spark, data_root, capsys):
     plan = plan_text(batch.bigram_features(spark, os.path.join(data_root, "sf0.001")), capsys)
     assert tree(plan).count("Exchange") == 1
+
+
+def test_a_crawl_level_shuffles_its_frontier_only(spark, capsys):
+    pages = spark.createDataFrame([(f"http://p{k}.example/", f"http://p{k + 1}.example/") for k in range(50)], "page_url STRING, href STRING")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    edges = links.crawl_edges(pages).persist()
+    try:
+        edges.count()
+        frontier = spark.createDataFrame([("http://p3.example/",)], "key STRING")
+        plan = tree(plan_text(edges.join(frontier, "key", "left_semi"), capsys))
+    finally:
+        edges.unpersist()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The join reads the cached edges as they lie; only the other side is exchanged.
+    own, other = plan.split("InMemoryTableScan")[0], plan.splitlines()[-3:]
+    assert "SortMergeJoin" in own and "Exchange" not in own and any("Exchange" in line for line in other)

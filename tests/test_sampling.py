@@ -40,3 +40,11 @@ def test_latest_rows_orders_nulls_last(spark):
     df = spark.createDataFrame([(1, None), (2, "2026-03-01 00:00:00"), (3, "2026-03-01 00:00:00")],
                                "id BIGINT, created_ts STRING").selectExpr("id", "CAST(created_ts AS TIMESTAMP) created_ts")
     assert [r.id for r in sampling.latest_rows(df, 3).collect()] == [3, 2, 1]
+
+
+def test_sample_exact_sorts_little_more_than_the_sample(spark):
+    df = spark.range(40_000)
+    everything = df.withColumn("u", sampling.uniform(42, "id", 15)).orderBy("u", "id").limit(500)
+    assert {r.id for r in sampling.sample_exact(df, 500).collect()} == {r.id for r in everything.collect()}
+    few = sampling.sample_exact(df.selectExpr("id div 20000 AS id"), 25_000)  # two ids: no threshold parts them
+    assert few.groupBy("id").count().count() == 2 and few.count() == 25_000

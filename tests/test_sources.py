@@ -119,6 +119,14 @@ def test_url_log_append_and_overwrite(spark, tmp_path):
     assert [r.link for r in documents.read_url_log(spark, path).collect()] == ["http://b"]
 
 
+def test_url_log_keeps_a_url_with_line_breaks_in_one_row(spark, tmp_path):
+    # Made-up links, as found in pages that break an attribute over lines.
+    links = spark.createDataFrame([("http://a.example/x\ny",), ("http://b.example/\r\n",), ("http://c.example/",)], "url STRING")
+    documents.write_url_log(links, str(tmp_path / "log"))
+    assert sorted(r.link for r in documents.read_url_log(spark, str(tmp_path / "log")).collect()) == [
+        "http://a.example/xy", "http://b.example/", "http://c.example/"]
+
+
 def test_attaching_a_day_twice_is_harmless(spark, tmp_path):
     day_folder = tmp_path / "2026" / "03" / "05"
     day_folder.mkdir(parents=True)

@@ -205,11 +205,14 @@ def test_live_class_counts_match_batch_counts(spark, data_root, tmp_path):
     lines, src = split_stream(spark, data_root, tmp_path)
     model = models.LogitModel(models.STREAM_FEATURES, [0.001, -0.001, -0.0005, 0.01, 0.001, 0.02])
     sink = str(tmp_path / "counts")
-    classify.start_class_counts(file_stream(spark, src, lines.schema), model, sink,
-                                str(tmp_path / "ckpt"), lateness="30 days").awaitTermination()
+    # The last lines come first: none is too late to count.
+    late = lines.withColumn("arrived_at", F.col("arrived_at") - F.expr("interval 1 year"))
+    late.coalesce(1).write.parquet(str(src / "part9"))
+    start_table(file_stream(spark, src, lines.schema), lambda batch: classify.class_count_rows(batch, model), sink,
+                str(tmp_path / "ckpt")).awaitTermination()
     got = {(r.window_start, r.kind): r.posts for r in classify.read_class_counts(spark, sink).collect()}
-    rows = classify.stream_features_with_time(lines).select(
-        "arrived_at", models.classify(model).alias("c")).filter(F.col("c").isNotNull())
+    classes = classify.classify_lines(lines, model).withColumnRenamed("is_polluter", "c").filter(F.col("c").isNotNull())
+    rows = classes.join(lines.unionByName(late), "line_id")
     want = {(r.w.start, "spam" if r.c == 1.0 else "ham"): r.n for r in rows.groupBy(
         F.window("arrived_at", "5 minutes").alias("w"), "c").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == want and got
