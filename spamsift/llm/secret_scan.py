@@ -2,8 +2,8 @@
 
 Each text starts a worklist.  A layer is scanned for secrets and unwrapped:
 URL and Unicode escapes are replaced, base64 runs decoded, and compressed
-content inflated.  Every result not met before at its place becomes a layer of
-its own, until none is left.  Positions are carried along, so a secret found in any
+content inflated, in pieces if it is long.  Every result not met before at its
+place becomes a layer of its own, until none is left.  Positions are carried along, so a secret found in any
 layer is reported where it lies in the original text.
 """
 
@@ -35,8 +35,8 @@ _BASE64 = re.compile(rf"(?<!{_B})(?:{_B}{{16,}}+|{_B}++(?={_BREAK}{_B}))(?:{_BRE
 #: Every secret, escaped or encoded ones too, is at least so long a run of plain characters.
 _READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{12}")
 _PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
-#: An inflated layer is read up to this many bytes, so that a tiny fragment cannot exhaust memory.
-MAX_INFLATED = 16_000_000
+#: Inflated content is read in pieces of so many bytes, each with the end of the one before.
+PIECE, OVERLAP = 16_000_000, 100_000
 
 _NAMES = ("passw", "secret", "token", "api_key", "apikey")
 _HEX_BYTES = bytes(120 if re.match("[0-9a-f]$", chr(i)) else 32 for i in range(256))
@@ -51,9 +51,9 @@ class Layer(NamedTuple):
         return (start, end) if self.start is None else (int(self.start[start]), int(self.end[end - 1]))
 
     @property
-    def key(self) -> tuple[str, int, int]:
-        """The text with its place, as equal texts may lie in several."""
-        return (self.text, *self.locate(0, len(self.text)))
+    def key(self) -> tuple[int, int, int, int]:
+        """The text, by its hash, with its place, as equal texts may lie in several."""
+        return (hash(self.text), len(self.text), *self.locate(0, len(self.text)))
 
 
 def find_plain(text: str) -> list[tuple[str, int, int]]:
@@ -68,18 +68,19 @@ def find_plain(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _escaped(m: re.Match) -> str | None:
-    """The characters that an escape sequence stands for."""
-    try:
-        if m[0][0] == "%":
-            return bytes.fromhex(m[0].replace("%", "")).decode()
-        if m[0][1] == "x":
-            return bytes.fromhex(m[0].replace("\\x", "")).decode()
-        if m[0][1] == "U":
-            return chr(int(m[0][2:], 16))
-        return bytes.fromhex(m[0].replace("\\u", "")).decode("utf-16-be")
-    except (ValueError, OverflowError):
-        return None
+def _escaped(run: str) -> tuple[str, int]:
+    """The characters that a run of escapes stands for, and how long each escape is.
+
+    Bytes become characters one by one: secrets are ASCII, and no other byte
+    beside them, valid or not, may hide them.
+    """
+    if run[0] == "%":
+        return bytes.fromhex(run.replace("%", "")).decode("latin-1"), 3
+    if run[1] == "x":
+        return bytes.fromhex(run.replace("\\x", "")).decode("latin-1"), 4
+    width = 6 if run[1] == "u" else 10
+    codes = (int(run[k + 2 : k + width], 16) for k in range(0, len(run), width))
+    return "".join(chr(c) if c < 0x110000 else "?" for c in codes), width
 
 
 def _replace(layer: Layer, pattern: re.Pattern) -> Layer | None:
@@ -87,11 +88,11 @@ def _replace(layer: Layer, pattern: re.Pattern) -> Layer | None:
     parts, starts, ends, at = [], [], [], 0
     places = np.arange(len(layer.text))
     for m in pattern.finditer(layer.text):
-        if (value := _escaped(m)) is None:
-            continue
+        value, width = _escaped(m[0])
+        own = m.start() + width * np.arange(len(value))
         parts += [layer.text[at : m.start()], value]
-        starts += [places[at : m.start()], np.full(len(value), m.start())]
-        ends += [places[at : m.start()], np.full(len(value), m.end() - 1)]
+        starts += [places[at : m.start()], own]
+        ends += [places[at : m.start()], own + width - 1]
         at = m.end()
     if not parts:
         return None
@@ -102,30 +103,48 @@ def _replace(layer: Layer, pattern: re.Pattern) -> Layer | None:
     return Layer("".join(parts) + layer.text[at:], layer.start[start], layer.end[end])
 
 
-def _inflate(data: bytes) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and content of all gzip or zlib data in `data`, also of such data inside it."""
-    at = 0
-    while m := _PACKED.search(data, at):
-        at = m.start() + 1
-        stream = zlib.decompressobj(47)
+def _pieces(data: memoryview) -> Iterator[tuple[bytes, int | None]]:
+    """Content of the compressed stream that `data` starts with, and where that ends once known."""
+    stream, tail = zlib.decompressobj(47), b""
+    while True:
         try:
-            content = stream.decompress(memoryview(data)[m.start():], MAX_INFLATED)
+            content = stream.decompress(data, PIECE)
         except zlib.error:
-            continue
-        if stream.eof:
-            at = len(data) - len(stream.unused_data)
-        end = at if stream.eof else len(data)
-        yield m.start(), end, content
-        if content != data:
-            yield from ((m.start(), end, inner) for _, _, inner in _inflate(content))
+            return
+        yield tail + content, len(data) - len(stream.unused_data) if stream.eof else None
+        if stream.eof or not content:
+            return
+        data, tail = stream.unconsumed_tail, content[-OVERLAP:]
+
+
+def _inflate(layer: Layer) -> Iterator[Layer]:
+    """Content of all gzip or zlib data in a layer of bytes; it lies where that data does."""
+    data, at = layer.text.encode("latin-1", "replace"), 0
+    while m := _PACKED.search(data, at):
+        at, to = m.start() + 1, len(data)
+        for content, end in _pieces(memoryview(data)[m.start() :]):
+            if end is not None and len(content) <= PIECE:
+                at = to = m.start() + end
+            start, end = layer.locate(m.start(), to)
+            yield from _readings(content, np.broadcast_to(start, len(content)), np.broadcast_to(end, len(content)))
+
+
+def _readings(data: bytes, start: np.ndarray, end: np.ndarray) -> Iterator[Layer]:
+    """Decoded bytes as a layer, if they may hold anything; UTF-16 also without its zero bytes."""
+    if _READABLE.search(data) or _PACKED.search(data):
+        yield Layer(data.decode("latin-1"), start, end)
+    if data.count(0) >= 12:
+        own = np.flatnonzero(np.frombuffer(data, np.uint8))
+        narrow = data.replace(b"\0", b"")
+        if _READABLE.search(narrow):
+            yield Layer(narrow.decode("latin-1"), start[own], end[own])
 
 
 def _decode(layer: Layer) -> Iterator[Layer]:
-    """Text inside the layer's base64 runs, inflated if it was compressed.
+    """Content of the layer's base64 runs.
 
     What comes before an encoded text, such as a path or a name, may belong to
-    the same run, so each run is read from all four alignments.  Bytes become
-    characters one by one: secrets are ASCII, whatever stands around them.
+    the same run, so each run is read from all four alignments.
     """
     for m in _BASE64.finditer(layer.text):
         if m.end() - m.start() < 16:
@@ -137,34 +156,38 @@ def _decode(layer: Layer) -> Iterator[Layer]:
         for first in range(min(4, len(run))):
             part = run[first : len(run) - ((len(run) - first) % 4 == 1)]
             data = base64.b64decode(part + b"=" * (-len(part) % 4))
-            if _READABLE.search(data):  # byte i lies in characters 4i/3 to 4(i+1)/3
-                i = np.arange(len(data))
-                yield _placed(layer, data, place[first + i * 4 // 3], place[first - (-(i + 1) * 4 // 3) - 1] + 1)
-            for start, end, content in _inflate(data):
-                if _READABLE.search(content):
-                    to = m.end() if end == len(data) else place[first - (-end * 4 // 3) - 1] + 1
-                    yield _placed(layer, content, *(np.broadcast_to(x, len(content)) for x in (place[first + start * 4 // 3], to)))
-
-
-def _placed(layer: Layer, data: bytes, start: np.ndarray, end: np.ndarray) -> Layer:
-    """A layer of decoded bytes that lie at these places of `layer`."""
+            i = np.arange(len(data))  # byte i lies in characters 4i/3 to 4(i+1)/3
+            start, end = place[first + i * 4 // 3], place[first - (-(i + 1) * 4 // 3) - 1] + 1
+            if len(data) and first + len(part) == len(run):
+                end[-1] = m.end()
+            if layer.start is not None:
+                start, end = layer.start[start], layer.end[end - 1]
+            yield from _readings(data, start, end)
+
+
+def _unwrap(layer: Layer) -> Iterator[Layer]:
+    """Every layer that one decoding step of any kind finds in this one."""
+    for sign, pattern in (("%", _URL), ("\\", _UNICODE)):
+        if sign in layer.text and (inner := _replace(layer, pattern)) is not None:
+            yield inner
+    yield from _decode(layer)
     if layer.start is not None:
-        start, end = layer.start[start], layer.end[end - 1]
-    return Layer(data.decode("latin-1"), start, end)
+        yield from _inflate(layer)
 
 
 def find_nested(text: str) -> list[tuple[str, int, int]]:
     """Secrets that show only once the text is decoded, where they lie in it."""
-    found, seen, work = [], {(text, 0, len(text))}, [Layer(text, None, None)]
+    found, seen, work = [], set(), [iter([Layer(text, None, None)])]
     while work:
-        layer = work.pop()
-        if layer.start is not None:
-            found += [(kind, *layer.locate(a, b)) for kind, a, b in find_plain(layer.text)]
-        nested = [_replace(layer, _URL) if "%" in layer.text else None, _replace(layer, _UNICODE) if "\\" in layer.text else None, *_decode(layer)]
-        for inner in nested:
-            if inner is not None and inner.text and inner.key not in seen:
-                seen.add(inner.key)
-                work.append(inner)
+        # Layers are unwrapped one by one, so only those around the current one are held.
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif layer.text and layer.key not in seen:
+            seen.add(layer.key)
+            if layer.start is not None:
+                found += [(kind, *layer.locate(a, b)) for kind, a, b in find_plain(layer.text)]
+            work.append(_unwrap(layer))
     return found
 
 
