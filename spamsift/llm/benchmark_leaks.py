@@ -12,6 +12,7 @@ Everything is DataFrame functions; no text leaves the JVM.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from spamsift.session import checkpoint_root
 #: Word positions that each mask compares, within a window of `SPAN` words.
 MASKS = ((0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
 SPAN = 7
-#: Benchmark seeds are sent to every executor up to this many (24 bytes each), and shuffled beyond.
-MAX_BROADCAST = 2_000_000
+#: Tables are sent to every executor up to so many rows and bytes of content, and shuffled beyond.
+MAX_BROADCAST, MAX_BYTES = 2_000_000, 50_000_000
 
 
 def _hash_at(words: Column, mask: tuple[int, ...]) -> Callable[[Column], Column]:
@@ -58,9 +59,28 @@ def _exploded(rows: DataFrame, key: str, text: str, name: str) -> DataFrame:
     return each.select(name, f"{name}_windows", mask.alias("mask"), (F.col("at") - mask * F.col(f"{name}_windows")).alias(f"{name}_at"), "seed")
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """`rows`, marked for broadcast if they are few."""
-    return F.broadcast(rows) if rows.limit(MAX_BROADCAST + 1).count() <= MAX_BROADCAST else rows
+def _small(rows: DataFrame, size: Column | int = 24) -> DataFrame:
+    """`rows`, each of about `size` bytes, marked for broadcast if they are few and small."""
+    count, total = rows.agg(F.count("*"), F.coalesce(F.sum(F.lit(size) if isinstance(size, int) else size), F.lit(0))).first()
+    return F.broadcast(rows) if count <= MAX_BROADCAST and total <= MAX_BYTES else rows
+
+
+def _runs(size: int) -> Callable[[Column], Column]:
+    """Hashes of every run of `size` words."""
+    return lambda words: F.when(F.size(words) >= size, F.transform(
+        F.sequence(F.lit(0), F.size(words) - size), _hash_at(words, tuple(range(size)))))
+
+
+def _short_leaks(docs: DataFrame, items: DataFrame) -> list[DataFrame]:
+    """Documents that hold all words of an item too short for a seed, by a hash of them."""
+    items = items.where(F.size("words").between(1, SPAN - 1))
+    found = []
+    for (size,) in items.select(F.size("words")).distinct().collect():  # at most six
+        seeds = items.where(F.size("words") == size).select(F.col("key").alias("item_id"), _hash_at(F.col("words"), tuple(range(size)))(F.lit(0)).alias("seed"))
+        each = docs.select("doc_id", F.posexplode(_bound(_words(F.col("text")), _runs(size))).alias("at", "seed"))
+        found.append(each.join(_small(seeds), "seed").groupBy("doc_id", "item_id").agg(F.min("at").alias("first_word")).select(
+            "doc_id", "item_id", F.lit(size).cast("long").alias("matched_words"), F.lit(size).alias("item_words"), "first_word"))
+    return found
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -71,9 +91,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     item_words and first_word, where the item's start would lie in the
     document.  Words are runs of letters and digits in lower case.  They count
     from `min_words` before an alignment's first hit to as many after its last,
-    so that words which agree by chance in a long item make no leak.  Null and
-    empty texts match nothing, nor do items shorter than seven words; repeated
-    rows count once.
+    so that words which agree by chance in a long item make no leak.  Of items
+    shorter than seven words, all words must stand in a row.  Null and empty
+    texts match nothing; repeated rows count once.
     """
     checkpoint_root(docs.sparkSession)
     hits = (
@@ -83,8 +103,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
         .withColumn("end", F.least("end", "item_words"))
         .checkpoint()
     )
-    places = _small(hits.groupBy(F.col("doc_id").alias("hit_id")).agg(F.collect_list(F.struct("item_id", "item_words", "first_word", "start", "end")).alias("places")))
-    items = _small(benchmark.select(F.col(item_id).alias("key"), _words(F.col(item_text)).alias("words")).distinct())
+    places = _small(hits.groupBy(F.col("doc_id").alias("hit_id")).agg(F.collect_list(F.struct("item_id", "item_words", "first_word", "start", "end")).alias("places")), F.size("places") * 40)
+    every = benchmark.select(F.col(item_id).alias("key"), _words(F.col(item_text)).alias("words")).distinct()
+    items = _small(every, F.octet_length(F.array_join("words", " ")) + 24 * F.size("words"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def passages(words: Column) -> Column:
         return F.transform("places", lambda p: F.struct(
@@ -92,8 +114,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
             F.transform(F.sequence(p["start"], p["end"] - 1), lambda k: F.get(words, p["first_word"] + k)).alias("passage")))
 
     equal = F.zip_with("passage", F.slice("words", F.col("start") + 1, F.size("passage")), lambda a, b: a == b)
-    return (
-        docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(places, F.col("doc_id").eqNullSafe(F.col("hit_id")))
+    long = (
+        texts.join(places, F.col("doc_id").eqNullSafe(F.col("hit_id")))
         .select("doc_id", F.explode(_bound(_words(F.col("text")), passages)).alias("at")).select("doc_id", "at.*")
         .join(items, F.col("item_id").eqNullSafe(F.col("key")) & (F.col("item_words") == F.size("words")))
         .withColumn("matched_words", F.size(F.filter(equal, lambda same: same)).cast("long"))
@@ -101,6 +123,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
         .groupBy("doc_id", "item_id").agg(F.max_by(F.struct("matched_words", "item_words", "first_word"), F.struct("matched_words", -F.col("first_word"))).alias("best"))
         .select("doc_id", "item_id", "best.*")
     )
+    return reduce(DataFrame.union, _short_leaks(texts, every), long)
 
 
 def drop_leaks(docs: DataFrame, leaks: DataFrame, doc_id: str = "doc_id") -> DataFrame:

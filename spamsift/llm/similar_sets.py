@@ -66,14 +66,18 @@ def boundary(percent: int) -> int:
     size = 1
     while True:
         keys = sum(comb(size + 1, c) for _, c in _partners(size + 1, percent, size + 1))
-        if keys > (size + 1) * (100 - percent) // 100 + 1 + _COMPARE:
+        # Keys of subsets have eight bits for a size.
+        if size == 255 or keys > (size + 1) * (100 - percent) // 100 + 1 + _COMPARE:
             return size
         size += 1
 
 
 def _size_class(size: np.ndarray, percent: int) -> np.ndarray:
-    """Classes such that sets which can link are in the same or in adjacent ones."""
-    return (np.log(np.maximum(size, 1)) / np.log(100 / percent) * (1 - 1e-9)).astype(np.int64)
+    """Classes such that sets which can link are in the same or in adjacent ones.
+
+    Wider ones than needed do no harm, and keep their number within eight bits.
+    """
+    return (np.log(np.maximum(size, 1)) / np.log(100 / min(percent, 90)) * (1 - 1e-9)).astype(np.int64)
 
 
 def _sets(column: pa.Array, width: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +127,8 @@ def _signatures(docs: DataFrame, width: int, percent: int, common: np.ndarray) -
         for batch in blocks(batches, rows=_ROWS):
             code, offsets = _sets(batch.column("text"), width, shared.value)
             node, count = _nodes(code, offsets), np.diff(offsets)
-            new = np.array([n != 0 and n not in seen and not seen.add(n) for n in node.tolist()], bool)
+            named = batch.column("doc_id").is_valid().to_pylist()  # rows without an id link with nothing, so they stand for none
+            new = np.array([n != 0 and ok and n not in seen and not seen.add(n) for n, ok in zip(node.tolist(), named, strict=True)], bool)
             listed = np.where(new & (count >= least), count + 1 + -percent * count // 100, 0)  # all but what a partner must share
             subsets = {i: _subset_keys(code[offsets[i] : offsets[i + 1]], percent, most) for i in np.flatnonzero(new & (count <= most)).tolist()}
             class_ = np.repeat(_size_class(count, percent), listed).astype(np.uint64)
@@ -416,6 +421,13 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str
 
 
 def keep_first(docs: DataFrame, groups: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """One document of each group: the one whose id names it; rows without an id stay."""
+    """One document of each group: the one whose id names it; rows without an id stay.
+
+    Of rows that share an id, one stays.
+    """
     gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(gone, doc_id, "left_anti")
+    left = docs.join(gone, doc_id, "left_anti")
+    repeated = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias(doc_id)).count().where("count > 1").select(doc_id).checkpoint()
+    if repeated.isEmpty():
+        return left
+    return left.join(repeated, doc_id, "left_anti").unionByName(left.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id]))

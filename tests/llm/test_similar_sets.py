@@ -47,13 +47,24 @@ def corpus(seed):
     return list(enumerate(rows))
 
 
-@pytest.mark.parametrize(("seed", "width", "percent"), [(1, 4, 85), (2, 5, 80), (3, 1, 60)])
+@pytest.mark.parametrize(("seed", "width", "percent"), [(1, 4, 85), (2, 5, 80), (3, 1, 60), (4, 4, 97), (5, 4, 100)])
 def test_components_equal_all_pairs(spark, seed, width, percent):
     rows = corpus(seed)
     got = similar_sets.join_similar(spark.createDataFrame(rows, "doc_id long, text string"), width, percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute(rows, width, percent)
 
 
+def test_a_row_without_an_id_hides_no_link(spark):
+    words = [f"w{k}" for k in range(200)]
+    near = " ".join([*words[:-1], "other"])
+    rows = [(None, " ".join(words)), (1, " ".join(words)), (2, near)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = similar_sets.join_similar(docs)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {None: None, 1: 1, 2: 1}
+    twice = docs.union(docs.where("doc_id = 1"))
+    assert sorted(str(r.doc_id) for r in similar_sets.keep_first(twice, similar_sets.join_similar(twice)).collect()) == ["1", "None"]
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c d e f g", 0), (1, "a b c d e f g", 0), (2, "a b c d e f g", 0), (None, "a b c d e f g", 0), (3, None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, node int")
