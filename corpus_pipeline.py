@@ -31,8 +31,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    leaks = benchmark_leaks.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return benchmark_leaks.drop_leaks(docs, leaks).select(docs.columns)
+    # A document without an id is told by its text.
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+    leaks = benchmark_leaks.find_leaks(keyed, read_table(spark, data_dir, "benchmark"), doc_id="_key")
+    return benchmark_leaks.drop_leaks(keyed, leaks, "_key").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
