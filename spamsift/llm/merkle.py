@@ -13,11 +13,15 @@ equality, and searched for the edited parts without the document.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from spamsift.llm.words import _BYTE_VALUES, _SPACE, _powers, bytes_of, mix
+from spamsift.llm.words import _BYTE_VALUES, _SPACE, _powers, blocks, bytes_of, mix
 
 #: A piece ends after one word in `_PIECE`, a section after one paragraph in `_SECTION`.
 _PIECE, _SECTION = 3, 4
@@ -71,24 +75,37 @@ def _root(text: bytes, sections: list[str] | None = None) -> str:
     return hashlib.blake2b(text, digest_size=16, key=hashlib.blake2b(below.encode(), digest_size=16).digest()).hexdigest() + ("/" + below if below else "")
 
 
-def _pieces(fingerprint: str) -> np.ndarray:
-    """Sorted piece hashes of a fingerprint; the n-th copy of one is told from the first."""
-    joined = "".join(p[_DIGITS:] for s in fingerprint.split("/")[1:] for p in s.split(".")[1:])
-    even = np.frombuffer(bytes.fromhex(joined), np.uint8).reshape(-1, _DIGITS // 2).astype(np.int64)
-    code = np.sort(even @ (256 ** np.arange(_DIGITS // 2, dtype=np.int64)))
-    copy = np.arange(len(code)) - np.searchsorted(code, code)
-    return code + (copy << 41)
+def _held(branch: str) -> int:
+    """Pieces under a section, or a paragraph, of a fingerprint."""
+    paragraphs = branch.count(".")
+    return (len(branch) - paragraphs) // _DIGITS - max(paragraphs, 0) - 1
+
+
+def _unmatched(one: list[str], other: list[str]) -> tuple[list[str], list[str], int]:
+    """Branches of two lists that have no equal in the other, and the pieces under those that have."""
+    common = Counter(one) & Counter(other)
+    if not common:
+        return one, other, 0
+    rest = [list((Counter(side) - common).elements()) for side in (one, other)]
+    return *rest, sum(_held(branch) * n for branch, n in common.items())
 
 
 def likeness(one: str, other: str) -> float:
-    """Share of pieces that two trees have in common, 0 to 1; 1 only for equal roots."""
+    """Share of pieces that two trees have in common, 0 to 1; 1 only for equal roots.
+
+    The trees are compared from the top: what lies under equal sections and equal
+    paragraphs counts as shared without a look at it.
+    """
     if one == other:
         return 1.0
-    a, b = _pieces(one), _pieces(other)
-    if not len(a) or not len(b):
+    sections = [text.split("/")[1:] for text in (one, other)]
+    total = sum(map(_held, sections[0])) + sum(map(_held, sections[1]))
+    if not sections[0] or not sections[1] or not total:
         return 0.0
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return min(2 * shared / (len(a) + len(b)), 0.999)
+    *sections, shared = _unmatched(*sections)
+    *paragraphs, more = _unmatched(*([p for s in side for p in s.split(".")[1:]] for side in sections))
+    pieces = [Counter(p[k : k + _DIGITS] for p in side for k in range(_DIGITS, len(p), _DIGITS)) for side in paragraphs]
+    return min(2 * (shared + more + (pieces[0] & pieces[1]).total()) / total, 0.999)
 
 
 def edits(one: str, other: str) -> list[tuple[int, int]]:
@@ -100,3 +117,23 @@ def edits(one: str, other: str) -> list[tuple[int, int]]:
     known = {p for s in theirs.values() for p in s.split(".")[1:]}
     return [(i, j) for i, s in enumerate(one.split("/")[1:]) if s.split(".")[0] not in theirs
             for j, p in enumerate(s.split(".")[1:]) if p not in known]
+
+
+def compare_texts(docs: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
+    """Append `fingerprint` of the column `text`, and how it is like other columns.
+
+    For each `{column: name}` of `others`, that column's fingerprint is appended as
+    `name`_fingerprint and its likeness to the text as near_`name`.  Null texts
+    count as empty; every row stays; columns named like the new ones are replaced.
+    """
+    new = ["fingerprint", *(f"{n}_fingerprint" for n in others.values()), *(f"near_{n}" for n in others.values())]
+    columns = [f for f in docs.schema.fields if f.name not in new]
+    schema = StructType([*columns, *(StructField(n, DoubleType() if n.startswith("near_") else StringType()) for n in new)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, text, 400_000):
+            own, *found = (fingerprints(batch.column(c)) for c in (text, *others))
+            near = [[likeness(a, b) for a, b in zip(own, x, strict=True)] for x in found]
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in columns), *map(pa.array, (own, *found, *near))], schema.names)
+
+    return docs.mapInArrow(run, schema)

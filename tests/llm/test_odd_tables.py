@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from spamsift.llm import benchmark_leaks, chat_format, language, pieces, quality, revisits, secret_scan, similar_sets, suffix_tree
+from spamsift.llm import benchmark_leaks, chat_format, language, merkle, pieces, quality, revisits, secret_scan, similar_sets, suffix_tree
 
 DRAW = random.Random(9)
 WORDS = {"en": "the cat and this thing were there with them house water".split(),
@@ -41,6 +41,7 @@ def operators(spark, docs, passage):
     yield quality.score(docs, quality.fit(docs, docs.select("doc_id", F.lit(1).alias("quality")))), n
     yield pieces.encode_texts(docs, pieces.load(pieces.model_path()), keep=["doc_id"]), n
     yield secret_scan.scan(docs), n
+    yield merkle.compare_texts(docs, "text", {"text": "same", "lang": "lang"}), n
     yield benchmark_leaks.find_leaks(docs, bench), None
     yield chat_format.format_chats(docs.select(F.col("doc_id").alias("conv_id"), F.lit(0).alias("turn"), F.lit("user").alias("role"), "text", *CLASHING)), None
     yield revisits.resolve(docs.select(
