@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spamsift.functions.times import utc_date
 from spamsift.operators import attributes as attrs
 from spamsift.operators import models
+from spamsift.operators.blocklist import sharing_posts
 from spamsift.operators.links import distinct_link_sets, seed_urls
 from spamsift.schemas import LINK_SET_DDL
 from spamsift.session import scratch_path
@@ -278,6 +279,43 @@ def polluter_link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.countDistinct("url").alias("links")))
 
 
+def scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible landed posts, each with the ``score`` of its attribute row."""
+    posts = attrs.eligible_posts(read_table(spark, data_dir, "tweets"))
+    return posts.withColumn("score", batch_model(spark, data_dir).probability(attrs.post_features(False)))
+
+
+def audit_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per blocked link, how often it is listed, and the posts and accounts that
+    share it: all of them, those that are spam, and verified accounts, which hint
+    at a link that was blocked by mistake."""
+    listed = read_table(spark, data_dir, "blocklist")
+    spam = scored_posts(spark, data_dir).filter(models.flag(F.col("score")) == 1)
+    flags = {"spam": F.lit(False), "verified": F.coalesce(F.col("user.verified"), F.lit(False))}
+    posts = read_table(spark, data_dir, "tweets").withColumns(flags).unionByName(spam.drop("score").withColumns(flags | {"spam": F.lit(True)}))
+    ids = posts.select("entities", "spam", "verified", F.col("id_str").alias("post"), F.col("user.id_str").alias("account"))
+    shared = sharing_posts(listed, ids, ["post", "account", "spam", "verified"])
+    counts = shared.groupBy("link").agg(
+        F.count_distinct("post").alias("posts"), F.count_distinct("account").alias("accounts"),
+        F.count_distinct(F.when(F.col("spam"), F.col("post"))).alias("spam_posts"),
+        F.count_distinct(F.when(F.col("spam"), F.col("account"))).alias("spam_accounts"),
+        F.count_distinct(F.when(F.col("verified"), F.col("account"))).alias("verified_accounts"))
+    entries = listed.groupBy("link").agg(F.count(F.lit(1)).alias("entries"))
+    return entries.join(counts, "link", "left").fillna(0)
+
+
+def missed_spam_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that share blocked links although no model run flagged them:
+    candidates for review, and for new training data."""
+    posts = scored_posts(spark, data_dir).select("entities", "score", F.col("id_str").alias("post"), F.col("user.id_str").alias("user_id"))
+    posts = posts.filter(F.col("user_id").isNotNull())
+    blocked = sharing_posts(read_table(spark, data_dir, "blocklist"), posts, ["user_id", "post"]).groupBy("user_id").agg(
+        F.count_distinct("post").alias("blocked_posts"), F.count_distinct("link").alias("blocked_links"))
+    suspects = blocked.join(spam_accounts(spark, data_dir).select("user_id"), "user_id", "left_anti")
+    accounts = posts.groupBy("user_id").agg(F.count_distinct("post").alias("posts"), F.max("score").alias("top_score"))
+    return suspects.join(accounts, "user_id").select("user_id", "posts", "blocked_posts", "blocked_links", "top_score")
+
+
 def cohort_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day and cohort of the scored attribute rows: rows and
     distinct accounts, to follow polluter activity over time."""

@@ -135,6 +135,24 @@ def recrawl_blocklist(spark: SparkSession, data_dir: str, out: str | None = None
     return found
 
 
+def extend_blocklist(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Crawl from the current spam links, append what is found to the URL log, and
+    add the log's links to the blocklist; returns those that it lacked.
+
+    ``out`` keeps the log, which starts with the table ``url_log``, and the
+    extended and published blocklist.
+    """
+    out = out or scratch_path(spark, "extended-blocklist")
+    write_url_log(read_table(spark, data_dir, "url_log"), f"{out}/url_log", mode="ignore")
+    reached = crawl_links(spark, data_dir, max_pages=None, url_log=f"{out}/url_log").select(F.col("url").alias("link"))
+    old = read_table(spark, data_dir, "blocklist")
+    found = bl.unlisted_links(read_url_log(spark, f"{out}/url_log"), reached, old)
+    found.write.mode("overwrite").parquet(f"{out}/added")
+    added = spark.read.parquet(f"{out}/added")
+    _publish(spark, old, old.select("link", "tco").unionByName(added.select("link", F.lit(None).cast("string").alias("tco"))), out)
+    return added
+
+
 def crawl_host_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links from pages of one host to URLs of another, per pair of hosts, with
     the links that lead back, to spot link farms."""

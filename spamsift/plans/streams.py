@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.operators import keywords, models, sampling
+from spamsift.plans.batch import correct_history
 from spamsift.session import scratch_path
 from spamsift.sources import posts as post_io
 from spamsift.sources.tables import read_table, stream_table
@@ -185,6 +186,19 @@ def stream_spam_links(spark: SparkSession, data_dir: str, out: str | None = None
     return stream_classify.read_spam_links(spark, f"{base}/links")
 
 
+def alert_new_spammers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One alert for every account that posts spam on the stream and that the
+    corrected history doesn't know as a spammer.  ``out`` keeps the alerts and the
+    stream's position: a later start with it reads only new lines."""
+    base = out or scratch_path(spark, "alerts")
+    known = correct_history(spark, data_dir, scratch_path(spark, "known-spammers")).filter("flagged = 1").select("screen_name").distinct()
+    model = _save_and_load(spark, models.train_stream_model_converged(_honeypot(spark, data_dir)),
+                           "stream-model")
+    start_table(_lines_stream(spark, data_dir), lambda lines: stream_classify.alert_rows(lines, model, known),
+                f"{base}/alerts", f"{base}/_checkpoint").awaitTermination()
+    return stream_classify.read_alerts(spark, f"{base}/alerts")
+
+
 def stream_class_counts(spark: SparkSession, data_dir: str, window: str = "5 minutes",
                         out: str | None = None) -> DataFrame:
     """Spam and ham counts of classified client posts per arrival window, kept

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from spamsift.functions.urls import clean_url, strip_trailing_newlines
 from spamsift.schemas import BLOCKLIST_DDL, LINK_SET_DDL, schema
 
+#: What stands for a newline and a carriage return inside a line of the URL log.
+LINE_BREAKS = "\x1e\x1f"
 BLOCKLIST_OPENING = '{"links": ['
 
 
@@ -64,13 +66,14 @@ def read_blocklist_document(spark: SparkSession, path: str) -> DataFrame:
 def write_url_log(links: DataFrame, path: str, mode: str = "append") -> None:
     """One URL per line: the crawl appends, re-seeding overwrites.
 
-    Line breaks inside a URL are left out, as browsers do when they follow it."""
-    links.select(F.regexp_replace(links.columns[0], r"[\r\n]", "").alias("value")).write.mode(mode).text(path)
+    Line breaks inside a URL are written as separator characters, which no URL
+    has, so that every entry stays on a line; :func:`read_url_log` restores them."""
+    links.select(F.translate(links.columns[0], "\n\r", LINE_BREAKS).alias("value")).write.mode(mode).text(path)
 
 
 def read_url_log(spark: SparkSession, path: str) -> DataFrame:
-    """URL-log lines as ``link``, one row per line."""
-    return spark.read.text(path).select(F.col("value").alias("link"))
+    """URL-log lines as ``link``, one row per line, line breaks inside them restored."""
+    return spark.read.text(path).select(F.translate("value", LINE_BREAKS, "\n\r").alias("link"))
 
 
 def url_log_entries(url_log: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ def test_url_log_keeps_a_url_with_line_breaks_in_one_row(spark, tmp_path):
     links = spark.createDataFrame([("http://a.example/x\ny",), ("http://b.example/\r\n",), ("http://c.example/",)], "url STRING")
     documents.write_url_log(links, str(tmp_path / "log"))
     assert sorted(r.link for r in documents.read_url_log(spark, str(tmp_path / "log")).collect()) == [
-        "http://a.example/xy", "http://b.example/", "http://c.example/"]
+        "http://a.example/x\ny", "http://b.example/\r\n", "http://c.example/"]
 
 
 def test_attaching_a_day_twice_is_harmless(spark, tmp_path):
