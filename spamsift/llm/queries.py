@@ -18,7 +18,7 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = suffix_tree.remainder("doc_id", 7) == 2
     tree = suffix_tree.fit(docs.where(~held_out))
-    return suffix_tree.score(docs, tree).select(
+    return suffix_tree.score(docs, tree, learnt=~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
 
