@@ -21,7 +21,8 @@ JOBS = {
         "score_attributes", "score_attributes_compat", "seed_links_roundtrip", "text_entity_counts",
         "append_scored_history", "bigram_features", "cluster_posts", "cluster_examples",
         "polluter_link_hosts", "cohort_daily_counts", "spam_accounts", "correct_history",
-        "compare_models")},
+        "compare_models", "audit_blocklist", "missed_spam_accounts", "spam_campaigns", "rate_keywords",
+        "feature_drift")},
     "distinct_link_sets": batch.distinct_link_sets_job,
     "daily_run": daily.daily_run,
     **{name: getattr(dashboard, name) for name in (
@@ -34,13 +35,14 @@ JOBS = {
         "extract_page_links", "crawlable_links", "resolve_relative_links", "crawl_links",
         "crawl_log_compat", "merge_blocklist", "merge_blocklist_compat", "reseed_from_blocklist",
         "match_blocklist", "blocklist_document_roundtrip", "publish_browser_blocklist",
-        "recrawl_blocklist", "crawl_host_links")},
+        "recrawl_blocklist", "crawl_host_links", "extend_blocklist", "explain_blocked_links",
+        "rank_spam_urls")},
     **{name: getattr(streams, name) for name in (
         "land_raw_posts", "read_landed_posts", "decode_client_posts", "stream_features",
         "track_keywords", "train_stream_model", "train_stream_model_converged",
         "stream_model_accuracy", "classify_stream", "classify_stream_compat", "attach_predictions",
         "collect_stream_batches", "collect_until_target", "stream_class_counts",
-        "stream_spam_links")},
+        "stream_spam_links", "alert_new_spammers")},
 }
 
 

@@ -4,7 +4,7 @@ Terms match whole tokens ignoring case, where a token is a maximal run of
 Unicode letters, decimal digits and underscores.  Each post's distinct tokens
 are joined with the term list, whatever its length, so only tokens and line ids
 are shuffled.  On a stream, ``streaming.sink.start_table`` applies this to every
-micro-batch.
+micro-batch.  :func:`rate_words` tells which words are worth tracking.
 """
 
 from __future__ import annotations
@@ -43,3 +43,27 @@ def track_keywords(lines: DataFrame, terms: DataFrame) -> DataFrame:
     return (exploded.join(normalised_terms(terms), "term")
                     .groupBy("line_id")
                     .agg(F.array_sort(F.collect_set("term")).alias("matched")))
+
+
+def rate_words(posts: DataFrame, terms: DataFrame) -> DataFrame:
+    """How much each word of ``posts (id_str, text, flagged)`` marks spam:
+    ``(word, posts, spam_posts, tracked, lift)``.
+
+    A post counts once per word, however often it was landed, and as spam when any
+    of its rows is flagged.  ``lift`` is the share of spam among the word's posts,
+    divided by that among all posts; null without such posts or without spam.
+    Terms that no post has appear with zero posts.
+    """
+    words = F.array_distinct(F.coalesce(text_tokens("text"), F.array().cast("array<string>")))
+    # The empty word stands for all posts.  Rows are dealt by post, so only counts per word are shuffled again.
+    counts = (posts.select("id_str", "text", "flagged").repartition("id_str")
+                   .select("id_str", "flagged", F.explode(F.array_append(words, F.lit(""))).alias("word"))
+                   .groupBy("id_str", "word").agg(F.max("flagged").alias("spam"))
+                   .groupBy("word").agg(F.count(F.lit(1)).alias("posts"), F.sum("spam").alias("spam_posts")).checkpoint())
+    every = counts.filter(F.col("word") == "").first()
+    spam_share = every.spam_posts / every.posts if every else 0.0
+    lift = F.when((F.col("posts") > 0) & F.lit(spam_share > 0), F.col("spam_posts") / F.col("posts") / F.lit(spam_share))
+    tracked = normalised_terms(terms).select(F.col("term").alias("word"), F.lit(True).alias("tracked"))
+    return (counts.filter(F.col("word") != "").join(tracked, "word", "full")
+                  .fillna(0, ["posts", "spam_posts"]).fillna(False, ["tracked"])
+                  .select("word", "posts", "spam_posts", "tracked", lift.alias("lift")))

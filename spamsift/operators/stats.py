@@ -268,3 +268,32 @@ def approx_distinct_posters(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct accounts per cohort (HyperLogLog++ sketches)."""
     return with_cohort(df).groupBy("cohort").agg(
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("posters"))
+
+
+def distribution_drift(df: DataFrame, base: DataFrame, measures: list[str], group: str) -> DataFrame:
+    """Per group and measure, how far its values are from those of ``base``:
+    ``(group, measure, rows, mean, base_mean, distance)``.
+
+    ``distance`` is the largest gap between the shares of values up to any number
+    (the Kolmogorov-Smirnov statistic).  Between two values of a group its own share
+    stands still, so the gap is largest at one of them or just below it, and base
+    values are ranked once, at the values of all groups.  Nulls are left out; without
+    base values, ``base_mean`` and ``distance`` are null.
+    """
+    own = value_counts(df.filter(F.col(group).isNotNull()), measures, group).checkpoint()
+    base_counts = (long_values(base.select(F.lit(0).alias("_base"), *measures), measures, "_base")
+                   .groupBy("measure", "value").agg(F.count(F.lit(1)).alias("cnt")))
+    points = (base_counts.unionByName(own.select("measure", "value", F.lit(0).cast("bigint").alias("cnt")))
+                         .groupBy("measure", "value").agg(F.sum("cnt").alias("cnt")))
+    ranked = running_counts(points, ["measure"]).select(
+        "measure", "value", F.col("hi").alias("base_hi"), (F.col("lo") - 1).alias("base_below"), F.col("cnt").alias("base_cnt"))
+    base_sizes = ranked.groupBy("measure").agg(
+        F.sum("base_cnt").alias("base_n"),
+        F.try_divide(F.sum(F.col("value") * F.col("base_cnt")), F.sum("base_cnt")).alias("base_mean"))
+    sizes = group_sizes(own, group).select(group, "measure", "n", "mean").join(F.broadcast(base_sizes), "measure")
+    upto = F.abs(F.col("hi") / F.col("n") - F.try_divide("base_hi", "base_n"))
+    below = F.abs((F.col("lo") - 1) / F.col("n") - F.try_divide("base_below", "base_n"))
+    return (own.join(ranked, ["measure", "value"]).join(F.broadcast(sizes), [group, "measure"])
+               .groupBy(group, "measure")
+               .agg(F.first("n").alias("rows"), F.first("mean").alias("mean"), F.first("base_mean").alias("base_mean"),
+                    F.max(F.greatest(upto, below)).alias("distance")))

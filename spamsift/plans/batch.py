@@ -389,3 +389,37 @@ def compare_models(spark: SparkSession, data_dir: str, seed: int = 42, folds: in
         rows.unpersist()
     return spark.createDataFrame(results, "model STRING, threshold DOUBLE, rows BIGINT, accuracy DOUBLE, "
                                           "precision DOUBLE, recall DOUBLE, auc DOUBLE")
+
+
+def spam_campaigns(spark: SparkSession, data_dir: str, min_shared: int = 2) -> DataFrame:
+    """Spam accounts of the corrected history and the landed posts, grouped into
+    campaigns: accounts that post at least ``min_shared`` of the same links,
+    directly or through others."""
+    from spamsift.operators.campaigns import campaigns
+
+    stored = correct_history(spark, data_dir).filter(F.col("flagged") == 1).select("user_id", "tweeted_urls")
+    landed = scored_posts(spark, data_dir).filter(models.flag(F.col("score")) == 1).select(
+        F.col("user.id_str").alias("user_id"), F.col("entities.urls").alias("tweeted_urls"))
+    shares = [rows.select("user_id", F.explode("tweeted_urls.expanded_url").alias("link")) for rows in (stored, landed)]
+    return campaigns(shares[0].unionByName(shares[1]), min_shared)
+
+
+def rate_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the scored posts with its posts, those that are spam, and how
+    much more spam that is than usual, to revise the tracked terms."""
+    from spamsift.operators.keywords import rate_words
+
+    posts = scored_posts(spark, data_dir).select("id_str", "text", models.flag(F.col("score")).alias("flagged"))
+    return rate_words(posts.filter(F.col("flagged").isNotNull()), read_table(spark, data_dir, "tracked_terms"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day and feature of the batch model, how far the attribute rows'
+    values are from those it was trained on; growing distances call for new
+    training data."""
+    from spamsift.operators.stats import distribution_drift
+
+    rows = attrs.daily_attributes(read_table(spark, data_dir, "tweets"), DEFAULT_RUN_TS)
+    trained = models.batch_training_rows(read_table(spark, data_dir, "honeypot_tweets"))
+    drift = distribution_drift(rows, trained, models.BATCH_FEATURES, "day")
+    return drift.select("day", F.col("measure").alias("feature"), "rows", "mean", F.col("base_mean").alias("training_mean"), "distance")

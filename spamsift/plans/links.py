@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.operators import blocklist as bl
-from spamsift.operators import links
+from spamsift.operators import link_graph, links
 from spamsift.plans.batch import suspicious_links
 from spamsift.session import scratch_path
 from spamsift.sources.documents import (read_blocklist_document, read_url_log,
@@ -157,3 +157,23 @@ def crawl_host_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links from pages of one host to URLs of another, per pair of hosts, with
     the links that lead back, to spot link farms."""
     return links.host_links(links.extract_page_links(_pages(spark, data_dir)))
+
+
+def explain_blocked_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per blocked link, the shortest chain of page links that leads to it from a
+    link in a spam post; null for links that none leads to."""
+    blocked = bl.merge_blocklist(read_table(spark, data_dir, "blocklist"), read_table(spark, data_dir, "url_log"))
+    edges = links.crawl_edges(links.extract_page_links(_pages(spark, data_dir))).persist()
+    chains = link_graph.shortest_chains(suspicious_links(spark, data_dir), edges)
+    edges.unpersist()
+    found = blocked.select("link").distinct().join(chains.withColumnRenamed("url", "link"), "link", "left")
+    return found.select("link", (F.size("path") - 1).alias("depth"), "path")
+
+
+def rank_spam_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """URLs that the links of spam posts lead to, by how often someone who follows
+    links from there arrives at them."""
+    edges = links.crawl_edges(links.extract_page_links(_pages(spark, data_dir))).persist()
+    ranked = link_graph.visit_shares(suspicious_links(spark, data_dir), edges)
+    edges.unpersist()
+    return ranked
