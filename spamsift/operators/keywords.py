@@ -9,7 +9,7 @@ micro-batch.  :func:`rate_words` tells which words are worth tracking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spamsift.sources.posts import CORRUPT_COLUMN, is_json_object
@@ -45,6 +45,24 @@ def track_keywords(lines: DataFrame, terms: DataFrame) -> DataFrame:
                     .agg(F.array_sort(F.collect_set("term")).alias("matched")))
 
 
+def word_counts(posts: DataFrame) -> DataFrame:
+    """``(word, posts, spam_posts)`` of ``posts (id_str, text, flagged)``; the empty word stands for all posts.
+
+    A post's words are told apart within its own row, so no task holds those of many posts.
+    """
+    def words(rows: Column) -> Column:
+        tokens = F.transform(rows, lambda r: F.array_append(F.coalesce(text_tokens(r["text"]), F.array().cast("array<string>")), F.lit("")))
+        return F.array_distinct(F.flatten(tokens))
+
+    landed = posts.groupBy("id_str").agg(F.collect_set(F.struct("text", "flagged")).alias("rows"))
+    marked = landed.select(words(F.col("rows")).alias("words"), words(F.filter("rows", lambda r: r["flagged"] == 1)).alias("spam"))
+    def mark(column: Column, spam: int) -> Column:
+        return F.transform(column, lambda w: F.struct(w.alias("word"), F.lit(spam).alias("spam")))
+
+    each = F.explode(F.concat(mark(F.array_except("words", "spam"), 0), mark(F.col("spam"), 1)))
+    return marked.select(each.alias("w")).groupBy("w.word").agg(F.count(F.lit(1)).alias("posts"), F.sum("w.spam").alias("spam_posts"))
+
+
 def rate_words(posts: DataFrame, terms: DataFrame) -> DataFrame:
     """How much each word of ``posts (id_str, text, flagged)`` marks spam:
     ``(word, posts, spam_posts, tracked, lift)``.
@@ -54,12 +72,7 @@ def rate_words(posts: DataFrame, terms: DataFrame) -> DataFrame:
     divided by that among all posts; null without such posts or without spam.
     Terms that no post has appear with zero posts.
     """
-    words = F.array_distinct(F.coalesce(text_tokens("text"), F.array().cast("array<string>")))
-    # The empty word stands for all posts.  Rows are dealt by post, so only counts per word are shuffled again.
-    counts = (posts.select("id_str", "text", "flagged").repartition("id_str")
-                   .select("id_str", "flagged", F.explode(F.array_append(words, F.lit(""))).alias("word"))
-                   .groupBy("id_str", "word").agg(F.max("flagged").alias("spam"))
-                   .groupBy("word").agg(F.count(F.lit(1)).alias("posts"), F.sum("spam").alias("spam_posts")).checkpoint())
+    counts = word_counts(posts).checkpoint()
     every = counts.filter(F.col("word") == "").first()
     spam_share = every.spam_posts / every.posts if every else 0.0
     lift = F.when((F.col("posts") > 0) & F.lit(spam_share > 0), F.col("spam_posts") / F.col("posts") / F.lit(spam_share))
