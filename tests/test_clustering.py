@@ -1,6 +1,7 @@
 """Bigram counts against Python, and the clustering laws."""
 
 import os
+import time
 from collections import Counter
 
 import numpy as np
@@ -47,3 +48,11 @@ def test_cluster_examples_are_cluster_nine_among_first_posts(spark, data_root):
     want = {k for k in first if assigned[k] == 9}
     got = {(r.id_str, r.text) for r in batch.cluster_examples(spark, data_dir).collect()}
     assert got == want
+
+
+def test_bigrams_of_a_long_text_take_linear_time(spark):
+    posts = spark.createDataFrame([("1", "a\U0001f600b " * 150_000), ("2", "x"), ("3", "")], "id_str string, text string")
+    start = time.monotonic()
+    got = {(r.id_str, r.bigram): r["count"] for r in clustering.bigram_counts(posts).drop("text").collect()}
+    assert got == {("1", "a\U0001f600"): 150_000, ("1", "\U0001f600b"): 150_000, ("1", "b "): 150_000, ("1", " a"): 149_999}
+    assert time.monotonic() - start < 20
