@@ -169,3 +169,11 @@ def test_field_report_counts_filled_fields(spark, tmp_path):
     (tmp_path / "none").mkdir()
     (tmp_path / "none" / "part.json").write_text("")
     assert not any(r.records for r in posts.field_report(spark, str(tmp_path / "none")).collect())
+
+
+def test_field_report_counts_records_that_repeat_a_name(spark, tmp_path):
+    # Made-up line: valid JSON in which one name stands twice.
+    (tmp_path / "day").mkdir()
+    (tmp_path / "day" / "part").write_text('{"id_str": "1", "id_str": "2", "new": {"deep": [null, 3]}}\n', encoding="utf-8")
+    got = {r.field: r.records for r in posts.field_report(spark, str(tmp_path / "*")).collect() if r.records}
+    assert got == {"id_str": 1, "new.deep": 1}
