@@ -16,6 +16,9 @@ from spamsift.sources.posts import CORRUPT_COLUMN, is_json_object
 
 TOKEN_SPLIT = r"[^\p{L}\p{Nd}_]+"
 
+# Posts whose rows one task brings together by their id; their texts are held meanwhile.
+POSTS_PER_TASK = 50_000
+
 
 def normalised_terms(terms: DataFrame) -> DataFrame:
     """Trimmed, lower-cased, distinct terms."""
@@ -49,12 +52,14 @@ def word_counts(posts: DataFrame) -> DataFrame:
     """``(word, posts, spam_posts)`` of ``posts (id_str, text, flagged)``; the empty word stands for all posts.
 
     A post's words are told apart within its own row, so no task holds those of many posts.
+    Larger inputs are dealt to more tasks, so that each holds the texts of as many posts as before.
     """
+    tasks = max(int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions")), posts.count() // POSTS_PER_TASK)
     def words(rows: Column) -> Column:
         tokens = F.transform(rows, lambda r: F.array_append(F.coalesce(text_tokens(r["text"]), F.array().cast("array<string>")), F.lit("")))
         return F.array_distinct(F.flatten(tokens))
 
-    landed = posts.groupBy("id_str").agg(F.collect_set(F.struct("text", "flagged")).alias("rows"))
+    landed = posts.repartition(tasks, "id_str").groupBy("id_str").agg(F.collect_set(F.struct("text", "flagged")).alias("rows"))
     marked = landed.select(words(F.col("rows")).alias("words"), words(F.filter("rows", lambda r: r["flagged"] == 1)).alias("spam"))
     def mark(column: Column, spam: int) -> Column:
         return F.transform(column, lambda w: F.struct(w.alias("word"), F.lit(spam).alias("spam")))
