@@ -56,3 +56,13 @@ def test_bigrams_of_a_long_text_take_linear_time(spark):
     got = {(r.id_str, r.bigram): r["count"] for r in clustering.bigram_counts(posts).drop("text").collect()}
     assert got == {("1", "a\U0001f600"): 150_000, ("1", "\U0001f600b"): 150_000, ("1", "b "): 150_000, ("1", " a"): 149_999}
     assert time.monotonic() - start < 20
+
+
+def test_vectors_of_a_long_text_take_linear_time(spark):
+    posts = spark.createDataFrame([("1", "a\U0001f600\n" * 150_000), ("2", "x"), ("3", ""), ("4", "\U0001f600\U0001f601\U0001f600")], "id_str string, text string")
+    start = time.monotonic()
+    got = {r.id_str: sorted(r.features.values) for r in clustering.bigram_vectors(posts).drop("text").collect()}
+    assert got == {"1": [149_999, 150_000, 150_000], "2": [], "3": [], "4": [1, 1]}
+    assert time.monotonic() - start < 20
+    pairs = posts.where("id_str = '4'").select(clustering.bigrams("text")).first()[0]
+    assert pairs == ["\U0001f600\U0001f601", "\U0001f601\U0001f600"]
