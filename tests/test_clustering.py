@@ -66,3 +66,12 @@ def test_vectors_of_a_long_text_take_linear_time(spark):
     assert time.monotonic() - start < 20
     pairs = posts.where("id_str = '4'").select(clustering.bigrams("text")).first()[0]
     assert pairs == ["\U0001f600\U0001f601", "\U0001f601\U0001f600"]
+
+
+def test_posts_are_compared_in_blocks_with_the_same_centres(spark):
+    posts = spark.range(200).selectExpr("string(id) id_str", "repeat(concat(char(97 + id % 7), char(98 + id % 5)), int(1 + id % 9)) text")
+    vectors = clustering.bigram_vectors(posts, 100).cache()
+    model = clustering.fit_clusters(vectors, k=3)
+    single = clustering.KMeans(k=3, maxIter=20, seed=42, predictionCol="cluster", solver="row").fit(vectors)
+    assert model.getSolver() == "block"
+    assert np.allclose(model.clusterCenters(), single.clusterCenters())
