@@ -58,6 +58,15 @@ def test_bigrams_of_a_long_text_take_linear_time(spark):
     assert time.monotonic() - start < 20
 
 
+def test_bigrams_of_repeated_and_odd_posts(spark):
+    rows = [("1", "abab"), ("1", "abab"), ("1", "bab"), (None, "abab"), ("2", None), ("3", ""), ("4", "b"), ("5", "\0\U0001f600\0\U0001f600")]
+    posts = spark.createDataFrame(rows, "id_str string, text string").coalesce(1)
+    got = sorted((r.id_str or "", r.text, r.bigram, r["count"]) for r in clustering.bigram_counts(posts).collect())
+    assert got == [("", "abab", "ab", 2), ("", "abab", "ba", 1), ("1", "abab", "ab", 2), ("1", "abab", "ba", 1), ("1", "bab", "ab", 1), ("1", "bab", "ba", 1),
+                   ("5", "\0\U0001f600\0\U0001f600", "\0\U0001f600", 2), ("5", "\0\U0001f600\0\U0001f600", "\U0001f600\0", 1)]
+    assert clustering.bigram_counts(posts.where("text = ''")).count() == 0
+
+
 def test_vectors_of_a_long_text_take_linear_time(spark):
     posts = spark.createDataFrame([("1", "a\U0001f600\n" * 150_000), ("2", "x"), ("3", ""), ("4", "\U0001f600\U0001f601\U0001f600")], "id_str string, text string")
     start = time.monotonic()
