op10_find_benchmark_leaks: hash word windows in compiled code, once per text

Symptom: Searching 0.51 GB of documents for benchmark passages took 472 CPU seconds in tasks per input GB.
Evidence: The profile was mostly interpreted lambda functions; the plan also held every text's seeds twice, since exploding a column made Spark filter on it first and compute it again.
Fix: Each window's place is exploded first and its words are hashed in plain expressions, which Spark compiles into one stage with the join on a single 64-bit key; leaks found are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 496 -> 243 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3399 -> 1182 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 88 -> 26 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 236 -> 184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -26,10 +26,6 @@ SPAN = 7
 MAX_BROADCAST, MAX_BYTES = 2_000_000, 50_000_000
 
 
-def _hash_at(words: Column, mask: tuple[int, ...]) -> Callable[[Column], Column]:
-    return lambda i: F.xxhash64(*(F.get(words, i + k) for k in mask))
-
-
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
@@ -39,24 +35,14 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _seeds(text: Column) -> Column:
-    """Seeds of every window: those of the first mask by position, then those of the second."""
-
-    def of(w: Column) -> Column:
-        last = F.size(w) - SPAN
-        return F.when(last >= 0, F.concat(*(
-            F.transform(F.sequence(F.lit(0), last), _hash_at(w, mask))
-            for mask in MASKS)))
-
-    return _bound(_words(text), of)
-
-
-def _exploded(rows: DataFrame, key: str, text: str, name: str) -> DataFrame:
-    """One row per seed: key, number of windows, mask, position, seed."""
-    seeds = rows.select(F.col(key).alias(name), _seeds(F.col(text)).alias("seeds"))
-    each = seeds.select(name, (F.size("seeds") / len(MASKS)).cast("int").alias(f"{name}_windows"), F.posexplode("seeds").alias("at", "seed"))
-    mask = F.when(F.col("at") >= F.col(f"{name}_windows"), 1).otherwise(0)
-    return each.select(name, f"{name}_windows", mask.alias("mask"), (F.col("at") - mask * F.col(f"{name}_windows")).alias(f"{name}_at"), "seed")
+def _seeds(rows: DataFrame, masks: tuple[tuple[int, ...], ...] = MASKS) -> DataFrame:
+    """`rows`, which have `words`, once for every mask and window: with the window's place `at` and its `seed`."""
+    last = F.size("words") - (masks[0][-1] + 1)
+    # Exploding a column would make Spark filter on it first, which cuts every text into words twice.
+    windows = rows.select("*", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
+    return windows.select("*", F.explode(F.array(*(
+        F.xxhash64(F.lit(number), *(F.get("words", F.col("at") + k) for k in mask))
+        for number, mask in enumerate(masks)))).alias("seed"))
 
 
 def _small(rows: DataFrame, size: Column | int = 24) -> DataFrame:
@@ -65,20 +51,14 @@ def _small(rows: DataFrame, size: Column | int = 24) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST and total <= MAX_BYTES else rows
 
 
-def _runs(size: int) -> Callable[[Column], Column]:
-    """Hashes of every run of `size` words."""
-    return lambda words: F.when(F.size(words) >= size, F.transform(
-        F.sequence(F.lit(0), F.size(words) - size), _hash_at(words, tuple(range(size)))))
-
-
 def _short_leaks(docs: DataFrame, items: DataFrame) -> list[DataFrame]:
-    """Documents that hold all words of an item too short for a seed, by a hash of them."""
+    """Documents that hold all words of an item shorter than a window, by a seed of them all."""
     items = items.where(F.size("words").between(1, SPAN - 1))
     found = []
     for (size,) in items.select(F.size("words")).distinct().collect():  # at most six
-        seeds = items.where(F.size("words") == size).select(F.col("key").alias("item_id"), _hash_at(F.col("words"), tuple(range(size)))(F.lit(0)).alias("seed"))
-        each = docs.select("doc_id", F.posexplode(_bound(_words(F.col("text")), _runs(size))).alias("at", "seed"))
-        found.append(each.join(_small(seeds), "seed").groupBy("doc_id", "item_id").agg(F.min("at").alias("first_word")).select(
+        whole = (tuple(range(size)),)
+        seeds = _seeds(items.where(F.size("words") == size), whole).select(F.col("key").alias("item_id"), "seed")
+        found.append(_seeds(docs, whole).join(_small(seeds), "seed").groupBy("doc_id", "item_id").agg(F.min("at").alias("first_word")).select(
             "doc_id", "item_id", F.lit(size).cast("long").alias("matched_words"), F.lit(size).alias("item_words"), "first_word"))
     return found
 
@@ -96,17 +76,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     texts match nothing; repeated rows count once.
     """
     checkpoint_root(docs.sparkSession)
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    split = texts.select("doc_id", _words(F.col("text")).alias("words"))
+    every = benchmark.select(F.col(item_id).alias("key"), _words(F.col(item_text)).alias("words"))
+    seeds = _seeds(every).select(F.col("key").alias("item_id"), F.size("words").alias("item_words"), F.col("at").alias("item_at"), "seed")
     hits = (
-        _exploded(docs, doc_id, text, "doc_id").join(_small(_exploded(benchmark, item_id, item_text, "item_id")), ["mask", "seed"])
-        .groupBy("doc_id", "item_id", (F.col("item_id_windows") + (SPAN - 1)).alias("item_words"), (F.col("doc_id_at") - F.col("item_id_at")).alias("first_word"))
-        .agg(F.greatest(F.min("item_id_at") - min_words, F.lit(0)).alias("start"), (F.max("item_id_at") + (SPAN + min_words)).alias("end"))
+        _seeds(split).join(_small(seeds), "seed")
+        .groupBy("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("first_word"))
+        .agg(F.greatest(F.min("item_at") - min_words, F.lit(0)).alias("start"), (F.max("item_at") + (SPAN + min_words)).alias("end"))
         .withColumn("end", F.least("end", "item_words"))
         .checkpoint()
     )
     places = _small(hits.groupBy(F.col("doc_id").alias("hit_id")).agg(F.collect_list(F.struct("item_id", "item_words", "first_word", "start", "end")).alias("places")), F.size("places") * 40)
-    every = benchmark.select(F.col(item_id).alias("key"), _words(F.col(item_text)).alias("words")).distinct()
+    every = every.distinct()
     items = _small(every, F.octet_length(F.array_join("words", " ")) + 24 * F.size("words"))
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def passages(words: Column) -> Column:
         return F.transform("places", lambda p: F.struct(
@@ -123,7 +106,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
         .groupBy("doc_id", "item_id").agg(F.max_by(F.struct("matched_words", "item_words", "first_word"), F.struct("matched_words", -F.col("first_word"))).alias("best"))
         .select("doc_id", "item_id", "best.*")
     )
-    return reduce(DataFrame.union, _short_leaks(texts, every), long)
+    return reduce(DataFrame.union, _short_leaks(split, every), long)
 
 
 def drop_leaks(docs: DataFrame, leaks: DataFrame, doc_id: str = "doc_id") -> DataFrame:
