@@ -71,3 +71,21 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id, r.component_id) for r in similar_sets.join_similar(docs).collect()), key=str)
     assert got == [(1, 1), (1, 1), (2, 1), (3, 3), (None, None)]
     assert similar_sets.join_similar(docs.limit(0)).collect() == []
+
+
+def test_texts_that_share_little_are_not_compared(spark, monkeypatch):
+    # Made-up words: two texts share one passage, two others differ in a single word.
+    passage = [f"p{k}" for k in range(40)]
+    texts = [[f"a{k}" for k in range(160)] + passage, [f"b{k}" for k in range(132)] + passage,
+             [f"c{k}" for k in range(200)], [f"c{k}" for k in range(199)] + ["other"]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    compared, links = [], similar_sets._links
+
+    def watched(stars, *rest):
+        compared.extend(sorted(r.text[0] for r in stars.select("text").distinct().collect()))
+        return links(stars, *rest)
+
+    monkeypatch.setattr(similar_sets, "_links", watched)
+    got = {r.doc_id: r.component_id for r in similar_sets.join_similar(docs, width=4, percent=85).collect()}
+    assert got == {0: 0, 1: 1, 2: 2, 3: 2}
+    assert compared == ["c", "c"]
